@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.ids import empty_if_null
-from citeloom.sources.papers import reference_sets
+from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
 
 
 def citation_edges(current: DataFrame) -> DataFrame:
@@ -57,3 +57,22 @@ def lookup_references(current: DataFrame, requests: DataFrame | None = None) ->
     return requests.select("paper_id").join(found, "paper_id", "left").select(
         "paper_id", empty_if_null("references", "bigint").alias("references")
     )
+
+
+# DuckDB SQL for the edge queries over a ``papers`` view.
+CITATION_EDGES_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT src, dst FROM listed"""
+
+REVERSE_EDGES_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT dst AS src, src AS dst FROM listed"""
+
+DISTINCT_EDGES_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT src, dst FROM edges"""
+
+CITED_BY_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT dst AS paper_id, list_sort(list(src)) AS cited_by FROM listed WHERE dst IS NOT NULL GROUP BY dst"""
+
+LOOKUP_REFERENCES_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT r.paper_id, coalesce(p.refs, []::BIGINT[]) AS "references"
+FROM (SELECT DISTINCT dst AS paper_id FROM listed WHERE dst IS NOT NULL) r
+LEFT JOIN current_papers p ON p.paper_id = r.paper_id"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.operators.closure import CLOSED_SQL
 from citeloom.operators.edges import distinct_edges
 from citeloom.operators.skew import salted_join
 from citeloom.sources.pairs import read_pairs, write_pairs
@@ -62,3 +63,10 @@ def closure_from_pairs(spark: SparkSession, current: DataFrame, path: str) -> Da
     closed = int(observation.get.get("closed", 0))
     print(f"closed: {closed}, listed: {listed}")
     return spark.createDataFrame([(closed, int(listed))], "closed bigint, total bigint")
+
+
+# DuckDB SQL over a ``papers`` view: two-hop pairs that are direct citations,
+# against listed references.
+CLOSURE_FROM_PAIRS_SQL = "WITH " + CLOSED_SQL + """
+SELECT CAST((SELECT count(*) FROM closed) AS BIGINT) AS closed,
+       CAST((SELECT count(*) FROM listed) AS BIGINT) AS total"""

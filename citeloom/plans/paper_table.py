@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.ids import empty_if_null
-from citeloom.operators.closure import closed_by_paper
+from citeloom.operators.closure import CLOSED_SQL, closed_by_paper
 from citeloom.sources.pairs import write_summary_line
 from citeloom.sources.papers import current_papers, reference_sets
 from citeloom.sources.table import KeyedTable, paper_table_rows
@@ -80,3 +80,10 @@ def closure_from_paper_table(
     write_summary_line(result, summary_path or f"{root}-summary", "Count: %d, Total: %d", ["closed", "total"])
     print(f"Count: {row['closed']}, Total: {row['total']}, Prop: {row['prop']}")
     return spark.createDataFrame([tuple(row)], "closed bigint, total bigint, prop double")
+
+
+# DuckDB SQL over a ``papers`` view: closed citations against listed ones.
+CLOSURE_FROM_PAPER_TABLE_SQL = "WITH " + CLOSED_SQL + """
+SELECT CAST((SELECT count(*) FROM closed) AS BIGINT) AS closed,
+       CAST((SELECT count(*) FROM listed) AS BIGINT) AS total,
+       CAST((SELECT count(*) FROM closed) AS DOUBLE) / nullif((SELECT count(*) FROM listed), 0) AS prop"""

@@ -25,7 +25,7 @@ from citeloom.functions.ids import strip_trailing_cr
 DEFAULT_CHUNK_ROWS = 4096
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str], base_path: str | None = None) -> DataFrame:
     """Read text files into ``file_name, line_no, text``.
 
     ``line_no`` is the 1-based physical line number within the file; the
@@ -33,8 +33,10 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     line).  ``file_name`` is the ``file_name`` partition column when the
     files are laid out as ``file_name=<name>/part-*`` folders (the parts of
     one name are read in part order as one file), else the file's base name.
+    ``base_path`` is the layout's root when ``path`` lists individual files.
     """
-    raw = spark.read.text(path)
+    reader = spark.read.option("basePath", base_path) if base_path else spark.read
+    raw = reader.text(path)
     has_name_column = "file_name" in raw.columns
     lines = raw.select(
         (F.col("file_name") if has_name_column else F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)).alias(

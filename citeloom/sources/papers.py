@@ -114,3 +114,24 @@ listed AS (
 edges AS (
   SELECT DISTINCT src, dst FROM listed WHERE dst IS NOT NULL
 )"""
+
+# DuckDB SQL for the version queries over a ``papers`` view.
+LATEST_PER_ID_SQL = """
+SELECT paper_id, load_seq, loaded_at, year, title, authors, venue, "references", abstract
+FROM papers
+WHERE paper_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY paper_id ORDER BY load_seq DESC) = 1"""
+
+VERSION_CONFLICTS_SQL = """
+SELECT paper_id,
+       CAST(count(DISTINCT load_seq) AS BIGINT) AS versions,
+       min(load_seq) AS first_load_seq,
+       max(load_seq) AS last_load_seq,
+       count(DISTINCT coalesce("references", []::BIGINT[])) > 1 AS references_changed
+FROM papers
+WHERE paper_id IS NOT NULL
+GROUP BY paper_id
+HAVING count(DISTINCT load_seq) >= 2"""
+
+PAPER_TABLE_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT paper_id, refs AS "references", year FROM current_papers"""

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.ids import empty_if_null
+from citeloom.sources.papers import CURRENT_PAPERS_SQL
 
 _VERSION_DIGITS = 20
 
@@ -173,3 +174,15 @@ def unpack_references(packed: DataFrame, column: str = "packed", element_type: s
     order and repeats kept.  Other columns are carried along."""
     tokens = F.array_remove(F.split(F.coalesce(F.col(column), F.lit("")), ","), "")
     return packed.withColumn("references", F.transform(tokens, lambda t: t.cast(element_type))).drop(column)
+
+
+# DuckDB SQL over a ``papers`` view for the table-shaped queries.
+SCAN_ID_RANGE_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT paper_id, refs AS "references" FROM current_papers
+WHERE paper_id >= 1000 ORDER BY paper_id LIMIT 50"""
+
+PACK_REFERENCES_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT paper_id, array_to_string(refs, ',') AS packed FROM current_papers"""
+
+UNPACK_REFERENCES_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT paper_id, refs AS "references" FROM current_papers"""
