@@ -58,20 +58,20 @@ def closure_triplets_between(
     ``refs``, e.g. a sample); middle papers come from all of ``refs``."""
     sources = citing.select(F.col("paper_id").alias("src"), F.col("refs").alias("src_refs"))
     middles = refs.select(F.col("paper_id").alias("via"), F.col("refs").alias("via_refs"))
-    # Hub papers by in-degree, found once and shared by both joins on ``via``.
+    # Hub papers by in-degree: the join key that would otherwise pile up.
     hot = hot_keys(refs.select(F.explode("refs").alias("via")), "via", hot_fraction, rows_per_split)
 
-    light = sources.where(F.size("src_refs") <= fused_max_refs)
-    spread = light.select("src", "src_refs", F.explode("src_refs").alias("via"))
-    fused = salted_join(spread, middles, "via", salt_by=["src"], hot=hot).select(
+    # One join serves both plans; heavy papers do not carry their own list.
+    light = F.size("src_refs") <= F.lit(fused_max_refs)
+    spread = sources.select(
+        "src", F.when(light, F.col("src_refs")).alias("src_refs"), F.explode("src_refs").alias("via")
+    )
+    joined = salted_join(spread, middles, "via", salt_by=["src"], hot=hot)
+    fused = joined.where(F.col("src_refs").isNotNull()).select(
         "src", "via", F.explode(F.array_intersect("src_refs", "via_refs")).alias("dst")
     )
-
-    heavy = sources.where(F.size("src_refs") > fused_max_refs)
-    heavy_hops = heavy.select("src", F.explode("src_refs").alias("via"))
-    middle_edges = middles.select("via", F.explode("via_refs").alias("dst"))
-    candidates = salted_join(heavy_hops, middle_edges, "via", salt_by=["src"], hot=hot)
-    direct = heavy.select("src", F.explode("src_refs").alias("dst"))
+    candidates = joined.where(F.col("src_refs").isNull()).select("src", "via", F.explode("via_refs").alias("dst"))
+    direct = sources.where(~light).select("src", F.explode("src_refs").alias("dst"))
     by_paths = candidates.join(direct, ["src", "dst"], "left_semi").select("src", "via", "dst")
 
     return fused.unionByName(by_paths)

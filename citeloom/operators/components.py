@@ -6,9 +6,12 @@ Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014):
 every round rewires edges towards the smallest id of each neighbourhood, so
 the number of rounds grows with ``log² n`` rather than with the graph's
 diameter (citation chains make the diameter long).  Each step is a grouped
-minimum plus one join on the node id; the join is salted because a hub
-paper's neighbourhood can hold a large share of all edges.  The edge set is
-checkpointed every round.
+minimum (partial aggregation) plus one join on the node id.  A star's
+centre holds its whole component as neighbours, so that join is skewed by
+design; it is left to adaptive execution's skew-join handling, which splits
+an oversized partition at run time without extra jobs per round (explicit
+salting would add a counting job and a broadcast to every round).  The edge
+set is checkpointed every round.
 
 Strongly connected components (papers on citation cycles) first peel off
 nodes that cannot lie on a cycle, then label the rest by forward and
@@ -23,7 +26,6 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.edges import distinct_edges
 from citeloom.operators.ranking import graph_nodes
-from citeloom.operators.skew import salted_join
 from citeloom.session import checkpoint_root
 
 
@@ -38,7 +40,7 @@ def _large_star(adjacent: DataFrame) -> DataFrame:
     """Connect every larger neighbour of ``u`` to the smallest id around ``u``."""
     smallest = adjacent.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     larger = adjacent.where(F.col("v") > F.col("u"))
-    linked = salted_join(larger, smallest, "u", salt_by=["v"])
+    linked = larger.join(smallest, "u")
     return _symmetric(linked.select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
@@ -46,7 +48,7 @@ def _small_star(adjacent: DataFrame) -> DataFrame:
     """Connect ``u`` and its smaller neighbours to the smallest of them."""
     smaller = adjacent.where(F.col("v") < F.col("u"))
     smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = salted_join(smaller, smallest, "u", salt_by=["v"])
+    linked = smaller.join(smallest, "u")
     neighbours = linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
     centres = smallest.select("u", F.col("m").alias("v"))
     return _symmetric(neighbours.unionByName(centres))
@@ -77,7 +79,7 @@ def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> Data
     starting from ``labels`` (``node, label``), until nothing changes."""
     for step in range(max_rounds):
         pushed = (
-            salted_join(edges, labels.select(F.col("node").alias("u"), "label"), "u", salt_by=["v"])
+            edges.join(labels.select(F.col("node").alias("u"), "label"), "u")
             .groupBy(F.col("v").alias("node"))
             .agg(F.min("label").alias("_pushed"))
         )

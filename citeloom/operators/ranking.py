@@ -1,9 +1,11 @@
 """Link analysis over the citation graph.
 
 PageRank by power iteration on DataFrames: each step joins the edge weights
-to the current ranks on the citing id (salted, so a paper with a huge
-reference list is split) and sums contributions per cited id (partial
-aggregation, so a hub's incoming mass is pre-summed per task).  Rank mass
+to the current ranks on the citing id and sums contributions per cited id
+(partial aggregation, so a hub's incoming mass is pre-summed per task).  A
+paper with a huge reference list skews the join on the citing id; the rank
+side has one row per paper, so adaptive execution's skew-join handling
+splits that partition at run time without extra jobs per step.  Rank mass
 of papers without outgoing edges is spread evenly.  The ranks are
 checkpointed to the shared checkpoint folder every few steps, which cuts
 the lineage and lets a lost executor's work be recomputed from the last
@@ -16,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.edges import distinct_edges
-from citeloom.operators.skew import hot_keys, salted_join
 from citeloom.session import checkpoint_root
 
 
@@ -49,8 +50,6 @@ def citation_pagerank(
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")).checkpoint()
     has_out = out_degree.select(F.col("src").alias("paper_id")).checkpoint()
-    # Papers with very long reference lists, found once for every step's join.
-    heavy_citers = hot_keys(weighted, "src").checkpoint()
 
     base = (1.0 - damping) / n
     ranks = nodes.select("paper_id", F.lit(1.0 / n).alias("rank")).checkpoint()
@@ -58,9 +57,7 @@ def citation_pagerank(
     for step in range(1, max_iterations + 1):
         dangling = ranks.join(has_out, "paper_id", "left_anti").select(F.sum("rank")).scalar()
         contributions = (
-            salted_join(
-                weighted, ranks.select(F.col("paper_id").alias("src"), "rank"), "src", salt_by=["dst"], hot=heavy_citers
-            )
+            weighted.join(ranks.select(F.col("paper_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("paper_id"))
             .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
         )
