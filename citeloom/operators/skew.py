@@ -8,9 +8,9 @@ per salt.  Cold keys join as usual (salt 0).
 
 Size bounds:
 
-* a key is hot only when it holds more than ``hot_fraction`` of the large
-  side's rows, so there are at most ``1 / hot_fraction`` hot keys and the
-  hot-key table is safe to broadcast;
+* a key is hot when it holds more than ``rows_per_split`` rows; at most the
+  ``1 / hot_fraction`` largest such keys are salted, so the hot-key table
+  is safe to broadcast at any data size;
 * a hot key with ``n`` rows gets ``ceil(n / rows_per_split)`` salts, so every
   task sees at most about ``rows_per_split`` large-side rows of it, and the
   small side grows only by the copies of the hot keys' rows.
@@ -36,13 +36,21 @@ def hot_keys(
     hot_fraction: float = DEFAULT_HOT_FRACTION,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """``key, _splits`` for keys holding more than ``hot_fraction`` of ``big``
-    and more than ``rows_per_split`` rows (at most ``1 / hot_fraction`` rows)."""
-    total = big.select(F.count(F.lit(1))).scalar()
+    """``key, _splits`` for the keys of ``big`` holding more than
+    ``rows_per_split`` rows: the largest ``1 / hot_fraction`` of them at most,
+    so the table is small enough to broadcast whatever the data size.
+
+    Any further oversized key (only possible beyond ``rows_per_split /
+    hot_fraction`` rows in all) joins unsalted and is left to adaptive
+    execution's skew-join splitting; results are exact either way.
+    """
+    limit = max(1, int(round(1 / hot_fraction))) if hot_fraction > 0 else 1_000_000
     return (
         big.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .where((F.col("_n") > total * F.lit(hot_fraction)) & (F.col("_n") > F.lit(rows_per_split)))
+        .where(F.col("_n") > F.lit(rows_per_split))
+        .orderBy(F.desc("_n"))
+        .limit(limit)
         .select(key, F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_splits"))
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators.closure import closure_counts
+from citeloom.session import checkpoint_root
 from citeloom.sources import jsonl, tagged
 from citeloom.sources.lines import read_text_lines
 from citeloom.sources.pairs import write_summary_line
@@ -52,8 +53,14 @@ def load_json_dump(spark: SparkSession, path: str, table_root: str, rejects_path
 
 
 def _pooled(records: DataFrame) -> DataFrame:
-    return records.groupBy(F.col("id").alias("paper_id")).agg(
-        F.array_distinct(F.flatten(F.collect_list("references"))).alias("refs")
+    """Distinct pooled references per id, checkpointed: the closure plan reads
+    them in several branches, and re-reading the files in each branch would
+    repeat the scan, the line numbering and the block assembly."""
+    checkpoint_root(records.sparkSession)
+    return (
+        records.groupBy(F.col("id").alias("paper_id"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("references"))).alias("refs"))
+        .checkpoint()
     )
 
 
