@@ -104,3 +104,25 @@ def closure_from_json(spark: SparkSession, path: str, output: str | None = None,
     if output:
         write_summary_line(result, output, "(%d,%d)", ["closed", "total"])
     return result
+
+
+def _closure_over(records_cte: str) -> str:
+    """DuckDB SQL counting closed and distinct citations over pooled records
+    (``id, refs``) named by ``records_cte``."""
+    return f""",
+pooled_edges AS (
+  SELECT DISTINCT id AS src, dst FROM (SELECT id, unnest(refs) AS dst FROM {records_cte}) WHERE dst IS NOT NULL
+),
+pooled_closed AS (
+  SELECT src, dst FROM pooled_edges
+  INTERSECT
+  SELECT x.src, y.dst FROM pooled_edges x JOIN pooled_edges y ON x.dst = y.src
+)
+SELECT CAST((SELECT count(*) FROM pooled_closed) AS BIGINT) AS closed,
+       CAST((SELECT count(*) FROM pooled_edges) AS BIGINT) AS total"""
+
+
+# DuckDB SQL for the file-based counts over the stored line tables.
+CLOSURE_FROM_TAGGED_STRING_SQL = "WITH " + tagged.TAGGED_BLOCKS_SQL + _closure_over("records")
+CLOSURE_FROM_TAGGED_INT_SQL = "WITH " + tagged.TAGGED_BLOCKS_SQL + _closure_over("int_records")
+CLOSURE_FROM_JSON_UUID_SQL = "WITH " + jsonl.JSON_FIELDS_SQL + _closure_over("uuid_records")

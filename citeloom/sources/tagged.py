@@ -185,3 +185,91 @@ def validate_tagged_dump(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
         .unionByName(bad_id)
         .distinct()
     )
+
+
+# DuckDB SQL over a ``dump_lines`` view: blocks are runs of non-empty lines
+# (a running count of blank lines names them) and the per-block fields
+# follow the rules above.
+TAGGED_BLOCKS_SQL = r"""
+lines AS (
+  SELECT file_name, line_no, regexp_replace(text, '\r$', '') AS text FROM dump_lines
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN text = '' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS blk
+  FROM lines
+),
+tagged AS (
+  SELECT file_name, blk, line_no,
+         CASE WHEN starts_with(text, '#index') THEN 'index'
+              WHEN starts_with(text, '#%') THEN 'ref'
+              WHEN starts_with(text, '#t') THEN 'year' END AS kind,
+         CASE WHEN starts_with(text, '#index') THEN substr(text, 7)
+              WHEN starts_with(text, '#%') THEN substr(text, 3)
+              WHEN starts_with(text, '#t') THEN substr(text, 3) END AS value
+  FROM numbered WHERE text <> ''
+),
+blocks AS (
+  SELECT file_name, min(line_no) AS first_line_no,
+         arg_max(value, line_no) FILTER (WHERE kind = 'index') AS id,
+         arg_max(value, line_no) FILTER (WHERE kind = 'year') AS year_text,
+         coalesce(list(value ORDER BY line_no) FILTER (WHERE kind = 'ref' AND value <> ''), []::VARCHAR[]) AS refs,
+         list(line_no ORDER BY line_no) FILTER (WHERE kind = 'index') AS index_lines
+  FROM tagged GROUP BY file_name, blk
+),
+records AS (
+  SELECT file_name, first_line_no, id, refs,
+         CASE WHEN regexp_full_match(year_text, '[0-9]+') THEN TRY_CAST(year_text AS INTEGER) END AS year
+  FROM blocks WHERE id IS NOT NULL AND id <> ''
+),
+int_records AS (
+  SELECT file_name, first_line_no, CAST(id AS INTEGER) AS id,
+         list_transform(
+           list_filter(refs, lambda r: regexp_full_match(r, '-?[0-9]+') AND TRY_CAST(r AS INTEGER) IS NOT NULL),
+           lambda r: CAST(r AS INTEGER)) AS refs,
+         year
+  FROM records WHERE regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS INTEGER) IS NOT NULL
+)"""
+
+READ_BLOCKS_SQL = r"""WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(text, '\r$', '') AS text FROM dump_lines
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN text = '' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS blk
+  FROM lines
+)
+SELECT file_name, min(line_no) AS first_line_no, string_agg(text, chr(10) ORDER BY line_no) AS block
+FROM numbered WHERE text <> '' GROUP BY file_name, blk"""
+
+READ_TAGGED_SQL = "WITH " + TAGGED_BLOCKS_SQL + """
+SELECT file_name, first_line_no, id, refs AS "references", year FROM records"""
+
+READ_TAGGED_INT_SQL = "WITH " + TAGGED_BLOCKS_SQL + """
+SELECT file_name, first_line_no, id, refs AS "references", year FROM int_records"""
+
+MERGED_TAGGED_PAPERS_SQL = "WITH " + TAGGED_BLOCKS_SQL + """
+SELECT id, flatten(list(refs ORDER BY file_name, first_line_no)) AS "references",
+       list(year ORDER BY file_name DESC, first_line_no DESC)[1] AS year
+FROM records GROUP BY id"""
+
+LATEST_TAGGED_SQL = "WITH " + TAGGED_BLOCKS_SQL + """
+SELECT id, refs AS "references", year FROM records
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, first_line_no DESC) = 1"""
+
+VALIDATE_TAGGED_DUMP_SQL = "WITH " + TAGGED_BLOCKS_SQL + """,
+problems AS (
+  SELECT file_name, line_no, 'empty_reference' AS problem FROM tagged WHERE kind = 'ref' AND value = ''
+  UNION ALL
+  SELECT file_name, line_no, 'bad_int_reference' FROM tagged
+  WHERE kind = 'ref' AND value <> ''
+    AND NOT coalesce(regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL, false)
+  UNION ALL
+  SELECT file_name, first_line_no, 'no_id' FROM blocks WHERE id IS NULL OR id = ''
+  UNION ALL
+  SELECT file_name, index_lines[2], 'two_ids' FROM blocks WHERE len(index_lines) > 1
+  UNION ALL
+  SELECT file_name, index_lines[-1], 'bad_int_id' FROM blocks
+  WHERE id <> '' AND NOT coalesce(regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS INTEGER) IS NOT NULL, false)
+)
+SELECT DISTINCT file_name, CAST(line_no AS BIGINT) AS line_no, problem FROM problems"""

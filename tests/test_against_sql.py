@@ -8,7 +8,7 @@ import pytest
 
 from citeloom.operators import closure, cocitation, edges, profile, two_hop
 from citeloom.plans import exports, jobs, paper_table
-from citeloom.sources import papers, table
+from citeloom.sources import jsonl, papers, table, tagged
 from citeloom.streaming import live
 
 CASES = {
@@ -52,6 +52,14 @@ CASES = {
     "scan_id_range": (jobs.scan_id_range, table.SCAN_ID_RANGE_SQL),
     "pack_references": (jobs.pack_references, table.PACK_REFERENCES_SQL),
     "cluster_edges": (jobs.cluster_edges, edges.DISTINCT_EDGES_SQL),
+    "read_blocks": (jobs.read_blocks, tagged.READ_BLOCKS_SQL),
+    "read_tagged": (jobs.read_tagged, tagged.READ_TAGGED_SQL),
+    "read_tagged_int": (jobs.read_tagged_int, tagged.READ_TAGGED_INT_SQL),
+    "merged_tagged_papers": (jobs.merged_tagged_papers, tagged.MERGED_TAGGED_PAPERS_SQL),
+    "validate_tagged_dump": (jobs.validate_tagged_dump, tagged.VALIDATE_TAGGED_DUMP_SQL),
+    "read_json": (jobs.read_json, jsonl.READ_JSON_SQL),
+    "read_json_uuid": (jobs.read_json_uuid, jsonl.READ_JSON_UUID_SQL),
+    "validate_json_lines": (jobs.validate_json_lines, jsonl.VALIDATE_JSON_LINES_SQL),
 }
 
 # The noisy copy of the tables (nulls, repeated rows, repeated keys) runs the
@@ -59,6 +67,7 @@ CASES = {
 ODD_CASES = [
     "closure_summary", "paper_closure", "closure_by_year", "citation_total", "latest_per_id",
     "version_conflicts", "citation_quality_summary", "cited_by", "incremental_load_upsert",
+    "read_tagged", "validate_tagged_dump", "read_json", "validate_json_lines",
 ]
 
 
