@@ -305,3 +305,9 @@ def quarantine(spark: SparkSession, defects: DataFrame, name: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
+
+
+def closure_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from citeloom.plans.model import closure_probability_model as fit_and_predict
+
+    return fit_and_predict(current(spark, data_dir, materialize=True))
