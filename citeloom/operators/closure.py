@@ -125,21 +125,23 @@ def paper_closure(current: DataFrame, refs: DataFrame | None = None, **plan) ->
 
 def closure_summary(current: DataFrame, refs: DataFrame | None = None, **plan) -> DataFrame:
     """One row: ``closed`` citations, ``total`` distinct citations and ``prop``."""
-    per_paper = paper_closure(current, refs, **plan)
-    return per_paper.agg(
-        F.coalesce(F.sum("closed"), F.lit(0)).cast("bigint").alias("closed"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
-    ).select("closed", "total", F.try_divide(F.col("closed").cast("double"), F.col("total")).alias("prop"))
+    if refs is None:
+        refs = reference_sets(current)
+    counts = closure_counts(refs, **plan)
+    return counts.select("closed", "total", F.try_divide(F.col("closed").cast("double"), F.col("total")).alias("prop"))
 
 
 def closure_counts(refs: DataFrame, **plan) -> DataFrame:
     """One row ``closed, total`` from distinct reference sets of any id type
-    (``paper_id, refs``): closed citations and distinct citations."""
-    closed = closed_by_paper(refs, **plan).select("paper_id", F.size("closed_refs").alias("_closed"))
-    per_paper = refs.select("paper_id", F.size("refs").alias("_total")).join(closed, "paper_id", "left")
-    return per_paper.agg(
-        F.coalesce(F.sum("_closed"), F.lit(0)).cast("bigint").alias("closed"),
-        F.coalesce(F.sum("_total"), F.lit(0)).cast("bigint").alias("total"),
+    (``paper_id, refs``): closed citations and distinct citations.  The two
+    sums are separate aggregates folded into one row, so the per-paper sets
+    need no join back to the papers."""
+    closed = closed_by_paper(refs, **plan).agg(F.sum(F.size("closed_refs")).alias("closed"))
+    total = refs.agg(F.sum(F.size("refs")).alias("total"))
+    both = closed.unionByName(total, allowMissingColumns=True)
+    return both.agg(
+        F.coalesce(F.max("closed"), F.lit(0)).cast("bigint").alias("closed"),
+        F.coalesce(F.max("total"), F.lit(0)).cast("bigint").alias("total"),
     )
 
 

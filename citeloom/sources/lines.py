@@ -7,7 +7,9 @@ than one task, so neither step assumes a file fits in one partition:
 * ``read_text_lines`` reads files with Spark's splittable text reader and
   numbers each file's lines exactly: every split counts its own lines, a
   small per-split summary is turned into running offsets, and each line
-  adds its position inside the split.
+  adds its position inside the split.  The summary's size is bounded before
+  the job runs (files plus input partitions), so it is broadcast and the
+  lines themselves are never shuffled for numbering.
 * ``assign_blocks`` finds, for each non-empty line, the blank line before it
   (its block key) without a window over a whole file: lines are cut into
   chunks of ``chunk_rows`` consecutive line numbers, the last blank line of
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 from citeloom.functions.ids import strip_trailing_cr
 
 DEFAULT_CHUNK_ROWS = 4096
+# The per-split summary has at most (input files + input partitions) rows;
+# up to this many it is broadcast, beyond it joined by a shuffle.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str], base_path: str | None = None) -> DataFrame:
@@ -59,6 +64,10 @@ def read_text_lines(spark: SparkSession, path: str | list[str], base_path: str |
     offsets = splits.select(
         "_path", "_start", "_first_row", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)).alias("_offset")
     )
+    # Known before running: each split is one file's piece in one partition.
+    split_bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
+    if split_bound <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return lines.join(offsets, ["_path", "_start"]).select(
         "file_name",
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
