@@ -149,6 +149,18 @@ class KeyedTable:
         return self.replace(latest, watermark=watermark)
 
 
+def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
+    """Save ``df`` as the catalog table ``name``, bucketed and sorted by
+    ``key`` (stored at ``path`` when given).  A later equi-join on ``key``
+    against a side shuffled into the same number of partitions reads this
+    table without shuffling it, as a merge against a sorted store would."""
+    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def paper_table_rows(current: DataFrame) -> DataFrame:
     """``paper_id, references, year`` as the paper table stores them."""
     return current.select("paper_id", empty_if_null("references", "bigint").alias("references"), "year")

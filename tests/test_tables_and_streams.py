@@ -90,3 +90,28 @@ def test_streamed_citation_counts_follow_corrections(spark, tmp_dir):
     query.awaitTermination()
     got = {r.paper_id: r.citers for r in KeyedTable(spark, counts, "paper_id").read().collect()}
     assert got == {5: 1, 6: 1, 1: 1, 4: 1}
+
+
+def test_bucketed_table_side_is_not_shuffled(spark, tmp_dir):
+    from citeloom.operators.edges import citation_edges
+    from citeloom.sources.table import write_bucketed
+
+    cur = current_papers(versions(spark))
+    stored = write_bucketed(cur, "papers_by_id", "paper_id", 4, path=os.path.join(tmp_dir, "bucketed"))
+    hops = citation_edges(cur).select("src", F.col("dst").alias("paper_id")).repartition(4, "paper_id")
+    joined = hops.join(stored.select("paper_id", "references"), "paper_id")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # The join's second child (the stored table) is read bucketed, with no exchange.
+    lines = plan.splitlines()
+    join_line = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    indent = lines[join_line].index("+-") + 3
+    table_side = next(i for i in range(len(lines) - 1, join_line, -1) if lines[i][indent:indent + 2] == "+-")
+    assert "Bucketed: true" in "\n".join(lines[table_side:])
+    assert not any("Exchange" in line for line in lines[table_side:])
+    # Citations to papers with a row: 2 -> 1 and paper 4's two references to itself.
+    assert sorted((r.src, r.paper_id) for r in joined.collect()) == [(2, 1), (4, 4), (4, 4)]
