@@ -104,6 +104,22 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.latest_commit() is not None
 
+    def commits(self) -> list[Commit]:
+        """Every commit in the log, oldest first (small JSON entries)."""
+        fs, hpath = _hadoop_fs(self.spark, f"{self.root}/_log")
+        if not fs.exists(hpath):
+            return []
+        names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().endswith(".json"))
+        out = []
+        for name in names:
+            entry = json.loads(_read_text(self.spark, f"{self.root}/_log/{name}"))
+            out.append(Commit(int(name[: -len(".json")]), entry["data"], entry.get("watermark")))
+        return out
+
+    def read_commit(self, commit: Commit) -> DataFrame:
+        """The table as of ``commit`` (snapshots are immutable)."""
+        return self.spark.read.parquet(f"{self.root}/data/{commit.data}")
+
     def watermark(self) -> int | None:
         commit = self.latest_commit()
         return None if commit is None else commit.watermark

@@ -11,9 +11,11 @@ micro-batch id so a replayed batch is recognised and skipped.
   updated before the paper table, each commit guarded by its own
   watermark, so a failure between the two neither loses nor doubles
   deltas.
-* The closure summary is recomputed over the updated table after each
-  micro-batch (a replaced record can open or close citations of every
-  paper that cites it) and appended as one row per batch.
+* The closure summary is maintained by difference: a replaced record can
+  change the closed citations of the paper itself and of every paper
+  citing it, so exactly those papers are recomputed, on the table versions
+  before and after the micro-batch, and the change is added to the previous
+  summary row.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citeloom.operators.closure import closure_summary
+from citeloom.operators.closure import closure_triplets_between
 from citeloom.streaming.ingest import _already_applied, _run, latest_paper_rows, paper_stream
-from citeloom.sources.papers import CURRENT_PAPERS_SQL
+from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
 from citeloom.sources.table import KeyedTable
 
 
@@ -92,18 +94,75 @@ def track_closure_summary(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append ``closed, total, prop`` to ``summary_root`` (one ``batch=<id>``
-    folder per micro-batch), computed over the updated table at ``table_root``."""
+    folder per micro-batch) for the table at ``table_root``.
+
+    Only papers whose closure can change are recomputed: the papers in the
+    micro-batch and the papers citing them.  Their closed and distinct
+    citation counts are computed on the table version before the batch and
+    on the version after it, and the difference is added to the previous
+    summary.  Both versions stay readable (snapshots are immutable), so a
+    replayed batch gives the same figures.
+    """
     table = KeyedTable(spark, table_root, "paper_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = latest_paper_rows(batch)
         if not _already_applied(table, batch_id):
-            table.upsert(latest_paper_rows(batch), order="load_seq", watermark=batch_id)
-        summary = closure_summary(table.read().select("paper_id", "references", "year"))
-        summary.write.mode("overwrite").parquet(f"{summary_root}/batch={batch_id}")
+            table.upsert(rows, order="load_seq", watermark=batch_id)
+        commits = table.commits()
+        after = next(c for c in commits if c.watermark == batch_id)
+        earlier = [c for c in commits if c.version < after.version]
+        ids = rows.select("paper_id")
+        new_counts = _affected_counts(table.read_commit(after), ids)
+        if earlier:
+            old_counts = _affected_counts(table.read_commit(earlier[-1]), ids)
+            previous = _summary_before(spark, summary_root, batch_id)
+        else:
+            old_counts = None
+            previous = (0, 0)
+        new_row = new_counts.first()
+        old_row = old_counts.first() if old_counts is not None else (0, 0)
+        closed = previous[0] + new_row[0] - old_row[0]
+        total = previous[1] + new_row[1] - old_row[1]
+        result = spark.createDataFrame(
+            [(closed, total, closed / total if total else None)], "closed bigint, total bigint, prop double"
+        )
+        result.write.mode("overwrite").parquet(f"{summary_root}/batch={batch_id}")
 
     return _run(paper_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
 
+def _affected_counts(snapshot: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row ``closed, total`` over the papers in ``ids`` and their citers
+    in ``snapshot`` (``paper_id, references``)."""
+    refs = reference_sets(snapshot.select("paper_id", "references"))
+    cites_changed = (
+        refs.select("paper_id", F.explode("refs").alias("_cited"))
+        .join(ids.select(F.col("paper_id").alias("_cited")), "_cited", "left_semi")
+        .select("paper_id")
+    )
+    affected = ids.select("paper_id").unionByName(cites_changed)
+    citing = refs.join(affected, "paper_id", "left_semi")
+    closed = (
+        closure_triplets_between(citing, refs)
+        .groupBy("src")
+        .agg(F.count_distinct("dst").alias("_c"))
+        .agg(F.sum("_c").alias("closed"))
+    )
+    total = citing.agg(F.sum(F.size("refs")).alias("total"))
+    return closed.unionByName(total, allowMissingColumns=True).agg(
+        F.coalesce(F.max("closed"), F.lit(0)).cast("bigint").alias("closed"),
+        F.coalesce(F.max("total"), F.lit(0)).cast("bigint").alias("total"),
+    )
+
+
+def _summary_before(spark: SparkSession, summary_root: str, batch_id: int) -> tuple[int, int]:
+    """Cumulative ``closed, total`` of the last batch before ``batch_id``."""
+    rows = spark.read.parquet(summary_root).where(F.col("batch") < batch_id)
+    last = rows.orderBy(F.desc("batch")).select("closed", "total").first()
+    return (0, 0) if last is None else (int(last["closed"]), int(last["total"]))
+
+
 def latest_summary(spark: SparkSession, summary_root: str) -> DataFrame:
     """The summary row of the last processed micro-batch."""
     rows = spark.read.parquet(summary_root)

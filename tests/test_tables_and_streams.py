@@ -115,3 +115,25 @@ def test_bucketed_table_side_is_not_shuffled(spark, tmp_dir):
     assert not any("Exchange" in line for line in lines[table_side:])
     # Citations to papers with a row: 2 -> 1 and paper 4's two references to itself.
     assert sorted((r.src, r.paper_id) for r in joined.collect()) == [(2, 1), (4, 4), (4, 4)]
+
+
+def test_streamed_closure_summary_tracks_corrections(spark, tmp_dir):
+    from citeloom.operators.closure import closure_summary
+
+    # Paper 10 first closes 10 -> 12 through 11, then a correction drops 11;
+    # paper 11 is later corrected to stop citing 12.
+    rows = [
+        (10, 1, 2000, [11, 12]), (11, 2, 1999, [12]), (12, 3, 1998, []), (13, 4, 2001, [10, 11, 12]),
+        (10, 5, 2000, [12, 13]), (11, 6, 1999, [13]), (14, 7, None, [14, 10]),
+    ]
+    papers = spark.createDataFrame(rows, "paper_id bigint, load_seq bigint, year int, references array<bigint>")
+    source = os.path.join(tmp_dir, "source")
+    papers.repartitionByRange(4, "load_seq").write.parquet(source)
+    summary = os.path.join(tmp_dir, "summary")
+    query = live.track_closure_summary(
+        spark, source, os.path.join(tmp_dir, "table"), summary, os.path.join(tmp_dir, "check"), max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    got = live.latest_summary(spark, summary).first()
+    expected = closure_summary(current_papers(papers)).first()
+    assert (got.closed, got.total) == (expected.closed, expected.total)
