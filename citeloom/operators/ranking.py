@@ -43,42 +43,49 @@ def citation_pagerank(
     spark = current.sparkSession
     checkpoint_root(spark)
     edges = distinct_edges(current).where(F.col("src") != F.col("dst"))
-    nodes = graph_nodes(current).checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "paper_id bigint, rank double")
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")).checkpoint()
-    has_out = out_degree.select(F.col("src").alias("paper_id")).checkpoint()
-
+    nodes = (
+        graph_nodes(current)
+        .join(out_degree.select(F.col("src").alias("paper_id"), F.lit(False).alias("_has_out")), "paper_id", "left")
+        .select("paper_id", F.col("_has_out").isNull().alias("_sink"))
+        .checkpoint()
+    )
+    counts = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_sink"), 1)).alias("sinks")).first()
+    n = counts["n"]
+    if n == 0:
+        return spark.createDataFrame([], "paper_id bigint, rank double")
     base = (1.0 - damping) / n
-    ranks = nodes.select("paper_id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.select("paper_id", "_sink", F.lit(1.0 / n).alias("rank"))
+    dangling = counts["sinks"] / n
     held = None
     for step in range(1, max_iterations + 1):
-        dangling = ranks.join(has_out, "paper_id", "left_anti").select(F.sum("rank")).scalar()
         contributions = (
             weighted.join(ranks.select(F.col("paper_id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("paper_id"))
             .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
         )
         updated = (
-            ranks.select("paper_id", F.col("rank").alias("_old"))
+            ranks.select("paper_id", "_sink", F.col("rank").alias("_old"))
             .join(contributions, "paper_id", "left")
             .select(
                 "paper_id",
+                "_sink",
                 "_old",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.coalesce(dangling, F.lit(0.0)) / F.lit(n))
-                ).alias("rank"),
+                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             )
         )
         updated = updated.checkpoint() if step % checkpoint_every == 0 else updated.cache()
-        change = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        # One pass gives both the convergence measure and the next step's dangling mass.
+        stats = updated.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("_sink"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
         if held is not None:
             held.unpersist()
         held = updated if updated.is_cached else None
-        ranks = updated.select("paper_id", "rank")
-        if change is None or change < tolerance:
+        ranks = updated.select("paper_id", "_sink", "rank")
+        dangling = stats["dangling"]
+        if stats["change"] is None or stats["change"] < tolerance:
             break
-    return ranks
+    return ranks.select("paper_id", "rank")
