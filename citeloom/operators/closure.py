@@ -200,6 +200,30 @@ def closure_by_out_degree(current: DataFrame, **plan) -> DataFrame:
     )
 
 
+def closure_by_venue(current: DataFrame, **plan) -> DataFrame:
+    """Closure per venue of the citing paper (``current`` carries ``venue``;
+    null venue is a group).  Venues are heavily skewed, which the grouped
+    aggregate absorbs with partial sums per task."""
+    per_paper = paper_closure(current, **plan).join(current.select("paper_id", "venue"), "paper_id")
+    return (
+        per_paper.groupBy("venue")
+        .agg(
+            F.count(F.lit(1)).alias("papers"),
+            F.sum("closed").cast("bigint").alias("closed"),
+            F.sum("total").cast("bigint").alias("total"),
+            F.avg("prop").alias("mean_prop"),
+        )
+        .select(
+            "venue",
+            "papers",
+            "closed",
+            "total",
+            F.try_divide(F.col("closed").cast("double"), F.col("total")).alias("pooled_prop"),
+            "mean_prop",
+        )
+    )
+
+
 def without_self_citations(current: DataFrame) -> DataFrame:
     """Current papers with each paper's references to itself removed."""
     return current.withColumn("references", F.filter("references", lambda r: r != F.col("paper_id")))
@@ -280,3 +304,15 @@ CLOSURE_EXCLUDING_SELF_SQL = CLOSURE_SUMMARY_SQL.replace(
     "SELECT DISTINCT src, dst FROM listed WHERE dst IS NOT NULL",
     "SELECT DISTINCT src, dst FROM listed WHERE dst IS NOT NULL AND dst <> src",
 )
+
+CLOSURE_BY_VENUE_SQL = "WITH " + CLOSED_SQL + """,
+venues AS (
+  SELECT paper_id, venue FROM papers WHERE paper_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY paper_id ORDER BY load_seq DESC) = 1
+)
+SELECT v.venue, CAST(count(*) AS BIGINT) AS papers,
+       CAST(sum(p.closed) AS BIGINT) AS closed, CAST(sum(p.total) AS BIGINT) AS total,
+       CAST(sum(p.closed) AS DOUBLE) / nullif(sum(p.total), 0) AS pooled_prop,
+       avg(CAST(p.closed AS DOUBLE) / nullif(p.total, 0)) AS mean_prop
+FROM per_paper p JOIN venues v ON v.paper_id = p.paper_id
+GROUP BY v.venue"""

@@ -181,6 +181,12 @@ def closure_by_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return closure.closure_by_out_degree(current(spark, data_dir, materialize=True))
 
 
+def closure_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    cur = current_papers(papers_table(spark, data_dir), extra=("venue",))
+    checkpoint_root(spark)
+    return closure.closure_by_venue(cur.checkpoint())
+
+
 def closure_excluding_self(spark: SparkSession, data_dir: str) -> DataFrame:
     return closure.closure_excluding_self(current(spark, data_dir, materialize=True))
 

@@ -43,21 +43,24 @@ def latest_per_id(papers: DataFrame, key: str = "paper_id", order: str = "load_s
     return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in others])
 
 
-def current_papers(papers: DataFrame) -> DataFrame:
-    """The current version of each paper: ``paper_id, references, year``.
+def current_papers(papers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The current version of each paper: ``paper_id, references, year``
+    plus any ``extra`` columns of the same record.
 
     ``references`` keeps listed order and repeats; a null list becomes empty.
-    Only the three needed columns are read, so the scan prunes the rest.
+    Only the needed columns are read, so the scan prunes the rest.
     """
+    fields = [F.col("references"), F.col("year"), *[F.col(c) for c in extra]]
     latest = (
         papers.where(F.col("paper_id").isNotNull())
         .groupBy("paper_id")
-        .agg(F.max_by(F.struct(F.col("references"), F.col("year")), F.col("load_seq")).alias("_latest"))
+        .agg(F.max_by(F.struct(*fields), F.col("load_seq")).alias("_latest"))
     )
     return latest.select(
         "paper_id",
         empty_if_null("_latest.references", "bigint").alias("references"),
         F.col("_latest.year").alias("year"),
+        *[F.col(f"_latest.{c}").alias(c) for c in extra],
     )
 
 

@@ -17,6 +17,7 @@ CASES = {
     "closure_by_year": (jobs.closure_by_year, closure.CLOSURE_BY_YEAR_SQL),
     "closure_by_out_degree": (jobs.closure_by_out_degree, closure.CLOSURE_BY_OUT_DEGREE_SQL),
     "closure_excluding_self": (jobs.closure_excluding_self, closure.CLOSURE_EXCLUDING_SELF_SQL),
+    "closure_by_venue": (jobs.closure_by_venue, closure.CLOSURE_BY_VENUE_SQL),
     "closed_count": (jobs.closed_count, closure.CLOSED_COUNT_SQL),
     "closed_citations": (jobs.closed_citations, closure.CLOSED_CITATIONS_SQL),
     "closed_by_paper": (jobs.closed_by_paper, closure.CLOSED_BY_PAPER_SQL),
