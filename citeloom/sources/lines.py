@@ -12,9 +12,10 @@ than one task, so neither step assumes a file fits in one partition:
   lines themselves are never shuffled for numbering.
 * ``assign_blocks`` finds, for each non-empty line, the blank line before it
   (its block key) without a window over a whole file: lines are cut into
-  chunks of ``chunk_rows`` consecutive line numbers, the last blank line of
-  each chunk is carried forward over the (much smaller) per-chunk summary,
-  and the in-chunk window is bounded by ``chunk_rows`` rows.
+  chunks of ``chunk_rows`` consecutive line numbers and chunks into groups,
+  the last blank line is carried forward over per-chunk and per-group
+  summaries, and every in-chunk or in-group window is bounded by
+  ``chunk_rows`` rows.
 """
 
 from __future__ import annotations
@@ -82,21 +83,36 @@ def assign_blocks(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
     ``lines`` is ``file_name, line_no, text`` with ``(file_name, line_no)``
     unique; a trailing ``\\r`` is removed from ``text`` first.  Extra columns
     are carried along.
+
+    The last blank line is carried forward on two levels: within chunks of
+    ``chunk_rows`` line numbers, over the chunks of a group of ``chunk_rows``
+    chunks, and over the groups of a file.  Every window but the last holds
+    at most ``chunk_rows`` rows; the last holds one row per
+    ``chunk_rows ** 2`` line numbers of a file.
     """
-    clean = lines.withColumn("text", strip_trailing_cr("text")).withColumn(
-        "_chunk", F.floor(F.col("line_no") / F.lit(chunk_rows))
+    clean = (
+        lines.withColumn("text", strip_trailing_cr("text"))
+        .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_rows)))
+        .withColumn("_group", F.floor(F.col("_chunk") / F.lit(chunk_rows)))
     )
     blank_no = F.when(F.col("text") == "", F.col("line_no"))
     before = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     local = clean.withColumn("_local_blank", F.max(blank_no).over(before))
-    summary = clean.groupBy("file_name", "_chunk").agg(F.max(blank_no).alias("_last_blank"))
-    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select("file_name", "_chunk", F.max("_last_blank").over(earlier).alias("_carried_blank"))
+
+    chunks = clean.groupBy("file_name", "_group", "_chunk").agg(F.max(blank_no).alias("_last_blank"))
+    in_group = Window.partitionBy("file_name", "_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_group_blank", F.max("_last_blank").over(in_group))
+    groups = chunks.groupBy("file_name", "_group").agg(F.max("_last_blank").alias("_group_last"))
+    in_file = Window.partitionBy("file_name").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select("file_name", "_group", F.max("_group_last").over(in_file).alias("_file_blank"))
+    carried = chunks.join(groups, ["file_name", "_group"], "left").select(
+        "file_name", "_chunk", F.coalesce("_group_blank", "_file_blank").alias("_carried_blank")
+    )
     return (
         local.where(F.col("text") != "")
         .join(carried, ["file_name", "_chunk"], "left")
         .withColumn("block_after", F.coalesce("_local_blank", "_carried_blank"))
-        .drop("_chunk", "_local_blank", "_carried_blank")
+        .drop("_chunk", "_group", "_local_blank", "_carried_blank")
     )
 
 
