@@ -76,21 +76,31 @@ def weakly_connected_components(current: DataFrame, max_rounds: int = 200) -> Da
 
 def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
     """Smallest label that reaches each node along ``edges`` (``u → v``),
-    starting from ``labels`` (``node, label``), until nothing changes."""
-    for step in range(max_rounds):
+    starting from ``labels`` (``node, label``), until nothing changes.
+
+    Only nodes whose label dropped in the previous round push it on, so a
+    round's join covers the moving frontier rather than every edge's source
+    label."""
+    labels = labels.select("node", "label", F.lit(True).alias("_moved")).checkpoint()
+    for _ in range(max_rounds):
+        frontier = labels.where(F.col("_moved")).select(F.col("node").alias("u"), "label")
         pushed = (
-            edges.join(labels.select(F.col("node").alias("u"), "label"), "u")
+            edges.join(frontier, "u")
             .groupBy(F.col("v").alias("node"))
             .agg(F.min("label").alias("_pushed"))
         )
-        updated = labels.join(pushed, "node", "left").select(
-            "node", F.least("label", F.coalesce("_pushed", "label")).alias("label"), (F.col("_pushed") < F.col("label")).alias("_moved")
+        labels = (
+            labels.select("node", "label")
+            .join(pushed, "node", "left")
+            .select(
+                "node",
+                F.least("label", F.coalesce("_pushed", "label")).alias("label"),
+                F.coalesce(F.col("_pushed") < F.col("label"), F.lit(False)).alias("_moved"),
+            )
+            .checkpoint()
         )
-        updated = updated.checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            return labels
+        if labels.where(F.col("_moved")).limit(1).count() == 0:
+            return labels.select("node", "label")
     raise RuntimeError("label propagation did not converge")
 
 
@@ -111,6 +121,8 @@ def citation_cycles(current: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         distinct_edges(current).where(F.col("src") != F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     )
     # Keep only edges between nodes that have both an incoming and an outgoing edge.
+    edges = edges.checkpoint()
+    size = edges.count()
     for _ in range(max_rounds):
         live = edges.select(F.col("u").alias("node")).intersect(edges.select(F.col("v").alias("node")))
         kept = (
@@ -119,10 +131,11 @@ def citation_cycles(current: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .select("u", "v")
             .checkpoint()
         )
-        shrunk = edges.count() - kept.count()
+        kept_size = kept.count()
         edges = kept
-        if shrunk == 0:
+        if kept_size == size:
             break
+        size = kept_size
     found = []
     for _ in range(max_rounds):
         nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
