@@ -5,10 +5,12 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 write (tables, exports, layouts) write under a fresh folder inside the
 session's checkpoint root and return what they wrote, read back.
 
-The current version of each paper is computed once per job from the
-``papers`` table with a partial aggregate; jobs whose plan reads it in
-several branches checkpoint it first so the de-duplication shuffle runs
-once instead of once per branch.
+The current version of each paper is computed from the ``papers`` table
+with a partial aggregate.  One-shot jobs read it lazily: branches of one
+plan share the same de-duplication shuffle (Spark reuses the identical
+exchange), and a lost executor's share is recomputed from the source.  Jobs
+that run several actions or iterate checkpoint it once to the shared
+checkpoint folder instead.
 """
 
 from __future__ import annotations
@@ -102,7 +104,7 @@ def cited_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    return edges.lookup_references(current(spark, data_dir, materialize=True))
+    return edges.lookup_references(current(spark, data_dir))
 
 
 def cluster_edges(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
@@ -112,23 +114,23 @@ def cluster_edges(spark: SparkSession, data_dir: str, files: int = 4) -> DataFra
 # -- two-hop paths ----------------------------------------------------------------
 
 def two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return two_hop.two_hop_paths(current(spark, data_dir, materialize=True))
+    return two_hop.two_hop_paths(current(spark, data_dir))
 
 
 def two_hop_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return two_hop.two_hop_grouped(current(spark, data_dir, materialize=True))
+    return two_hop.two_hop_grouped(current(spark, data_dir))
 
 
 def two_hop_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return two_hop.two_hop_merge(current(spark, data_dir, materialize=True))
+    return two_hop.two_hop_merge(current(spark, data_dir))
 
 
 def two_hop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return two_hop.two_hop_pairs(current(spark, data_dir, materialize=True))
+    return two_hop.two_hop_pairs(current(spark, data_dir))
 
 
 def two_hop_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return two_hop.two_hop_sets(current(spark, data_dir, materialize=True))
+    return two_hop.two_hop_sets(current(spark, data_dir))
 
 
 def two_hop_pairs_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,23 +144,23 @@ def closure_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- closure ---------------------------------------------------------------------------
 
 def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closure_triplets(reference_sets(current(spark, data_dir, materialize=True)))
+    return closure.closure_triplets(reference_sets(current(spark, data_dir)))
 
 
 def closed_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closed_citations(reference_sets(current(spark, data_dir, materialize=True)))
+    return closure.closed_citations(reference_sets(current(spark, data_dir)))
 
 
 def closed_by_paper(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closed_by_paper(reference_sets(current(spark, data_dir, materialize=True)))
+    return closure.closed_by_paper(reference_sets(current(spark, data_dir)))
 
 
 def closure_witness_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closure_witness_counts(reference_sets(current(spark, data_dir, materialize=True)))
+    return closure.closure_witness_counts(reference_sets(current(spark, data_dir)))
 
 
 def closed_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closed_count(current(spark, data_dir, materialize=True))
+    return closure.closed_count(current(spark, data_dir))
 
 
 def citation_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,29 +168,27 @@ def citation_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closure_summary(current(spark, data_dir, materialize=True))
+    return closure.closure_summary(current(spark, data_dir))
 
 
 def paper_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.paper_closure(current(spark, data_dir, materialize=True))
+    return closure.paper_closure(current(spark, data_dir))
 
 
 def closure_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closure_by_year(current(spark, data_dir, materialize=True))
+    return closure.closure_by_year(current(spark, data_dir))
 
 
 def closure_by_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closure_by_out_degree(current(spark, data_dir, materialize=True))
+    return closure.closure_by_out_degree(current(spark, data_dir))
 
 
 def closure_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_papers(papers_table(spark, data_dir), extra=("venue",))
-    checkpoint_root(spark)
-    return closure.closure_by_venue(cur.checkpoint())
+    return closure.closure_by_venue(current_papers(papers_table(spark, data_dir), extra=("venue",)))
 
 
 def closure_excluding_self(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closure.closure_excluding_self(current(spark, data_dir, materialize=True))
+    return closure.closure_excluding_self(current(spark, data_dir))
 
 
 # -- co-citation -------------------------------------------------------------------------
@@ -206,7 +206,7 @@ def top_co_cited_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cocitation.citation_support(reference_sets(current(spark, data_dir, materialize=True)))
+    return cocitation.citation_support(reference_sets(current(spark, data_dir)))
 
 
 # -- profiles and rankings ------------------------------------------------------------
@@ -224,15 +224,15 @@ def out_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_age_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.citation_age_by_year(current(spark, data_dir, materialize=True))
+    return profile.citation_age_by_year(current(spark, data_dir))
 
 
 def mutual_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.mutual_citations(current(spark, data_dir, materialize=True))
+    return profile.mutual_citations(current(spark, data_dir))
 
 
 def citation_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.citation_quality_summary(current(spark, data_dir, materialize=True))
+    return profile.citation_quality_summary(current(spark, data_dir))
 
 
 def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,11 +262,11 @@ def approx_heavy_cited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_two_hop_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_two_hop_pair_count(current(spark, data_dir, materialize=True))
+    return sketches.approx_two_hop_pair_count(current(spark, data_dir))
 
 
 def approx_paper_closure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_paper_closure_quantiles(current(spark, data_dir, materialize=True))
+    return sketches.approx_paper_closure_quantiles(current(spark, data_dir))
 
 
 # -- dump lines and JSON lines as stored tables ---------------------------------------------
