@@ -29,7 +29,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.operators.edges import distinct_edges
 from citeloom.operators.skew import DEFAULT_HOT_FRACTION, DEFAULT_ROWS_PER_SPLIT, hot_keys, salted_join
+from citeloom.operators.two_hop import two_hop_grouped, two_hop_merge, two_hop_paths
 from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
 
 DEFAULT_FUSED_MAX_REFS = 1000
@@ -94,6 +96,33 @@ def closed_citations(refs: DataFrame, **plan) -> DataFrame:
     )
 
 
+STRATEGIES = ("fused", "paths", "grouped", "merge")
+
+
+def closed_citations_by(current: DataFrame, strategy: str = "fused", **plan) -> DataFrame:
+    """Closed citations (distinct ``src, dst``) computed by one of several
+    equivalent plans, for comparison and for graphs where one fits better:
+
+    * ``fused``: in-row intersection of reference sets (the default plan);
+    * ``paths``: two-hop paths over distinct citations, semi-joined with them;
+    * ``grouped``: the two-hop bag joined per middle paper, de-duplicated,
+      then semi-joined;
+    * ``merge``: the two-hop bag from a sort-merge join against the paper
+      table, de-duplicated, then semi-joined.
+    """
+    if strategy == "fused":
+        return closed_citations(reference_sets(current), **plan)
+    if strategy == "paths":
+        pairs = two_hop_paths(current, **plan).select("src", "dst")
+    elif strategy == "grouped":
+        pairs = two_hop_grouped(current, **plan).select("src", "dst")
+    elif strategy == "merge":
+        pairs = two_hop_merge(current).select("src", "dst")
+    else:
+        raise ValueError(f"strategy must be one of {STRATEGIES}")
+    return pairs.distinct().join(distinct_edges(current), ["src", "dst"], "left_semi")
+
+
 def closure_witness_counts(refs: DataFrame, **plan) -> DataFrame:
     """For each closed citation, the number of distinct middle papers closing it."""
     return (

@@ -166,3 +166,13 @@ def test_citation_support_counts_papers_citing_both_ends(spark):
     rows = {(r.src, r.dst): r.papers for r in cocitation.citation_support(refs).collect()}
     # B cites C: A and D cite both; A cites B and C: only D cites A as well.
     assert rows == {(B, C): 2, (A, B): 1, (A, C): 1}
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_all_strategies_agree(spark, seed):
+    graph = random_graph(seed)
+    cur = current_papers(papers_frame(spark, graph).repartition(3))
+    expected = closed_pairs(graph)
+    for strategy in closure.STRATEGIES:
+        got = {(r.src, r.dst) for r in closure.closed_citations_by(cur, strategy).collect()}
+        assert got == expected, strategy
