@@ -90,7 +90,7 @@ def rows_of(records):
     return sorted((tuple(normal(v) for v in r) for r in records), key=ordering)
 
 
-def oracle(folder):
+def duckdb_over(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("papers", "dump_lines", "json_lines"):
@@ -107,7 +107,7 @@ def small(data_root):
 def test_matches_sql_small(spark, small, name):
     job, sql = CASES[name]
     got = rows_of(job(spark, small).collect())
-    expected = rows_of(oracle(small).execute(sql).fetchall())
+    expected = rows_of(duckdb_over(small).execute(sql).fetchall())
     assert got == expected
 
 
@@ -118,7 +118,7 @@ def test_matches_sql_odd(spark, data_root, name):
         pytest.skip("no odd copy of the tables")
     job, sql = CASES[name]
     got = rows_of(job(spark, folder).collect())
-    expected = rows_of(oracle(folder).execute(sql).fetchall())
+    expected = rows_of(duckdb_over(folder).execute(sql).fetchall())
     assert got == expected
 
 
