@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.closure import closure_triplets_between, paper_closure
+from citeloom.operators.closure import CLOSURE_SUMMARY_SQL, closure_triplets_between, paper_closure
 from citeloom.operators.edges import citation_edges, distinct_edges
 from citeloom.operators.two_hop import two_hop_paths
 from citeloom.sources.papers import reference_sets
@@ -140,3 +140,10 @@ def approx_paper_closure_quantiles(current: DataFrame, accuracy: int = 10_000, *
     return values.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"), F.col("_v").alias("prop"))).alias("z")
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.prop").alias("prop"))
+
+
+# DuckDB SQL for the closure estimate when the whole corpus fits the first
+# sample (rate 1): the estimate is then the exact count.
+APPROX_CLOSURE_SUMMARY_EXACT_SQL = (
+    "SELECT CAST(closed AS DOUBLE) AS closed, total, prop FROM (" + CLOSURE_SUMMARY_SQL + ")"
+)
