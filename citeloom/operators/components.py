@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.edges import distinct_edges
+from citeloom.sources.papers import CURRENT_PAPERS_SQL
 from citeloom.operators.ranking import graph_nodes
 from citeloom.session import checkpoint_root
 
@@ -174,3 +175,30 @@ def citation_cycles(current: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         .where(F.col("size") >= 2)
         .select(F.col("node").alias("paper_id"), "component", "size")
     )
+
+
+# DuckDB SQL over a ``papers`` view, by recursive reachability (exact, for
+# checking on small corpora; it lists every reachable pair).
+WEAKLY_CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + CURRENT_PAPERS_SQL + """,
+nodes AS (SELECT paper_id AS node FROM current_papers UNION SELECT dst FROM edges),
+links AS (
+  SELECT src AS u, dst AS v FROM edges WHERE src <> dst
+  UNION
+  SELECT dst, src FROM edges WHERE src <> dst
+),
+reach(node, label) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT l.v, r.label FROM reach r JOIN links l ON l.u = r.node
+)
+SELECT node AS paper_id, min(label) AS component FROM reach GROUP BY node"""
+
+CITATION_CYCLES_SQL = "WITH RECURSIVE " + CURRENT_PAPERS_SQL + """,
+links AS (SELECT src AS u, dst AS v FROM edges WHERE src <> dst),
+reach(a, b) AS (
+  SELECT u, v FROM links
+  UNION
+  SELECT r.a, l.v FROM reach r JOIN links l ON l.u = r.b
+),
+mutual AS (SELECT x.a, x.b FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a)
+SELECT a AS paper_id, min(b) AS component, CAST(count(*) AS BIGINT) AS size FROM mutual GROUP BY a"""

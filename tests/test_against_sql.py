@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from citeloom.operators import closure, cocitation, edges, profile, two_hop
+from citeloom.operators import closure, cocitation, components, edges, profile, sketches, two_hop
 from citeloom.plans import exports, jobs, paper_table
 from citeloom.sources import jsonl, papers, table, tagged
 from citeloom.streaming import live
@@ -53,6 +53,10 @@ CASES = {
     "scan_id_range": (jobs.scan_id_range, table.SCAN_ID_RANGE_SQL),
     "pack_references": (jobs.pack_references, table.PACK_REFERENCES_SQL),
     "cluster_edges": (jobs.cluster_edges, edges.DISTINCT_EDGES_SQL),
+    "two_hop_pairs_export": (jobs.two_hop_pairs_export, two_hop.TWO_HOP_PAIRS_SQL),
+    "approx_closure_summary": (jobs.approx_closure_summary, sketches.APPROX_CLOSURE_SUMMARY_EXACT_SQL),
+    "weakly_connected_components": (jobs.weakly_connected_components, components.WEAKLY_CONNECTED_COMPONENTS_SQL),
+    "citation_cycles": (jobs.citation_cycles, components.CITATION_CYCLES_SQL),
     "read_blocks": (jobs.read_blocks, tagged.READ_BLOCKS_SQL),
     "read_tagged": (jobs.read_tagged, tagged.READ_TAGGED_SQL),
     "read_tagged_int": (jobs.read_tagged_int, tagged.READ_TAGGED_INT_SQL),
