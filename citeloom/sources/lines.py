@@ -99,7 +99,12 @@ def assign_blocks(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
     before = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     local = clean.withColumn("_local_blank", F.max(blank_no).over(before))
 
-    chunks = clean.groupBy("file_name", "_group", "_chunk").agg(F.max(blank_no).alias("_last_blank"))
+    # Grouped on the window's own partitioning: no second shuffle of the lines.
+    chunks = (
+        local.groupBy("file_name", "_chunk")
+        .agg(F.max(blank_no).alias("_last_blank"))
+        .withColumn("_group", F.floor(F.col("_chunk") / F.lit(chunk_rows)))
+    )
     in_group = Window.partitionBy("file_name", "_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_group_blank", F.max("_last_blank").over(in_group))
     groups = chunks.groupBy("file_name", "_group").agg(F.max("_last_blank").alias("_group_last"))
