@@ -16,7 +16,6 @@ checkpoint folder instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citeloom.operators import closure, cocitation, components, edges, profile, ranking, sketches, two_hop
 from citeloom.operators.layout import cluster_edges as write_clustered_edges
@@ -310,8 +309,6 @@ def quarantine(spark: SparkSession, defects: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
-
 
 def closure_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from citeloom.plans.model import closure_probability_model as fit_and_predict
