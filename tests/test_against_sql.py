@@ -73,6 +73,7 @@ ODD_CASES = [
     "closure_summary", "paper_closure", "closure_by_year", "citation_total", "latest_per_id",
     "version_conflicts", "citation_quality_summary", "cited_by", "incremental_load_upsert",
     "read_tagged", "validate_tagged_dump", "read_json", "validate_json_lines",
+    "closed_citations", "two_hop_pairs", "load_papers_table", "read_json_uuid", "citation_support",
 ]
 
 
