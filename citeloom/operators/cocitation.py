@@ -27,11 +27,15 @@ def co_reference_pairs(current: DataFrame) -> DataFrame:
     )
 
 
-def _unordered_pairs(current: DataFrame) -> DataFrame:
+def _unordered_pairs(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``first < second`` pairs per citing paper, built from the sorted list so
-    each unordered pair is emitted once."""
-    refs = reference_sets(current).select(F.array_sort("refs").alias("refs"))
+    each unordered pair is emitted once; ``keep`` names columns of the citing
+    paper to carry along."""
+    refs = current.select(
+        *keep, F.array_sort(F.array_distinct(F.array_compact("references"))).alias("refs")
+    )
     return refs.select(
+        *keep,
         F.explode(
             F.flatten(
                 F.transform(
@@ -43,7 +47,7 @@ def _unordered_pairs(current: DataFrame) -> DataFrame:
                 )
             )
         ).alias("p")
-    ).select("p.first", "p.second")
+    ).select(*keep, "p.first", "p.second")
 
 
 def co_citation_counts(current: DataFrame) -> DataFrame:
@@ -55,6 +59,17 @@ def co_citation_counts(current: DataFrame) -> DataFrame:
     return counts.unionByName(mirrored)
 
 
+def co_citation_by_year(current: DataFrame) -> DataFrame:
+    """``year, first, second, papers``: for each publication year of the
+    citing papers (null year is a group), unordered pairs ``first < second``
+    and how many papers of that year cite both."""
+    return (
+        _unordered_pairs(current, keep=("year",))
+        .groupBy("year", "first", "second")
+        .agg(F.count(F.lit(1)).alias("papers"))
+    )
+
+
 def top_co_cited_pairs(current: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` unordered pairs (``first < second``) cited together most
     often, ranked by count, then ``first``, then ``second``.  The top-k is
@@ -106,3 +121,9 @@ JOIN edges x ON x.dst = b.src
 JOIN edges y ON y.src = x.src AND y.dst = b.dst
 WHERE b.src <> b.dst
 GROUP BY b.src, b.dst"""
+
+CO_CITATION_BY_YEAR_SQL = "WITH " + CURRENT_PAPERS_SQL + """
+SELECT p.year, x.dst AS first, y.dst AS second, CAST(count(*) AS BIGINT) AS papers
+FROM edges x JOIN edges y ON x.src = y.src AND x.dst < y.dst
+JOIN current_papers p ON p.paper_id = x.src
+GROUP BY p.year, x.dst, y.dst"""

@@ -200,6 +200,10 @@ def co_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cocitation.co_citation_counts(current(spark, data_dir))
 
 
+def co_citation_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cocitation.co_citation_by_year(current(spark, data_dir))
+
+
 def top_co_cited_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cocitation.top_co_cited_pairs(current(spark, data_dir), k=100)
 

@@ -32,6 +32,7 @@ CASES = {
     "co_reference_pairs": (jobs.co_reference_pairs, cocitation.CO_REFERENCE_PAIRS_SQL),
     "co_citation_counts": (jobs.co_citation_counts, cocitation.CO_CITATION_COUNTS_SQL),
     "top_co_cited_pairs": (jobs.top_co_cited_pairs, cocitation.TOP_CO_CITED_PAIRS_SQL),
+    "co_citation_by_year": (jobs.co_citation_by_year, cocitation.CO_CITATION_BY_YEAR_SQL),
     "citation_support": (jobs.citation_support, cocitation.CITATION_SUPPORT_SQL),
     "top_cited_papers": (jobs.top_cited_papers, profile.TOP_CITED_PAPERS_SQL),
     "in_degree_distribution": (jobs.in_degree_distribution, profile.IN_DEGREE_DISTRIBUTION_SQL),
