@@ -137,3 +137,28 @@ def test_streamed_closure_summary_tracks_corrections(spark, tmp_dir):
     got = live.latest_summary(spark, summary).first()
     expected = closure_summary(current_papers(papers)).first()
     assert (got.closed, got.total) == (expected.closed, expected.total)
+
+
+def test_incremental_load_resumes_after_a_stop(spark, tmp_dir, monkeypatch):
+    papers = versions(spark)
+    root = os.path.join(tmp_dir, "resume")
+    applied = []
+    original = KeyedTable.upsert
+
+    def failing_upsert(self, batch, order, watermark=None):
+        if len(applied) == 2:
+            raise RuntimeError("stopped for the test")
+        applied.append(watermark)
+        return original(self, batch, order, watermark)
+
+    monkeypatch.setattr(KeyedTable, "upsert", failing_upsert)
+    try:
+        incremental_load(spark, papers, root, batches=4)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(KeyedTable, "upsert", original)
+    assert KeyedTable(spark, root, "paper_id").watermark() == applied[-1]
+    assert as_dict(incremental_load(spark, papers, root, batches=4)) == expected_table()
+    # Four batches in all: two before the stop, two after; none repeated.
+    watermarks = [c.watermark for c in KeyedTable(spark, root, "paper_id").commits()]
+    assert len(watermarks) == 4 and watermarks == sorted(set(watermarks))
