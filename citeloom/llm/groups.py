@@ -51,21 +51,30 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return groups
 
 
-def bucket_links(members: DataFrame, verify, star_rounds: int = 2) -> DataFrame:
+def bucket_links(members: DataFrame, possible, verify, describe=None, star_rounds: int = 2) -> DataFrame:
     """Groups of the verified links between items that share a bucket, as (node, root).
 
-    ``members`` (bucket, node) lists every item in every bucket it falls in;
-    ``verify`` takes distinct pairs (a, b) and returns those that are linked.
-    Testing all pairs of a bucket would take the square of its size.  First one
-    member of each bucket is tested against the others and leaves it, then the
-    next; only pairs that these links leave in different groups are then tested
-    in full.  Pairs within a group can't change it, so the groups are those of
-    all links.  Items without links are left out.
+    ``members`` (bucket, node) lists every item in every bucket it falls in.
+    ``describe`` may add a column ``about`` to (node, central), the items that are
+    not alone; ``possible`` is a cheap condition on two items' ``node`` and
+    ``about`` that every link meets, and ``verify`` takes distinct pairs (a, b) and
+    returns those that are linked.
+
+    Testing all pairs of a bucket would take the square of its size.  First the
+    member that shares most buckets, which is the likeliest original of a family
+    of copies, is tested against the others and leaves the bucket; then the next.
+    Only possible pairs that these links leave in different groups are tested in
+    full.  Pairs within a group can't change it, so the groups are those of all
+    links.  Items without links are left out.
     """
     # Most items are alone in their buckets; only shared buckets are kept.
     hashed = F.xxhash64("node")
-    shared = members.groupBy("bucket").agg(F.min(hashed).alias("low"), F.max(hashed).alias("high")).where("low <> high")
-    members = stored(members.join(small_side(stored(shared.select("bucket"), "shared-buckets")), "bucket"), "bucket-members")
+    shared = members.groupBy("bucket").agg(F.min(hashed).alias("low"), F.max(hashed).alias("high"), F.count("*").alias("size"))
+    shared = stored(shared.where("low <> high").select("bucket", "size"), "shared-buckets")
+    members = stored(members.join(small_side(shared), "bucket"), "bucket-members")
+    nodes = members.groupBy("node").agg(F.sum("size").alias("central"))
+    nodes = describe(nodes) if describe else nodes.withColumn("about", F.lit(0))
+    members = stored(members.select("bucket", "node").join(stored(nodes, "bucket-nodes"), "node"), "bucket-members")
     links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     groups = None
     for star in range(star_rounds + 1):
@@ -73,19 +82,20 @@ def bucket_links(members: DataFrame, verify, star_rounds: int = 2) -> DataFrame:
             current = members.withColumn("root", F.col("node"))
         else:
             current = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        order = F.struct(F.xxhash64("node", F.lit(star)).alias("order"), "node", "root")
-        buckets = current.groupBy("bucket").agg(F.min(order).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high"))
-        buckets = stored(buckets.where("low <> high").select("bucket", "hub.node", "hub.root").toDF("bucket", "hub", "hub_root"), "open-buckets")
+        hub = F.min(F.struct((-F.col("central")).alias("order"), "node", "root", "about")).alias("hub")
+        buckets = current.groupBy("bucket").agg(hub, F.min("root").alias("low"), F.max("root").alias("high"))
+        buckets = stored(buckets.where("low <> high").select("bucket", "hub"), "open-buckets")
         if buckets.isEmpty():
             break
         current = stored(current.join(buckets, "bucket"), "bucket-members")
         if star < star_rounds:
-            pairs = current.where("root <> hub_root").select(F.col("node").alias("x"), F.col("hub").alias("y"))
-            members = current.where("node <> hub").select("bucket", "node")
+            pairs = current.where((F.col("root") != F.col("hub.root")) & possible(F.struct("node", "about"), F.col("hub")))
+            pairs = pairs.select(F.col("node").alias("x"), F.col("hub.node").alias("y"))
+            members = current.where("node <> hub.node").select(*members.columns)
         else:
-            left = current.select("bucket", F.col("node").alias("x"), F.col("root").alias("root_x"))
-            right = current.select("bucket", F.col("node").alias("y"), F.col("root").alias("root_y"))
-            pairs = left.join(right, "bucket").where("root_x < root_y").select("x", "y")
+            side = lambda name: current.select("bucket", F.struct("node", "root", "about").alias(name))
+            x, y = F.col("x"), F.col("y")
+            pairs = side("x").join(side("y"), "bucket").where((x["root"] < y["root"]) & possible(x, y)).select("x.node", "y.node").toDF("x", "y")
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         links = links.unionByName(stored(verify(pairs), "links"))
         groups = linked_groups(links)

@@ -14,7 +14,7 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.groups import bucket_links
@@ -135,9 +135,8 @@ def _exact(percent: int):
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         kept = []
         for x, y in zip(left, right):
-            a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            kept.append(100 * common >= percent * (len(a) + len(b) - common))
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            kept.append(100 * common >= percent * (len(x) + len(y) - common))
         return pd.Series(kept, dtype=bool)
 
     return similar
@@ -174,27 +173,43 @@ def near_duplicates(
     members = classes.select(F.col("class").alias("node"), F.explode(bands).alias("bucket"))
     likely, similar = _pruner(least_matches(similarity, length, batch, miss), batch), _exact(percent)
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<bigint>")
     def shingles(texts: pd.Series) -> pd.Series:
         hashes = _WordHashes()
-        return texts.map(lambda text: shingle_set(text, width, hashes).tobytes())
+        return texts.map(lambda text: shingle_set(text, width, hashes).view(np.int64))
 
-    def side(frame: DataFrame, name: str, value: str) -> DataFrame:
-        return frame.select(F.col("class").alias(name), F.col(value).alias(f"{value}_{name}"))
+    folder = {}  # the sets of all candidates, once they are known
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(side(classes, "a", "signature"), "a").join(side(classes, "b", "signature"), "b")
-        pairs = stored(pairs.where(likely("signature_a", "signature_b")).select("a", "b"), "likely-pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-        sources = stored(classes.join(needed, "class").select("class", "source.*"), "likely-sources")
+    def describe(nodes: DataFrame) -> DataFrame:
+        """Adds each candidate's number of shingles, and of those that another candidate has too."""
+        sources = stored(classes.join(nodes, F.col("class") == F.col("node")).select("node", "central", "source.*"), "candidate-sources")
         texts = read.withColumn("text_hash", F.xxhash64("text")).alias("t").join(
             small_side(sources).alias("s"),
             (F.col("t.text_hash") == F.col("s.text_hash")) & F.col("t.doc_id").eqNullSafe(F.col("s.doc_id")),
         )
-        sets = stored(texts.select("class", shingles("text").alias("set")).dropDuplicates(["class"]), "likely-sets")
-        return pairs.join(side(sets, "a", "set"), "a").join(side(sets, "b", "set"), "b").where(similar("set_a", "set_b")).select("a", "b")
+        sets = stored(texts.select("node", "central", shingles("text").alias("set")).dropDuplicates(["node"]), "candidate-sets")
+        folder["sets"] = sets.select("node", "set")
+        owners = sets.select(F.xxhash64("node").alias("owner"), F.explode("set").alias("shingle"))
+        alone = owners.groupBy("shingle").agg(F.count("*").alias("n"), F.min("owner").alias("owner")).where("n = 1")
+        alone = alone.groupBy("owner").agg(F.count("*").alias("alone"))
+        about = F.struct(F.size("set").alias("n"), (F.size("set") - F.coalesce("alone", F.lit(0))).alias("common"))
+        return sets.join(alone, F.xxhash64("node") == F.col("owner"), "left").select("node", "central", about.alias("about"))
+
+    def possible(x: Column, y: Column) -> Column:
+        """What two sets have in common is at most what either shares with any other."""
+        common = F.least(x["about"]["common"], y["about"]["common"])
+        return 100 * common >= percent * (x["about"]["n"] + y["about"]["n"] - common)
+
+    def with_both(pairs: DataFrame, frame: DataFrame, key: str, value: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(frame.select(F.col(key).alias(side), F.col(value).alias(f"{value}_{side}")), side)
+        return pairs
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        survivors = with_both(pairs, classes, "class", "signature").where(likely("signature_a", "signature_b")).select("a", "b")
+        return with_both(stored(survivors, "likely-pairs"), folder["sets"], "node", "set").where(similar("set_a", "set_b")).select("a", "b")
 
-    groups = bucket_links(members, verify)
+    groups = bucket_links(members, possible, verify, describe)
     ids = classes.select(F.col("class").alias("node"), "source.doc_id").join(groups, "node", "left")
     ids = ids.withColumn("root", F.coalesce("root", "node"))
     # A null id sorts first in a struct but is skipped by min().
