@@ -231,13 +231,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
     counted = stored(
         found.groupBy("doc_id", "text_hash").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
-        .where("not kept or (n > 1 and doc_id is not null)").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept"),
+        .where("not kept or (n > 1 and doc_id is not null)").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("kept").alias("_kept")),
         "near-duplicate-decisions",
     )
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
     marked = docs.join(small_side(counted), same, "left")
-    repeated = marked.where("kept").dropDuplicates(["_id", "_hash"])
-    return marked.where("kept is null").unionByName(repeated).select(*[F.col(c) for c in docs.columns])
+    repeated = marked.where("_kept").dropDuplicates(["_id", "_hash"])
+    return marked.where("_kept is null").unionByName(repeated).select(*[F.col(c) for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
