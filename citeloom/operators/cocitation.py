@@ -34,20 +34,10 @@ def _unordered_pairs(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     refs = current.select(
         *keep, F.array_sort(F.array_distinct(F.array_compact("references"))).alias("refs")
     )
-    return refs.select(
-        *keep,
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "refs",
-                    lambda x, i: F.transform(
-                        F.slice("refs", i + 2, F.greatest(F.size("refs") - i - 1, F.lit(0))),
-                        lambda y: F.struct(x.alias("first"), y.alias("second")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).select(*keep, "p.first", "p.second")
+    # Two steps, so that the pairs stream and never stand in one array.
+    firsts = refs.select(*keep, "refs", F.posexplode("refs").alias("i", "first"))
+    later = F.slice("refs", F.col("i") + 2, F.greatest(F.size("refs") - F.col("i") - 1, F.lit(0)))
+    return firsts.select(*keep, "first", F.explode(later).alias("second"))
 
 
 def co_citation_counts(current: DataFrame) -> DataFrame:

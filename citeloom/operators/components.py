@@ -164,6 +164,8 @@ def citation_cycles(current: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .join(done.select(F.col("u").alias("v")), "v", "left_anti")
             .checkpoint()
         )
+    else:
+        raise RuntimeError(f"components are still incomplete after {max_rounds} rounds")
     if not found:
         return current.sparkSession.createDataFrame([], "paper_id bigint, component bigint, size bigint")
     members = found[0]

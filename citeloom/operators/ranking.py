@@ -87,5 +87,5 @@ def citation_pagerank(
         ranks = updated.select("paper_id", "_sink", "rank")
         dangling = stats["dangling"]
         if stats["change"] is None or stats["change"] < tolerance:
-            break
-    return ranks.select("paper_id", "rank")
+            return ranks.select("paper_id", "rank")
+    raise RuntimeError(f"ranks have not converged in {max_iterations} iterations")

@@ -44,9 +44,7 @@ def load_json_dump(spark: SparkSession, path: str, table_root: str, rejects_path
     latest valid line of an id wins).  Invalid lines are written to
     ``rejects_path`` (default: beside the table)."""
     lines = export_lines(spark, path)
-    parsed = jsonl.parse_json_lines(lines)
-    rejected = parsed.where(~F.col("valid")).select("file_name", "line_no")
-    rejected.write.mode("errorifexists").parquet(rejects_path or f"{table_root}-rejects")
+    jsonl.invalid_lines(lines).write.mode("errorifexists").parquet(rejects_path or f"{table_root}-rejects")
     table = KeyedTable(spark, table_root, "id")
     table.replace(jsonl.latest_records(jsonl.read_json(lines)))
     return table.read()

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.functions.ids import empty_if_null
 from citeloom.operators.closure import CLOSED_SQL, closed_by_paper
 from citeloom.sources.pairs import write_summary_line
-from citeloom.sources.papers import current_papers, reference_sets
+from citeloom.sources.papers import reference_sets
 from citeloom.sources.table import KeyedTable, paper_table_rows
 
 TABLE_COLUMNS = ["paper_id", "references", "year"]
@@ -18,7 +17,7 @@ def load_papers_table(spark: SparkSession, papers: DataFrame, root: str) -> Data
     """Write the current version of every paper as the keyed table at
     ``root`` (replacing any previous version atomically) and return it."""
     table = KeyedTable(spark, root, "paper_id")
-    table.replace(paper_table_rows(current_papers(papers)))
+    table.replace(paper_table_rows(papers))
     return table.read().select(*TABLE_COLUMNS)
 
 
@@ -37,22 +36,13 @@ def incremental_load(spark: SparkSession, papers: DataFrame, root: str, batches:
         return table.read().select(*TABLE_COLUMNS)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     step = max(1, -(-(hi - lo + 1) // batches))
-    edges = [lo - 1 + step * i for i in range(batches)] + [hi]
+    # No bound may pass the greatest load_seq seen: what lies beyond is still to come.
+    edges = [min(hi, lo - 1 + step * i) for i in range(batches)] + [hi]
     for start, end in zip(edges[:-1], edges[1:]):
         done = table.watermark()
-        if done is not None and end <= done:
+        if start == end or (done is not None and end <= done):
             continue
-        batch = (
-            papers.where((F.col("load_seq") > start) & (F.col("load_seq") <= end) & F.col("paper_id").isNotNull())
-            .groupBy("paper_id")
-            .agg(F.max_by(F.struct("references", "year", "load_seq"), "load_seq").alias("_r"))
-            .select(
-                "paper_id",
-                empty_if_null("_r.references", "bigint").alias("references"),
-                F.col("_r.year").alias("year"),
-                F.col("_r.load_seq").alias("load_seq"),
-            )
-        )
+        batch = paper_table_rows(papers.where((F.col("load_seq") > start) & (F.col("load_seq") <= end)))
         table.upsert(batch, order="load_seq", watermark=end)
     return table.read().select(*TABLE_COLUMNS)
 
@@ -65,7 +55,7 @@ def closure_from_paper_table(
     Loads the table from ``papers`` first, writes ``Count: n, Total: m`` as a
     text line and prints the three figures."""
     table = KeyedTable(spark, root, "paper_id")
-    table.replace(paper_table_rows(current_papers(papers)))
+    table.replace(paper_table_rows(papers))
     stored = table.read()
     closed = closed_by_paper(reference_sets(stored), **plan).agg(
         F.coalesce(F.sum(F.size("closed_refs")), F.lit(0)).cast("bigint").alias("closed")
@@ -77,9 +67,10 @@ def closure_from_paper_table(
         .select("closed", "total", F.try_divide(F.col("closed").cast("double"), F.col("total")).alias("prop"))
     )
     row = result.first()
+    result = spark.createDataFrame([tuple(row)], "closed bigint, total bigint, prop double")  # computed once
     write_summary_line(result, summary_path or f"{root}-summary", "Count: %d, Total: %d", ["closed", "total"])
     print(f"Count: {row['closed']}, Total: {row['total']}, Prop: {row['prop']}")
-    return spark.createDataFrame([tuple(row)], "closed bigint, total bigint, prop double")
+    return result
 
 
 # DuckDB SQL over a ``papers`` view: closed citations against listed ones.

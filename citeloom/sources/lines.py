@@ -7,9 +7,7 @@ than one task, so neither step assumes a file fits in one partition:
 * ``read_text_lines`` reads files with Spark's splittable text reader and
   numbers each file's lines exactly: every split counts its own lines, a
   small per-split summary is turned into running offsets, and each line
-  adds its position inside the split.  The summary's size is bounded before
-  the job runs (files plus input partitions), so it is broadcast and the
-  lines themselves are never shuffled for numbering.
+  adds its position inside the split.
 * ``assign_blocks`` finds, for each non-empty line, the blank line before it
   (its block key) without a window over a whole file: lines are cut into
   chunks of ``chunk_rows`` consecutive line numbers and chunks into groups,
@@ -20,15 +18,15 @@ than one task, so neither step assumes a file fits in one partition:
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.ids import strip_trailing_cr
 
 DEFAULT_CHUNK_ROWS = 4096
-# The per-split summary has at most (input files + input partitions) rows;
-# up to this many it is broadcast, beyond it joined by a shuffle.
-MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str], base_path: str | None = None) -> DataFrame:
@@ -38,16 +36,22 @@ def read_text_lines(spark: SparkSession, path: str | list[str], base_path: str |
     text keeps no line terminator (``\\n``, ``\\r\\n`` and ``\\r`` all end a
     line).  ``file_name`` is the ``file_name`` partition column when the
     files are laid out as ``file_name=<name>/part-*`` folders (the parts of
-    one name are read in part order as one file), else the file's base name.
+    one name are read in part order as one file), else the file's path below the
+    deepest folder that holds all files, which is the base name in a flat folder.
     ``base_path`` is the layout's root when ``path`` lists individual files.
     """
     reader = spark.read.option("basePath", base_path) if base_path else spark.read
     raw = reader.text(path)
     has_name_column = "file_name" in raw.columns
+    if has_name_column:
+        name = F.col("file_name")
+    else:
+        # Spark writes the slashes after a scheme in two ways.
+        folders = [re.sub("/+", "/", file).split("/")[:-1] for file in raw.inputFiles()]
+        shared = os.path.commonprefix(folders)  # whole path parts, as these are lists
+        name = F.array_join(F.slice(F.split(F.col("_metadata.file_path"), "/+"), len(shared) + 1, 1_000), "/")
     lines = raw.select(
-        (F.col("file_name") if has_name_column else F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)).alias(
-            "file_name"
-        ),
+        name.alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"),
@@ -65,10 +69,6 @@ def read_text_lines(spark: SparkSession, path: str | list[str], base_path: str |
     offsets = splits.select(
         "_path", "_start", "_first_row", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)).alias("_offset")
     )
-    # Known before running: each split is one file's piece in one partition.
-    split_bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
-    if split_bound <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     return lines.join(offsets, ["_path", "_start"]).select(
         "file_name",
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),

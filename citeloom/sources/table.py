@@ -3,15 +3,15 @@
 A table is a folder with immutable data snapshots and a small commit log::
 
     <root>/data/<version>-<token>/part-*.parquet   range-partitioned, sorted by key
-    <root>/_log/<version>.json                    {"data": ..., "watermark": ...}
+    <root>/_log/<version>.json                    {"data": ..., "progress": {...}}
 
-Writers put a complete new snapshot under ``data/`` and then create the next
-log entry with create-if-absent, which is atomic on HDFS, object-store
-committers and local disks alike.  Readers follow the newest entry, so they
-see either the old table or the new one, never a half-written one, and a
-job that dies before committing leaves the table unchanged.  The entry also
-records a watermark (the last applied load sequence or stream batch) so
-incremental loads resume without losing or repeating a batch.
+Writers put a complete new snapshot under ``data/``, write the log entry to a
+temporary file and rename that without overwriting, so an entry appears whole
+or not at all where renames are atomic (HDFS, local disks).  Readers follow the
+newest entry they can read, so a job that dies at any point leaves the old
+table in place.  The entry also records how far each writer has come, by the
+writer's name: a batch load counts load sequences, every stream its own
+micro-batches, and one never mistakes the other's progress for its own.
 
 Snapshots are range-partitioned and sorted by the key, so Parquet row-group
 statistics let an id-range scan (``scan_id_range``) skip most files.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,18 +56,25 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 def _create_new(spark: SparkSession, path: str, content: str) -> bool:
-    """Create ``path`` with ``content`` unless it exists (atomic create-if-absent)."""
-    fs, hpath = _hadoop_fs(spark, path)
-    try:
-        stream = fs.create(hpath, False)
-    except Exception as err:
-        if "FileAlreadyExists" in type(err).__name__ or "already exists" in str(err):
-            return False
-        raise
+    """Put ``content`` at ``path`` in one step; False if the path is taken."""
+    folder, _, name = path.rpartition("/")
+    fs, written = _hadoop_fs(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    stream = fs.create(written, False)
     try:
         stream.write(bytearray(content.encode("utf-8")))
     finally:
         stream.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    options = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)  # no option: never overwrite
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(written), fs.makeQualified(hadoop.Path(path)), options)
+    except Exception as err:
+        fs.delete(written, False)
+        if "FileAlreadyExists" in str(err):
+            return False
+        raise
     return True
 
 
@@ -74,7 +82,7 @@ def _create_new(spark: SparkSession, path: str, content: str) -> bool:
 class Commit:
     version: int
     data: str
-    watermark: int | None
+    progress: dict[str, int]
 
 
 class KeyedTable:
@@ -86,43 +94,37 @@ class KeyedTable:
         self.key = key
 
     # -- log -------------------------------------------------------------
-    def latest_commit(self) -> Commit | None:
+    def _versions(self) -> list[int]:
+        """Versions in the log, newest first."""
         fs, hpath = _hadoop_fs(self.spark, f"{self.root}/_log")
         if not fs.exists(hpath):
-            return None
-        versions = [
-            int(s.getPath().getName()[: -len(".json")])
-            for s in fs.listStatus(hpath)
-            if s.getPath().getName().endswith(".json")
-        ]
-        if not versions:
-            return None
-        version = max(versions)
-        entry = json.loads(_read_text(self.spark, f"{self.root}/_log/{version:0{_VERSION_DIGITS}d}.json"))
-        return Commit(version, entry["data"], entry.get("watermark"))
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+        return sorted((int(name[:-5]) for name in names if name.endswith(".json") and name[:-5].isdigit()), reverse=True)
+
+    def commits(self) -> Iterator[Commit]:
+        """Commits from the newest back; entries that can't be read are skipped."""
+        for version in self._versions():
+            try:
+                entry = json.loads(_read_text(self.spark, f"{self.root}/_log/{version:0{_VERSION_DIGITS}d}.json"))
+            except json.JSONDecodeError:
+                continue
+            yield Commit(version, entry["data"], entry["progress"])
+
+    def latest_commit(self) -> Commit | None:
+        return next(self.commits(), None)
 
     def exists(self) -> bool:
         return self.latest_commit() is not None
 
-    def commits(self) -> list[Commit]:
-        """Every commit in the log, oldest first (small JSON entries)."""
-        fs, hpath = _hadoop_fs(self.spark, f"{self.root}/_log")
-        if not fs.exists(hpath):
-            return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().endswith(".json"))
-        out = []
-        for name in names:
-            entry = json.loads(_read_text(self.spark, f"{self.root}/_log/{name}"))
-            out.append(Commit(int(name[: -len(".json")]), entry["data"], entry.get("watermark")))
-        return out
-
     def read_commit(self, commit: Commit) -> DataFrame:
         """The table as of ``commit`` (snapshots are immutable)."""
         return self.spark.read.parquet(f"{self.root}/data/{commit.data}")
 
-    def watermark(self) -> int | None:
+    def watermark(self, writer: str = "load") -> int | None:
+        """The last batch that ``writer`` has committed."""
         commit = self.latest_commit()
-        return None if commit is None else commit.watermark
+        return None if commit is None else commit.progress.get(writer)
 
     # -- read / write ----------------------------------------------------
     def read(self) -> DataFrame:
@@ -131,7 +133,7 @@ class KeyedTable:
             raise FileNotFoundError(f"no committed table at {self.root}")
         return self.spark.read.parquet(f"{self.root}/data/{commit.data}")
 
-    def replace(self, df: DataFrame, watermark: int | None = None, files: int | None = None) -> Commit:
+    def replace(self, df: DataFrame, watermark: int | None = None, files: int | None = None, writer: str = "load") -> Commit:
         """Write ``df`` (unique on the key) as the next snapshot and commit it.
 
         Rows are range-partitioned and sorted by the key.  The old snapshot
@@ -139,16 +141,19 @@ class KeyedTable:
         committed the same version first.
         """
         previous = self.latest_commit()
-        version = 0 if previous is None else previous.version + 1
+        version = max(self._versions(), default=-1) + 1
+        progress = dict(previous.progress) if previous else {}
+        if watermark is not None:
+            progress[writer] = watermark
         data = f"{version:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex[:12]}"
         ordered = df.repartitionByRange(files, self.key) if files else df.repartitionByRange(self.key)
         ordered.sortWithinPartitions(self.key).write.mode("errorifexists").parquet(f"{self.root}/data/{data}")
-        entry = json.dumps({"data": data, "watermark": watermark, "key": self.key})
+        entry = json.dumps({"data": data, "progress": progress, "key": self.key})
         if not _create_new(self.spark, f"{self.root}/_log/{version:0{_VERSION_DIGITS}d}.json", entry):
             raise RuntimeError(f"concurrent commit of version {version} at {self.root}")
-        return Commit(version, data, watermark)
+        return Commit(version, data, progress)
 
-    def upsert(self, batch: DataFrame, order: str, watermark: int | None = None) -> Commit:
+    def upsert(self, batch: DataFrame, order: str, watermark: int | None = None, writer: str = "load") -> Commit:
         """Merge ``batch`` into the table by key: a row replaces the stored one
         only when its ``order`` value is greater.  Applying the same batch
         twice changes nothing, and batches commute."""
@@ -162,7 +167,7 @@ class KeyedTable:
             .agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
             .select(self.key, *[F.col(f"_row.{c}").alias(c) for c in others])
         )
-        return self.replace(latest, watermark=watermark)
+        return self.replace(latest, watermark=watermark, writer=writer)
 
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:
@@ -177,9 +182,20 @@ def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str |
     return df.sparkSession.table(name)
 
 
-def paper_table_rows(current: DataFrame) -> DataFrame:
-    """``paper_id, references, year`` as the paper table stores them."""
-    return current.select("paper_id", empty_if_null("references", "bigint").alias("references"), "year")
+def paper_table_rows(papers: DataFrame) -> DataFrame:
+    """``paper_id, references, year, load_seq`` of each paper's latest record, as
+    every writer of the paper table stores them."""
+    return (
+        papers.where(F.col("paper_id").isNotNull())
+        .groupBy("paper_id")
+        .agg(F.max_by(F.struct("references", "year", "load_seq"), "load_seq").alias("_r"))
+        .select(
+            "paper_id",
+            empty_if_null("_r.references", "bigint").alias("references"),
+            F.col("_r.year").alias("year"),
+            F.col("_r.load_seq").alias("load_seq"),
+        )
+    )
 
 
 def scan_id_range(table: DataFrame, start: int, n: int, key: str = "paper_id") -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citeloom.functions.ids import empty_if_null
 from citeloom.sources import jsonl, tagged
 from citeloom.sources.lines import read_text_lines
-from citeloom.sources.table import KeyedTable
+from citeloom.sources.table import KeyedTable, paper_table_rows
 
 PAPERS_SCHEMA = (
     "paper_id bigint, load_seq bigint, loaded_at timestamp, year int, title string, "
@@ -40,26 +40,12 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
     return writer.start()
 
 
-def _already_applied(table: KeyedTable, batch_id: int) -> bool:
-    done = table.watermark()
+def _already_applied(table: KeyedTable, batch_id: int, checkpoint: str) -> bool:
+    """Whether the stream with this checkpoint has committed the micro-batch."""
+    done = table.watermark(checkpoint)
     return done is not None and batch_id <= done
 
 
-def latest_paper_rows(batch: DataFrame) -> DataFrame:
-    """``paper_id, references, year, load_seq``: the latest record per id."""
-    return (
-        batch.where(F.col("paper_id").isNotNull())
-        .groupBy("paper_id")
-        .agg(F.max_by(F.struct("references", "year", "load_seq"), "load_seq").alias("_r"))
-        .select(
-            "paper_id",
-            empty_if_null("_r.references", "bigint").alias("references"),
-            F.col("_r.year").alias("year"),
-            F.col("_r.load_seq").alias("load_seq"),
-        )
-    )
-
-
 def paper_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Paper records arriving as Parquet files under ``source``."""
     reader = spark.readStream.schema(PAPERS_SCHEMA)
@@ -81,9 +67,9 @@ def ingest_papers(
     table = KeyedTable(spark, table_root, "paper_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(table, batch_id):
+        if _already_applied(table, batch_id, checkpoint):
             return
-        table.upsert(latest_paper_rows(batch), order="load_seq", watermark=batch_id)
+        table.upsert(paper_table_rows(batch), order="load_seq", watermark=batch_id, writer=checkpoint)
 
     return _run(paper_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -120,14 +106,14 @@ def ingest_dump_files(
     table = KeyedTable(spark, table_root, "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(table, batch_id):
+        if _already_applied(table, batch_id, checkpoint):
             return
         paths = _new_paths(batch)
         if not paths:
             return
         records = tagged.read_tagged(read_text_lines(spark, paths, base_path=source))
         rows = records.select("id", "references", "year", F.struct("file_name", "first_line_no").alias("_order"))
-        table.upsert(_latest_by_order(rows), order="_order", watermark=batch_id)
+        table.upsert(_latest_by_order(rows), order="_order", watermark=batch_id, writer=checkpoint)
 
     return _run(file_stream(spark, source, max_files_per_trigger, pattern), handle, checkpoint, available_now)
 
@@ -147,19 +133,18 @@ def ingest_json_files(
     table = KeyedTable(spark, table_root, "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(table, batch_id):
+        if _already_applied(table, batch_id, checkpoint):
             return
         paths = _new_paths(batch)
         if not paths:
             return
         lines = read_text_lines(spark, paths, base_path=source).withColumnRenamed("text", "line")
-        parsed = jsonl.parse_json_lines(lines)
-        parsed.where(~F.col("valid")).select("file_name", "line_no").write.mode("overwrite").parquet(
+        jsonl.invalid_lines(lines).write.mode("overwrite").parquet(
             f"{rejects_root}/batch={batch_id}"
         )
         records = jsonl.read_json(lines)
         rows = records.select("id", "references", "year", F.struct("file_name", "line_no").alias("_order"))
-        table.upsert(_latest_by_order(rows), order="_order", watermark=batch_id)
+        table.upsert(_latest_by_order(rows), order="_order", watermark=batch_id, writer=checkpoint)
 
     return _run(file_stream(spark, source, max_files_per_trigger, pattern), handle, checkpoint, available_now)
 

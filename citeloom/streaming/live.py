@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.operators.closure import closure_triplets_between
-from citeloom.streaming.ingest import _already_applied, _run, latest_paper_rows, paper_stream
+from citeloom.streaming.ingest import _already_applied, _run, paper_stream
 from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
-from citeloom.sources.table import KeyedTable
+from citeloom.sources.table import KeyedTable, paper_table_rows
 
 
 def _citation_deltas(new_rows: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -64,8 +64,8 @@ def track_citation_counts(
     counts = KeyedTable(spark, counts_root, "paper_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_paper_rows(batch)
-        if not _already_applied(counts, batch_id):
+        rows = paper_table_rows(batch)
+        if not _already_applied(counts, batch_id, checkpoint):
             stored = table.read() if table.exists() else None
             deltas = _citation_deltas(rows, stored)
             if counts.exists():
@@ -77,9 +77,9 @@ def track_citation_counts(
                 .agg(F.sum("delta").cast("bigint").alias("citers"))
                 .where(F.col("citers") > 0)
             )
-            counts.replace(updated, watermark=batch_id)
-        if not _already_applied(table, batch_id):
-            table.upsert(rows, order="load_seq", watermark=batch_id)
+            counts.replace(updated, watermark=batch_id, writer=checkpoint)
+        if not _already_applied(table, batch_id, checkpoint):
+            table.upsert(rows, order="load_seq", watermark=batch_id, writer=checkpoint)
 
     return _run(paper_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -106,16 +106,20 @@ def track_closure_summary(
     table = KeyedTable(spark, table_root, "paper_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_paper_rows(batch)
-        if not _already_applied(table, batch_id):
-            table.upsert(rows, order="load_seq", watermark=batch_id)
-        commits = table.commits()
-        after = next(c for c in commits if c.watermark == batch_id)
-        earlier = [c for c in commits if c.version < after.version]
+        rows = paper_table_rows(batch)
+        if not _already_applied(table, batch_id, checkpoint):
+            table.upsert(rows, order="load_seq", watermark=batch_id, writer=checkpoint)
+        # The batch's commit is the oldest that has its progress; it is at or near the top of the log.
+        after = earlier = None
+        for commit in table.commits():
+            if commit.progress.get(checkpoint, -1) < batch_id:
+                earlier = commit
+                break
+            after = commit
         ids = rows.select("paper_id")
         new_counts = _affected_counts(table.read_commit(after), ids)
         if earlier:
-            old_counts = _affected_counts(table.read_commit(earlier[-1]), ids)
+            old_counts = _affected_counts(table.read_commit(earlier), ids)
             previous = _summary_before(spark, summary_root, batch_id)
         else:
             old_counts = None

@@ -11,7 +11,6 @@ def spark():
     session = local_session("*", shuffle_partitions=8, app="citeloom-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="citeloom-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

@@ -160,5 +160,5 @@ def test_incremental_load_resumes_after_a_stop(spark, tmp_dir, monkeypatch):
     assert KeyedTable(spark, root, "paper_id").watermark() == applied[-1]
     assert as_dict(incremental_load(spark, papers, root, batches=4)) == expected_table()
     # Four batches in all: two before the stop, two after; none repeated.
-    watermarks = [c.watermark for c in KeyedTable(spark, root, "paper_id").commits()]
+    watermarks = [c.progress["load"] for c in KeyedTable(spark, root, "paper_id").commits()][::-1]
     assert len(watermarks) == 4 and watermarks == sorted(set(watermarks))
