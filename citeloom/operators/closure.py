@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.edges import distinct_edges
-from citeloom.operators.skew import DEFAULT_HOT_FRACTION, DEFAULT_ROWS_PER_SPLIT, hot_keys, salted_join
+from citeloom.operators.skew import DEFAULT_BYTES_PER_SPLIT, ROW_BYTES, hot_keys, salted_join
 from citeloom.operators.two_hop import two_hop_grouped, two_hop_merge, two_hop_paths
 from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
 
@@ -40,31 +40,31 @@ DEFAULT_FUSED_MAX_REFS = 1000
 def closure_triplets(
     refs: DataFrame,
     fused_max_refs: int = DEFAULT_FUSED_MAX_REFS,
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT,
 ) -> DataFrame:
     """Distinct ``src, via, dst`` with ``(src, via)``, ``(via, dst)`` and
     ``(src, dst)`` all citations.  ``refs`` is ``paper_id, refs`` with
     distinct references per paper (``reference_sets``)."""
-    return closure_triplets_between(refs, refs, fused_max_refs, hot_fraction, rows_per_split)
+    return closure_triplets_between(refs, refs, fused_max_refs, bytes_per_split)
 
 
 def closure_triplets_between(
     citing: DataFrame,
     refs: DataFrame,
     fused_max_refs: int = DEFAULT_FUSED_MAX_REFS,
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT,
 ) -> DataFrame:
     """Closure triplets whose citing paper comes from ``citing`` (a subset of
     ``refs``, e.g. a sample); middle papers come from all of ``refs``."""
     sources = citing.select(F.col("paper_id").alias("src"), F.col("refs").alias("src_refs"))
     middles = refs.select(F.col("paper_id").alias("via"), F.col("refs").alias("via_refs"))
-    # Hub papers by in-degree: the join key that would otherwise pile up.
-    hot = hot_keys(refs.select(F.explode("refs").alias("via")), "via", hot_fraction, rows_per_split)
-
     # One join serves both plans; heavy papers do not carry their own list.
     light = F.size("src_refs") <= F.lit(fused_max_refs)
+    # Hub papers by the bytes their citers bring along: the join key that would otherwise pile up.
+    id_bytes = 8 if dict(citing.dtypes)["refs"] == "array<bigint>" else 48
+    row_bytes = F.lit(ROW_BYTES) + F.when(light, F.size("src_refs") * id_bytes).otherwise(0)
+    sizes = sources.select("src_refs", row_bytes.alias("_size")).select(F.explode("src_refs").alias("via"), "_size")
+    hot = hot_keys(sizes, "via", bytes_per_split, F.col("_size"))
     spread = sources.select(
         "src", F.when(light, F.col("src_refs")).alias("src_refs"), F.explode("src_refs").alias("via")
     )

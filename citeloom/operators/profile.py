@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.edges import distinct_edges
-from citeloom.operators.skew import DEFAULT_HOT_FRACTION, DEFAULT_ROWS_PER_SPLIT, salted_join
+from citeloom.operators.skew import DEFAULT_BYTES_PER_SPLIT, salted_join
 from citeloom.sources.papers import CURRENT_PAPERS_SQL
 
 
@@ -57,8 +57,7 @@ def mutual_citations(current: DataFrame) -> DataFrame:
 
 def edges_with_years(
     current: DataFrame,
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT,
 ) -> DataFrame:
     """Distinct citations with both papers' years: ``src, dst, src_year,
     dst_year, dst_known`` (``dst_known`` false for a reference without a row).
@@ -70,7 +69,7 @@ def edges_with_years(
     )
     cited = current.select(F.col("paper_id").alias("dst"), F.col("year").alias("dst_year"), F.lit(True).alias("_known"))
     joined = salted_join(
-        refs, cited, "dst", how="left", salt_by=["src"], hot_fraction=hot_fraction, rows_per_split=rows_per_split
+        refs, cited, "dst", how="left", salt_by=["src"], bytes_per_split=bytes_per_split
     )
     return joined.select(
         "src", "dst", "src_year", "dst_year", F.coalesce(F.col("_known"), F.lit(False)).alias("dst_known")

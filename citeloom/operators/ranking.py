@@ -1,11 +1,9 @@
 """Link analysis over the citation graph.
 
-PageRank by power iteration on DataFrames: each step joins the edge weights
-to the current ranks on the citing id and sums contributions per cited id
-(partial aggregation, so a hub's incoming mass is pre-summed per task).  A
-paper with a huge reference list skews the join on the citing id; the rank
-side has one row per paper, so adaptive execution's skew-join handling
-splits that partition at run time without extra jobs per step.  Rank mass
+PageRank by power iteration on DataFrames: each paper's row holds its rank and
+its distinct references, so a step sends every reference its share without a
+join, sums the shares per cited id (partial aggregation pre-sums a hub's
+incoming mass in each task) and joins one row per id back.  Rank mass
 of papers without outgoing edges is spread evenly.  The ranks are
 checkpointed to the shared checkpoint folder every few steps, which cuts
 the lineage and lets a lost executor's work be recomputed from the last
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.edges import distinct_edges
 from citeloom.session import checkpoint_root
+from citeloom.sources.papers import reference_sets
 
 
 def graph_nodes(current: DataFrame) -> DataFrame:
@@ -42,35 +41,35 @@ def citation_pagerank(
     """
     spark = current.sparkSession
     checkpoint_root(spark)
-    edges = distinct_edges(current).where(F.col("src") != F.col("dst"))
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")).checkpoint()
+    cited = reference_sets(current).select("paper_id", F.array_except("refs", F.array("paper_id")).alias("refs"))
     nodes = (
         graph_nodes(current)
-        .join(out_degree.select(F.col("src").alias("paper_id"), F.lit(False).alias("_has_out")), "paper_id", "left")
-        .select("paper_id", F.col("_has_out").isNull().alias("_sink"))
+        .join(cited, "paper_id", "left")
+        .select("paper_id", F.coalesce("refs", F.array().cast("array<bigint>")).alias("refs"))
         .checkpoint()
     )
-    counts = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_sink"), 1)).alias("sinks")).first()
+    sink = F.size("refs") == 0
+    counts = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(sink, 1)).alias("sinks")).first()
     n = counts["n"]
     if n == 0:
         return spark.createDataFrame([], "paper_id bigint, rank double")
     base = (1.0 - damping) / n
-    ranks = nodes.select("paper_id", "_sink", F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling = counts["sinks"] / n
     held = None
     for step in range(1, max_iterations + 1):
         contributions = (
-            weighted.join(ranks.select(F.col("paper_id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("paper_id"))
-            .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
+            ranks.where(~sink).select("refs", (F.col("rank") / F.size("refs")).alias("_part"))
+            .select(F.explode("refs").alias("paper_id"), "_part")
+            .groupBy("paper_id")
+            .agg(F.sum("_part").alias("_in"))
         )
         updated = (
-            ranks.select("paper_id", "_sink", F.col("rank").alias("_old"))
+            ranks.withColumnRenamed("rank", "_old")
             .join(contributions, "paper_id", "left")
             .select(
                 "paper_id",
-                "_sink",
+                "refs",
                 "_old",
                 (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
             )
@@ -79,12 +78,12 @@ def citation_pagerank(
         # One pass gives both the convergence measure and the next step's dangling mass.
         stats = updated.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
-            F.coalesce(F.sum(F.when(F.col("_sink"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+            F.coalesce(F.sum(F.when(sink, F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
         if held is not None:
             held.unpersist()
         held = updated if updated.is_cached else None
-        ranks = updated.select("paper_id", "_sink", "rank")
+        ranks = updated.select("paper_id", "refs", "rank")
         dangling = stats["dangling"]
         if stats["change"] is None or stats["change"] < tolerance:
             return ranks.select("paper_id", "rank")

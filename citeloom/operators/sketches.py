@@ -2,9 +2,7 @@
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``) with a
   relative standard error of 0.5%, so a 2% error is a four-sigma event;
-* heavy cited ids come from a one-pass, mergeable per-partition summary
-  (each partition keeps ids above ``eps`` of its own length) whose summed
-  estimates undercount by at most ``eps`` of the total length;
+* heavy cited ids are counted exactly, as partial aggregation makes that cheap;
 * the corpus closure is estimated from a hash sample of citing papers whose
   rate grows until the sample's own standard error meets the target;
 * quantiles use Spark's Greenwald-Khanna ``percentile_approx``.
@@ -13,8 +11,8 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from citeloom.operators.two_hop import two_hop_paths
 from citeloom.sources.papers import reference_sets
 
 HLL_RSD = 0.005
-Z_99 = 2.576
+LEAST_PAPERS = 100  # a smaller sample can't tell its own error
 
 
 def approx_distinct_cited(current: DataFrame) -> DataFrame:
@@ -40,82 +38,52 @@ def approx_two_hop_pair_count(current: DataFrame, **plan) -> DataFrame:
     )
 
 
-def _threshold_summary(eps: float):
-    def summarize(batches):
-        counts = None
-        items = 0
-        for batch in batches:
-            ids = batch["paper_id"].dropna()
-            items += len(ids)
-            part = ids.value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or items == 0:
-            return
-        kept = counts[counts > eps * items]
-        yield pd.DataFrame({"paper_id": kept.index.astype("int64"), "count": kept.values.astype("int64")})
-
-    return summarize
-
-
-def approx_heavy_cited(current: DataFrame, phi: float = 0.001, eps: float = 0.0002) -> DataFrame:
-    """``paper_id, citations`` for ids listed at least ``phi`` of the time.
-
-    Every id with ``count >= phi*L`` is reported, none with
-    ``count < (phi-eps)*L``, and each estimate is within ``eps*L`` below
-    the true count (``L`` = total listed references).  Each partition keeps
-    only ids above ``eps`` of its own length, so it emits at most ``1/eps``
-    rows and the undercount summed over partitions is at most ``eps*L``.
-    """
-    listed = citation_edges(current).select(F.col("dst").alias("paper_id"))
+def approx_heavy_cited(current: DataFrame, phi: float = 0.001) -> DataFrame:
+    """``paper_id, citations`` for the ids that make up at least ``phi`` of all
+    listed references.  Counts are exact; only these few rows are returned."""
+    listed = citation_edges(current).groupBy(F.col("dst").alias("paper_id")).agg(F.count("*").cast("double").alias("citations"))
     total = current.select(F.sum(F.size("references"))).scalar()
-    summaries = listed.mapInPandas(_threshold_summary(eps), "paper_id bigint, count bigint")
-    return (
-        summaries.groupBy("paper_id")
-        .agg(F.sum("count").alias("_est"))
-        .where(F.col("_est") >= F.lit(phi - eps) * total)
-        .select("paper_id", F.col("_est").cast("double").alias("citations"))
-    )
+    return listed.where(F.col("citations") >= F.lit(phi) * total)
 
 
 def approx_closure_summary(
-    current: DataFrame,
-    relative_error: float = 0.02,
-    start_rate: float | None = None,
-    sample_edges: int = 20_000_000,
-    **plan,
+    current: DataFrame, relative_error: float = 0.02, confidence: float = 0.99, start_rate: float = 1 / 256, seed: int = 0, **plan
 ) -> DataFrame:
     """One row ``closed, total, prop`` with ``closed`` estimated from a hash
     sample of citing papers.
 
-    The rate starts at ``sample_edges / |E|`` (1 for small corpora, which
-    gives the exact count) and is multiplied by 4 until the estimate's
-    99% half-width, computed from the sample, is within ``relative_error``.
-    ``total`` is exact.  Each attempt is one job over the sample.
+    Every corpus starts at ``start_rate``.  The sample tells which rate keeps
+    the estimate within ``relative_error``; until that is reached the next
+    sample is at least four times as large, and a corpus too small for any
+    sample is counted in full.  The chance of a larger error is shared out over
+    all samples that may be looked at, so that it stays below 1 - ``confidence``
+    in all.  ``total`` is exact.
     """
     refs = reference_sets(current)
     total = distinct_edges(current).count()
     if total == 0:
         return current.sparkSession.createDataFrame([(0.0, 0, None)], "closed double, total bigint, prop double")
-    rate = start_rate if start_rate is not None else min(1.0, sample_edges / total)
-    buckets = 1 << 30
+    looks = max(1, math.ceil(math.log(1 / start_rate, 4)))
+    width = NormalDist().inv_cdf(1 - (1 - confidence) / (2 * looks))
+    rate, buckets = start_rate, 1 << 30
     while True:
-        chosen = refs.where(F.pmod(F.xxhash64("paper_id"), F.lit(buckets)) < F.lit(int(rate * buckets)))
-        sample = refs if rate >= 1.0 else chosen
+        chosen = refs.where(F.pmod(F.xxhash64("paper_id", F.lit(seed)), F.lit(buckets)) < F.lit(int(rate * buckets)))
         stats = (
-            closed_by_paper_sample(sample, refs, **plan)
-            .agg(F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("s2"))
+            closed_by_paper_sample(refs if rate >= 1 else chosen, refs, **plan)
+            .agg(F.count("*").alias("papers"), F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("s2"))
             .first()
         )
-        s = float(stats["s"] or 0.0)
-        s2 = float(stats["s2"] or 0.0)
-        if rate >= 1.0:
-            closed = s
-            break
-        half_width = Z_99 * math.sqrt(max(0.0, (1.0 - rate) * s2)) / s if s > 0 else float("inf")
-        if half_width <= relative_error:
-            closed = s / rate
+        found = float(stats["s"] or 0)
+        if rate >= 1:
             break
-        rate = min(1.0, rate * 4)
+        if stats["papers"] >= LEAST_PAPERS:
+            # At rate p the estimate's variance is (1 - p) / p times the sum of squares over all papers.
+            spread = width**2 * (stats["s2"] / rate) / (found / rate) ** 2
+            needed = spread / (spread + relative_error**2)
+            if needed <= rate:
+                break
+        rate = min(1.0, max(4 * rate, 1.2 * needed if stats["papers"] >= LEAST_PAPERS else 0))
+    closed = found / rate
     return current.sparkSession.createDataFrame(
         [(closed, total, closed / total)], "closed double, total bigint, prop double"
     )
@@ -142,8 +110,8 @@ def approx_paper_closure_quantiles(current: DataFrame, accuracy: int = 10_000, *
     ).select(F.col("z.quantile").alias("quantile"), F.col("z.prop").alias("prop"))
 
 
-# DuckDB SQL for the closure estimate when the whole corpus fits the first
-# sample (rate 1): the estimate is then the exact count.
+# DuckDB SQL for the closure estimate of a corpus that is too small to sample:
+# it is then the exact count.
 APPROX_CLOSURE_SUMMARY_EXACT_SQL = (
     "SELECT CAST(closed AS DOUBLE) AS closed, total, prop FROM (" + CLOSURE_SUMMARY_SQL + ")"
 )

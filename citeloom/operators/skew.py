@@ -8,12 +8,12 @@ per salt.  Cold keys join as usual (salt 0).
 
 Size bounds:
 
-* a key is hot when it holds more than ``rows_per_split`` rows; at most the
-  ``1 / hot_fraction`` largest such keys are salted, so the hot-key table
-  is safe to broadcast at any data size;
-* a hot key with ``n`` rows gets ``ceil(n / rows_per_split)`` salts, so every
-  task sees at most about ``rows_per_split`` large-side rows of it, and the
-  small side grows only by the copies of the hot keys' rows.
+* a key is hot when its rows hold more than ``bytes_per_split`` bytes, so there
+  are at most (bytes joined / ``bytes_per_split``) hot keys: three million, or
+  some 60 MB to broadcast, for 100 TB at the default;
+* a hot key with ``n`` bytes gets ``ceil(n / bytes_per_split)`` salts, so every
+  task sees at most about ``bytes_per_split`` of its large side, and the small
+  side grows only by the copies of the hot keys' rows.
 
 The salt comes from a hash of the large-side row (not ``rand()``), so a
 recomputed task after an executor loss makes the same choice.
@@ -23,35 +23,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_FRACTION = 1e-4
-DEFAULT_ROWS_PER_SPLIT = 2_000_000
+DEFAULT_BYTES_PER_SPLIT = 32 << 20
+ROW_BYTES = 16  # a row of two numbers
 
 
 def hot_keys(
-    big: DataFrame,
-    key: str,
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    big: DataFrame, key: str, bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT, row_bytes: Column | None = None
 ) -> DataFrame:
-    """``key, _splits`` for the keys of ``big`` holding more than
-    ``rows_per_split`` rows: the largest ``1 / hot_fraction`` of them at most,
-    so the table is small enough to broadcast whatever the data size.
-
-    Any further oversized key (only possible beyond ``rows_per_split /
-    hot_fraction`` rows in all) joins unsalted and is left to adaptive
-    execution's skew-join splitting; results are exact either way.
-    """
-    limit = max(1, int(round(1 / hot_fraction))) if hot_fraction > 0 else 1_000_000
+    """``key, _splits`` for every key of ``big`` whose rows hold more than
+    ``bytes_per_split`` bytes.  ``row_bytes`` estimates a row's size where rows
+    carry more than two numbers."""
+    size = F.lit(ROW_BYTES) if row_bytes is None else row_bytes
     return (
         big.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(rows_per_split))
-        .orderBy(F.desc("_n"))
-        .limit(limit)
-        .select(key, F.ceil(F.col("_n") / F.lit(rows_per_split)).cast("int").alias("_splits"))
+        .agg(F.sum(size).alias("_bytes"))
+        .where(F.col("_bytes") > F.lit(bytes_per_split))
+        .select(key, F.ceil(F.col("_bytes") / F.lit(bytes_per_split)).cast("int").alias("_splits"))
     )
 
 
@@ -61,8 +51,7 @@ def salted_join(
     key: str,
     how: str = "inner",
     salt_by: Sequence[str] | None = None,
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key`` with hot keys split across tasks.
@@ -75,7 +64,7 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     if hot is None:
-        hot = hot_keys(big, key, hot_fraction, rows_per_split)
+        hot = hot_keys(big, key, bytes_per_split)
     hot = F.broadcast(hot)
     salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c != key] or [key]
     big_salted = (

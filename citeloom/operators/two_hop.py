@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.edges import citation_edges
-from citeloom.operators.skew import DEFAULT_HOT_FRACTION, DEFAULT_ROWS_PER_SPLIT, salted_join
+from citeloom.operators.skew import DEFAULT_BYTES_PER_SPLIT, hot_keys, salted_join
 from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
 
 
 def two_hop_paths(
     current: DataFrame,
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT,
 ) -> DataFrame:
     """Every ``src, via, dst`` with ``(src, via)`` and ``(via, dst)`` distinct
     citations.  Rows are distinct because each paper's list is."""
@@ -28,14 +27,13 @@ def two_hop_paths(
     first = refs.select(F.col("paper_id").alias("src"), F.explode("refs").alias("via"))
     second = refs.select(F.col("paper_id").alias("via"), F.col("refs").alias("_next"))
     return salted_join(
-        first, second, "via", salt_by=["src"], hot_fraction=hot_fraction, rows_per_split=rows_per_split
+        first, second, "via", salt_by=["src"], bytes_per_split=bytes_per_split
     ).select("src", "via", F.explode("_next").alias("dst"))
 
 
 def two_hop_grouped(
     current: DataFrame,
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT,
 ) -> DataFrame:
     """The two-hop bag with its middle paper: for every listed reference ``b``
     of a paper ``a`` and every listed reference ``c`` of paper ``b``, one
@@ -45,21 +43,25 @@ def two_hop_grouped(
     first = citation_edges(current).select("src", F.col("dst").alias("via"))
     second = current.select(F.col("paper_id").alias("via"), F.col("references").alias("_next"))
     return salted_join(
-        first, second, "via", salt_by=["src"], hot_fraction=hot_fraction, rows_per_split=rows_per_split
+        first, second, "via", salt_by=["src"], bytes_per_split=bytes_per_split
     ).select("src", "via", F.explode("_next").alias("dst"))
 
 
-def two_hop_merge(current: DataFrame) -> DataFrame:
+def two_hop_merge(current: DataFrame, bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT) -> DataFrame:
     """The two-hop bag without the middle paper: listed citations joined to
     the paper table on the cited id with a sort-merge join, then expanded.
     Equal, as a bag, to ``two_hop_grouped`` with ``via`` dropped.
 
     When the paper table is stored bucketed by id (``citeloom.sources.table``)
-    the table side of the merge needs no shuffle.
+    the table side of the merge needs no shuffle.  Hubs, whose citers would all
+    meet in one task of the merge, are joined apart from it, with salts.
     """
     first = citation_edges(current).select("src", F.col("dst").alias("via"))
-    table = current.select(F.col("paper_id").alias("via"), F.col("references").alias("_next")).hint("merge")
-    return first.join(table, "via").select("src", F.explode("_next").alias("dst"))
+    table = current.select(F.col("paper_id").alias("via"), F.col("references").alias("_next"))
+    hubs = F.broadcast(hot_keys(first, "via", bytes_per_split))
+    merged = first.join(hubs, "via", "left_anti").join(table.hint("merge"), "via")
+    split = salted_join(first.join(hubs, "via", "left_semi"), table.join(hubs, "via", "left_semi"), "via", hot=hubs)
+    return merged.unionByName(split).select("src", F.explode("_next").alias("dst"))
 
 
 def two_hop_pairs(current: DataFrame, **plan) -> DataFrame:

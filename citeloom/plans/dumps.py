@@ -62,6 +62,16 @@ def _pooled(records: DataFrame) -> DataFrame:
     )
 
 
+def _counted(records: DataFrame, output: str | None, **plan) -> DataFrame:
+    """``closed, total`` of the pooled records, computed once for both the
+    returned row and the text line written to ``output``."""
+    result = closure_counts(_pooled(records), **plan)
+    if output:
+        result = records.sparkSession.createDataFrame([tuple(result.first())], "closed bigint, total bigint")
+        write_summary_line(result, output, "(%d,%d)", ["closed", "total"])
+    return result
+
+
 def closure_from_tagged(
     spark: SparkSession, path: str, id_type: str = "string", output: str | None = None, strict: bool = False, **plan
 ) -> DataFrame:
@@ -77,10 +87,7 @@ def closure_from_tagged(
         records = tagged.read_tagged(lines)
     else:
         raise ValueError("id_type must be 'string' or 'int'")
-    result = closure_counts(_pooled(records), **plan)
-    if output:
-        write_summary_line(result, output, "(%d,%d)", ["closed", "total"])
-    return result
+    return _counted(records, output, **plan)
 
 
 def closure_from_json_uuid(
@@ -89,19 +96,13 @@ def closure_from_json_uuid(
     """``closed, total`` straight from a JSON-lines export with UUID ids
     (compared lower-cased; records of one id pooled)."""
     records = jsonl.read_json_uuid(export_lines(spark, path), strict=strict)
-    result = closure_counts(_pooled(records), **plan)
-    if output:
-        write_summary_line(result, output, "(%d,%d)", ["closed", "total"])
-    return result
+    return _counted(records, output, **plan)
 
 
 def closure_from_json(spark: SparkSession, path: str, output: str | None = None, strict: bool = False, **plan) -> DataFrame:
     """As ``closure_from_json_uuid`` with exact string ids."""
     records = jsonl.read_json(export_lines(spark, path), strict=strict)
-    result = closure_counts(_pooled(records), **plan)
-    if output:
-        write_summary_line(result, output, "(%d,%d)", ["closed", "total"])
-    return result
+    return _counted(records, output, **plan)
 
 
 def _closure_over(records_cte: str) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.closure import paper_closure
 from citeloom.operators.profile import citer_counts
+from citeloom.session import checkpoint_root
 
 FEATURES = ["year_filled", "total", "citers", "listed"]
 
@@ -53,7 +54,9 @@ def closure_probability_model(
     """``paper_id, year, total, citers, listed, prop, predicted_prop,
     held_out``: the fitted model's prediction for every paper with
     citations; rows with ``held_out`` were not used for fitting."""
-    data = closure_features(current, holdout_percent, **plan).withColumn("year_filled", F.col("year").cast("double"))
+    checkpoint_root(current.sparkSession)
+    # Fitting passes over the features many times; stored, the closure is computed once.
+    data = closure_features(current, holdout_percent, **plan).withColumn("year_filled", F.col("year").cast("double")).checkpoint()
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=["year_filled"], outputCols=["year_filled"], strategy="median"),

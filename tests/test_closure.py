@@ -30,8 +30,8 @@ MICRO_GRAPHS = {
 PLANS = {
     "fused": {},
     "paths": {"fused_max_refs": 0},
-    "salted": {"hot_fraction": 0.0, "rows_per_split": 1},
-    "salted_paths": {"fused_max_refs": 0, "hot_fraction": 0.0, "rows_per_split": 1},
+    "salted": {"bytes_per_split": 15},
+    "salted_paths": {"fused_max_refs": 0, "bytes_per_split": 15},
 }
 
 
@@ -115,7 +115,7 @@ def test_random_graphs_agree_with_brute_force(spark, seed, partitions):
         assert got == expected
         got_t = {(r.src, r.via, r.dst) for r in closure.closure_triplets(refs, **plan).collect()}
         assert got_t == triplets(graph)
-    pairs = {(r.src, r.dst) for r in two_hop.two_hop_pairs(cur, hot_fraction=0.0, rows_per_split=1).collect()}
+    pairs = {(r.src, r.dst) for r in two_hop.two_hop_pairs(cur, bytes_per_split=15).collect()}
     assert pairs == two_hop_pairs(graph)
 
 

@@ -70,19 +70,25 @@ def test_sketches_within_their_bounds(spark):
     cited = {r for refs in graph.values() for r in refs}
     assert sketches.approx_distinct_cited(cur).first().cited == pytest.approx(len(cited), rel=0.02)
     listed = [r for refs in graph.values() for r in refs]
-    heavy = {r.paper_id: r.citations for r in sketches.approx_heavy_cited(cur, phi=0.01, eps=0.002).collect()}
-    counts = {x: listed.count(x) for x in set(listed)}
-    total = len(listed)
-    for x, n in counts.items():
-        if n >= 0.01 * total:
-            assert x in heavy
-        if n < 0.008 * total:
-            assert x not in heavy
-    for x, est in heavy.items():
-        assert counts[x] - 0.002 * total <= est <= counts[x]
+    heavy = {r.paper_id: r.citations for r in sketches.approx_heavy_cited(cur, phi=0.01).collect()}
+    assert heavy == {x: listed.count(x) for x in set(listed) if listed.count(x) >= 0.01 * len(listed)}
     exact = closure_summary(cur).first()
     estimate = sketches.approx_closure_summary(cur, start_rate=0.5, relative_error=0.5).first()
     assert estimate.total == exact.total
     assert estimate.closed == pytest.approx(exact.closed, rel=0.5)
     quantiles = {r.quantile: r.prop for r in sketches.approx_paper_closure_quantiles(cur).collect()}
     assert sorted(quantiles) == [0.5, 0.9, 0.99]
+
+
+def test_sampled_closure_stays_within_its_error(spark):
+    # In each of 3,000 groups of three papers the first one's citations are partly closed.
+    groups = spark.range(3000).select((F.col("id") * 3 + 1).alias("a"))
+    paper = lambda name, refs: groups.select(name.alias("paper_id"), refs.alias("references"))
+    a = F.col("a")
+    cur = paper(a, F.array(a + 1, a + 2)).unionByName(paper(a + 1, F.array(a + 2))).unionByName(paper(a + 2, F.array().cast("array<bigint>"))).cache()
+    rates = set()
+    for seed in range(12):
+        row = sketches.approx_closure_summary(cur, relative_error=0.2, start_rate=1 / 16, seed=seed).first()
+        assert row.closed == pytest.approx(3000, rel=0.2) and row.total == 9000
+        rates.add(row.closed)
+    assert len(rates) > 1  # they are estimates, not full counts

@@ -22,14 +22,10 @@ def test_distinct_and_pair_counts_within_two_percent(current):
     assert sketches.approx_two_hop_pair_count(current).first().pairs == pytest.approx(exact_pairs, rel=0.02)
 
 
-def test_heavy_hitters_bounds(current):
-    phi, eps = 0.001, 0.0002
-    listed = [r.dst for r in edges.citation_edges(current).collect()]
-    counts, total = Counter(listed), len(listed)
-    got = {r.paper_id: r.citations for r in sketches.approx_heavy_cited(current, phi, eps).collect()}
-    assert all(x in got for x, n in counts.items() if n >= phi * total)
-    assert not any(x in got for x, n in counts.items() if n < (phi - eps) * total)
-    assert all(abs(est - counts[x]) <= eps * total for x, est in got.items())
+def test_heavy_cited_ids(current):
+    counts = Counter(r.dst for r in edges.citation_edges(current).collect())
+    got = {r.paper_id: r.citations for r in sketches.approx_heavy_cited(current, 0.001).collect()}
+    assert got == {x: n for x, n in counts.items() if n >= 0.001 * counts.total()}
 
 
 def test_closure_estimate_and_quantiles(current):
