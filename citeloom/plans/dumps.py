@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.closure import closure_counts
 from citeloom.session import checkpoint_root
-from citeloom.sources import jsonl, tagged
+from citeloom.sources import jsonl, read_paper_records, tagged
 from citeloom.sources.lines import read_text_lines
 from citeloom.sources.pairs import write_summary_line
 from citeloom.sources.table import KeyedTable
@@ -72,37 +72,31 @@ def _counted(records: DataFrame, output: str | None, **plan) -> DataFrame:
     return result
 
 
+def closure_from_files(
+    spark: SparkSession, path: str, fmt: str = "tagged", id_type: str = "string", output: str | None = None,
+    strict: bool = False, **plan,
+) -> DataFrame:
+    """``closed, total`` straight from the files under ``path``, of any form that
+    ``read_paper_records`` knows: records of one id are pooled, ``total`` is the
+    number of distinct citations.  Unreadable values are dropped, or fail the
+    job when ``strict``.  Writes ``(closed,total)`` to ``output`` when given."""
+    return _counted(read_paper_records(spark, path, fmt, id_type, strict), output, **plan)
+
+
 def closure_from_tagged(
     spark: SparkSession, path: str, id_type: str = "string", output: str | None = None, strict: bool = False, **plan
 ) -> DataFrame:
-    """``closed, total`` straight from a tagged dump: records of one id are
-    pooled, ``total`` is the number of distinct citations.  ``id_type`` is
-    ``string`` (exact text) or ``int`` (32-bit numbers; unreadable values
-    dropped, or failing the job when ``strict``).  Writes ``(closed,total)``
-    to ``output`` when given."""
-    lines = dump_lines(spark, path)
-    if id_type == "int":
-        records = tagged.read_tagged_int(lines, strict=strict)
-    elif id_type == "string":
-        records = tagged.read_tagged(lines)
-    else:
-        raise ValueError("id_type must be 'string' or 'int'")
-    return _counted(records, output, **plan)
+    """``closure_from_files`` for a tagged dump with ``string`` (exact text) or
+    ``int`` (32-bit) ids."""
+    return closure_from_files(spark, path, "tagged", id_type, output, strict, **plan)
 
 
 def closure_from_json_uuid(
     spark: SparkSession, path: str, output: str | None = None, strict: bool = False, **plan
 ) -> DataFrame:
-    """``closed, total`` straight from a JSON-lines export with UUID ids
-    (compared lower-cased; records of one id pooled)."""
-    records = jsonl.read_json_uuid(export_lines(spark, path), strict=strict)
-    return _counted(records, output, **plan)
-
-
-def closure_from_json(spark: SparkSession, path: str, output: str | None = None, strict: bool = False, **plan) -> DataFrame:
-    """As ``closure_from_json_uuid`` with exact string ids."""
-    records = jsonl.read_json(export_lines(spark, path), strict=strict)
-    return _counted(records, output, **plan)
+    """``closure_from_files`` for a JSON-lines export with UUID ids (compared
+    lower-cased)."""
+    return closure_from_files(spark, path, "json", "uuid", output, strict, **plan)
 
 
 def _closure_over(records_cte: str) -> str:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeloom.functions.ids import empty_if_null
+
 
 def read_paper_records(
     spark: SparkSession, path: str, fmt: str = "tagged", id_type: str = "string", strict: bool = False
@@ -12,7 +14,8 @@ def read_paper_records(
     (plus where each record came from).
 
     ``fmt`` is ``tagged`` (blank-line separated ``#``-tagged blocks),
-    ``json`` (one object per line) or ``parquet`` (typed paper records).
+    ``json`` (one object per line) or ``parquet`` (typed paper records, of
+    which the latest per id counts; ids stay numbers).
     ``id_type`` is ``string``, ``int`` (tagged) or ``uuid`` (JSON).
     """
     from citeloom.sources import jsonl, tagged
@@ -31,7 +34,8 @@ def read_paper_records(
         if id_type == "string":
             return jsonl.read_json(lines, strict=strict)
     elif fmt == "parquet":
-        from citeloom.sources.papers import read_papers
+        from citeloom.sources.papers import latest_per_id, read_papers
 
-        return read_papers(spark, path).withColumnRenamed("paper_id", "id")
+        latest = latest_per_id(read_papers(spark, path)).withColumnRenamed("paper_id", "id")
+        return latest.select("id", empty_if_null("references", "bigint").alias("references"), *[c for c in latest.columns if c == "year"])
     raise ValueError(f"unsupported format/id type: {fmt}/{id_type}")
