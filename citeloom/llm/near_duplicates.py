@@ -9,13 +9,14 @@ verified on the full shingle sets.
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from citeloom.llm.groups import bucket_links
 from citeloom.llm.tables import small_side, stored, table
@@ -23,6 +24,7 @@ from citeloom.llm.tables import small_side, stored, table
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _WORD_CACHE = 300_000
 _CHUNK = 4096
+_LONGS = 8
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -142,6 +144,13 @@ def _exact(percent: int):
     return similar
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _parities(sets: pd.Series) -> pd.Series:
+    """For each of 512 parts, whether an odd number of a set's shingles falls in it, as bits of 8 longs."""
+    odd = lambda shingles: np.bincount(np.asarray(shingles, np.int64) & (64 * _LONGS - 1), minlength=64 * _LONGS) & 1
+    return pd.Series([np.packbits(odd(x).astype(np.uint8)).view(np.int64) for x in sets], dtype=object)
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
     length: int = 100, batch: int = 20, miss: float = 1e-4,
@@ -192,13 +201,22 @@ def near_duplicates(
         owners = sets.select(F.xxhash64("node").alias("owner"), F.explode("set").alias("shingle"))
         alone = owners.groupBy("shingle").agg(F.count("*").alias("n"), F.min("owner").alias("owner")).where("n = 1")
         alone = alone.groupBy("owner").agg(F.count("*").alias("alone"))
-        about = F.struct(F.size("set").alias("n"), (F.size("set") - F.coalesce("alone", F.lit(0))).alias("common"))
+        size = F.size("set").cast("bigint")
+        about = F.struct(size.alias("n"), (size - F.coalesce("alone", F.lit(0))).alias("common"), _parities("set").alias("odd"))
         return sets.join(alone, F.xxhash64("node") == F.col("owner"), "left").select("node", "central", about.alias("about"))
 
     def possible(x: Column, y: Column) -> Column:
-        """What two sets have in common is at most what either shares with any other."""
-        common = F.least(x["about"]["common"], y["about"]["common"])
-        return 100 * common >= percent * (x["about"]["n"] + y["about"]["n"] - common)
+        """Whether two sets may be similar enough, by two bounds on what they have in common.
+
+        It is at most what either shares with any other set.  And every part in
+        which only one of them has an odd number of shingles holds a shingle that
+        the other lacks.
+        """
+        x, y = x["about"], y["about"]
+        both = x["n"] + y["n"]
+        apart = reduce(Column.__add__, [F.bit_count(x["odd"][k].bitwiseXOR(y["odd"][k])) for k in range(_LONGS)])
+        common = F.least(x["common"], y["common"])
+        return (100 * common >= percent * (both - common)) & ((100 + percent) * (both - apart) >= 2 * percent * both)
 
     def with_both(pairs: DataFrame, frame: DataFrame, key: str, value: str) -> DataFrame:
         for side in "ab":

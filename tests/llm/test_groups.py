@@ -47,6 +47,18 @@ def family(random, size, words=60):
     return out
 
 
+def test_parities_never_count_more_differences_than_there_are(spark):
+    random = np.random.default_rng(5)
+    sets = [np.unique(random.integers(-2**62, 2**62, n)) for n in (1, 60, 3000)]
+    sets += [np.concatenate([s[len(s) // 9:], random.integers(-2**62, 2**62, 7)]) for s in sets]
+    frame = spark.createDataFrame([([int(x) for x in s],) for s in sets], "shingles array<bigint>").coalesce(1)
+    bits = [[b % 2**64 for b in r.odd] for r in frame.select(near_duplicates._parities("shingles").alias("odd")).collect()]
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            apart = sum((p ^ q).bit_count() for p, q in zip(x, y))
+            assert apart <= len(np.setxor1d(a, b)) and (len(a) > 100 or a is b or apart > 0)
+
+
 @pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
 def test_near_duplicates_equal_brute_force(spark, width, percent):
     random = np.random.default_rng(4)
