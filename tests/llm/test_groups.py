@@ -97,24 +97,42 @@ def test_first_occurrence_of_lines_stays(spark):
     docs = spark.createDataFrame([
         (1, f"{line}\nonly here in one\n}}", "a", 0), (2, f"own words in two\n{line.upper()}!\n}}", "a", 0), (3, f"{near}\nown words in three", "a", 0),
         (4, None, None, None), (5, "", "a", 0), (6, line, "a", 0), (7, "one two three\none, two: THREE", "a", 0)], DOCS)
-    found = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in fuzzy_lines.drop_repeated_lines(docs, distance=12, blocks=14).collect()}
+    found = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
     assert found == {
         1: (f"{line}\nonly here in one\n}}", 3, 0), 2: ("own words in two\n}", 3, 1), 3: ("own words in three", 2, 1),
         4: (None, 0, 0), 5: ("", 1, 0), 6: ("", 1, 1), 7: ("one two three", 2, 1)}
     assert fuzzy_lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_simhash_and_its_blocks(spark):
+def edited(random, text, edits):
+    """``text`` with made-up misspellings."""
+    text = list(text)
+    for _ in range(edits):
+        place = int(random.integers(0, len(text)))
+        text[place:place + 1] = [["q"], [], ["q", text[place]]][int(random.integers(0, 3))]
+    return "".join(text)
+
+
+def test_lines_with_few_edits_are_found_at_every_length(spark):
     random = np.random.default_rng(6)
-    hashes = [[int(h) for h in random.integers(-2**63, 2**63 - 1, n)] for n in (1, 2, 7, 300)]
-    rows = spark.createDataFrame([(k, h) for k, own in enumerate(hashes) for h in own], "k int, h bigint")
-    found = rows.groupBy("k").agg(F.count("*").alias("n"), *fuzzy_lines.bit_counts(F.col("h"))).select("k", fuzzy_lines.simhash(F.col("n")).alias("bits"))
-    expected = {k: sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in own) > len(own)) for k, own in enumerate(hashes)}
-    assert {r.k: r.bits for r in found.collect()} == expected
-    base = expected[3]
-    changed = [base] + [base ^ sum(1 << int(b) for b in set(random.integers(0, 63, 3))) for _ in range(50)]
-    keys = [set(r[0]) for r in spark.createDataFrame([(x,) for x in changed], "x bigint").select(fuzzy_lines.block_keys(F.col("x"), 5, 3)).collect()]
-    assert all(keys[0] & other for other in keys)
+    word = lambda: "".join(random.choice(list("abcdeghiklmnoprstuw"), random.integers(2, 10)))
+    lines = [" ".join(word() for _ in range(n)) for n in (2, 3, 5, 8, 10, 15, 25, 40, 80) for _ in range(40)]
+    lines = [line for line in lines if len(line) > 11]
+    for share in (0, 0.05, 0.09):
+        copies = [edited(random, line, max(1, int(len(line) * share))) for line in lines]
+        docs = spark.createDataFrame([(1, "\n".join(lines), "a", 0), (2, "\n".join(copies), "a", 0)], DOCS)
+        left = {r.doc_id: r.text.split("\n") for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
+        assert left[1] == lines
+        missed = [line for line in left[2] if line]
+        assert not [line for line in missed if len(line) < 60] and len(missed) <= 0.03 * len(lines), share
+
+
+def test_short_lines_and_lines_without_blanks(spark):
+    docs = spark.createDataFrame([
+        (1, "Home\n版权所有\n未经许可不得转载本网站的任何内容\n}\n1", "a", 0), (2, "home!\n版权所有。\n未经许可不得转载本网站的所有内容\n}\n1\nnew", "a", 0),
+        (3, "未经许可不得转载本网站的任意内容", "a", 0)], DOCS)
+    found = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
+    assert found[2] == "未经许可不得转载本网站的所有内容\n}\n1\nnew" and found[3] == ""
 
 
 def plain_targets(sizes):
