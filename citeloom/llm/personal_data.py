@@ -28,6 +28,12 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+_WORD = re.compile(r"\S+")
+# What can fill a pattern: groups of digits with single blanks between them, or else one word.
+_FILLER = re.compile(r"[+(]*[0-9][0-9()./-]*(?: \(?[0-9][0-9()./-]*)+(?![^\s\"'`\]}>,;:!?|=])|\S+")
+# Words without digits or inner signs can't be an address or a number; they only speak against a pattern.
+_PLAIN_WORD = r"^[\p{L}\p{M}'’-]*$"
+_OPENING = "\"'`([{<"
 _EDGES = "\"'`()[]{}<>,;:.!?|="
 
 _SCAN_SCHEMA = """n array<bigint>, base_sha256 string, base array<struct<kind:int,start:int,end:int>>,
@@ -78,15 +84,39 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The two words before a span, and the words on either side of it."""
-    before = re.sub("[0-9]", "0", text[max(0, start - 80):start].lower()).split()[-2:]
+    before = re.sub("[0-9]", "0", text[max(0, start - 80):start].rstrip(_OPENING).lower()).split()[-2:]
     after = re.sub("[0-9]", "0", text[end:end + 40].lower()).split()[:1]
     found = [" ".join(before) + " _"] if len(before) == 2 else []
     return found + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
-def _in_context(text: str, base: list[tuple[int, int, int]], min_length: int, min_digits: int) -> list[dict]:
-    """Seeds and other identifier-like tokens, each with the patterns it fills."""
+def _fillers(text: str, slots: set[str], last_words: set[str]) -> list[tuple[int, int]]:
+    """(start, end) of whatever fills one of the patterns ``slots``; ``last_words`` are the words before their gaps."""
+    words = re.sub("[0-9]", "0", text.lower()).split()
+    after = [k + 1 for k, word in enumerate(words[:-1]) if word in last_words]
+    starts, found = [m.start() for m in _WORD.finditer(text)] if after else [], []
+    for k in after:
+        filler = _FILLER.match(text, starts[k])[0]
+        token = filler.strip(_EDGES)
+        if filler[0] in "(" and ")" in token:  # an area code in brackets
+            token = filler.rstrip(_EDGES)
+        start = starts[k] + filler.find(token)
+        if token and not slots.isdisjoint(_patterns(text, start, start + len(token))):
+            found.append((start, start + len(token)))
+    return found
+
+
+def _in_context(text: str, base: list[tuple[int, int, int]], min_length: int, min_digits: int, fillers=()) -> list[dict]:
+    """Seeds, ``fillers`` and other identifier-like tokens, each with the patterns it fills."""
     spans, covered, k = [(kind, start, end) for kind, start, end in base], sorted(s[1:] for s in base), 0
+    last = 0
+    for start, end in fillers:
+        while k < len(covered) and covered[k][1] <= start:
+            k += 1
+        if start >= last and not any(s < end and e > start for s, e in covered[k:k + 4]):
+            spans.append((None, start, end))
+            last = end
+    covered, k = sorted(s[1:] for s in spans), 0
     for m in _NUMBERED.finditer(text):
         token = m[0].strip(_EDGES)
         start = m.start() + m[0].find(token)
@@ -108,7 +138,8 @@ def _written(spans) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
 
 
-def _scanner(min_length: int, min_digits: int):
+def _scanner(min_length: int, min_digits: int, slots=None):
+    """Scans texts; ``slots`` may be a broadcast set of patterns, and of the words before their gaps."""
     @F.pandas_udf(_SCAN_SCHEMA)
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -119,7 +150,7 @@ def _scanner(min_length: int, min_digits: int):
                 [sum(s[0] == k for s in base) for k in range(len(KINDS))],
                 hashlib.sha256(_written(base).encode()).hexdigest(),
                 [dict(zip(("kind", "start", "end"), span)) for span in base],
-                _in_context(text, base, min_length, min_digits),
+                _in_context(text, base, min_length, min_digits, _fillers(text, *slots.value) if slots else ()),
             ))
         return pd.DataFrame(rows, columns=["n", "base_sha256", "base", "context"])
 
@@ -127,7 +158,7 @@ def _scanner(min_length: int, min_digits: int):
 
 
 def learned_identifiers(
-    mentions: DataFrame, rounds: int = 3, min_support: int = 3, min_confidence: float = 0.8
+    mentions: DataFrame, rounds: int = 3, min_support: int = 3, min_confidence: float = 0.8, patterns: bool = False,
 ) -> DataFrame:
     """(instance, kind) of identifiers known only from the patterns they fill.
 
@@ -135,6 +166,7 @@ def learned_identifiers(
     in a kind is the summed score of that kind over the distinct instances that
     fill it, with one added doubt; an instance's score joins the confidences of
     its trusted patterns as independent evidence.  Seeds keep the score 1.
+    With ``patterns``, the trusted patterns themselves are returned.
     """
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= min_support)
@@ -160,6 +192,8 @@ def learned_identifiers(
             .join(seeds.select("instance"), "instance", "left_anti")
         )
         scores = stored(seeds.unionByName(found), "pii-scores")
+    if patterns:
+        return trusted.select("pattern").distinct()
     return (
         scores.where(F.col("score") >= min_confidence)
         .join(seeds.select("instance"), "instance", "left_anti")
@@ -180,15 +214,24 @@ def find_personal_data(
     start), and ``n_learned`` for those found by context.  A null text counts
     as empty, repeated rows each get their row, a null id is kept, and an empty
     table gives an empty result.  Other columns are ignored.
+
+    Texts are read twice.  Tokens of ``min_length`` characters and ``min_digits``
+    digits show which patterns can be trusted; then whatever fills those is a
+    candidate, and the patterns are judged again by all that fills them.
     """
     read = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    scanned = stored(
-        read.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                    _scanner(min_length, min_digits)("text").alias("found")).select("row", "doc_id", "found.*"),
-        "pii-scan",
-    )
-    mentions = scanned.select("row", F.explode("context").alias("m")).select("row", "m.*")
-    learned = learned_identifiers(mentions, rounds, min_support, min_confidence)
+
+    def scan(slots=None) -> tuple[DataFrame, DataFrame]:
+        found = _scanner(min_length, min_digits, slots)("text").alias("found")
+        scanned = stored(read.select(F.monotonically_increasing_id().alias("row"), "doc_id", found).select("row", "doc_id", "found.*"), "pii-scan")
+        return scanned, scanned.select("row", F.explode("context").alias("m")).select("row", "m.*")
+
+    scanned, mentions = scan()
+    slots = {row["pattern"] for row in learned_identifiers(mentions, rounds, min_support, min_confidence / 2, patterns=True).collect()}
+    if slots:
+        last_words = {pattern.split(" _")[0].split()[-1] for pattern in slots}
+        scanned, mentions = scan(docs.sparkSession.sparkContext.broadcast((slots, last_words)))
+    learned = learned_identifiers(mentions, rounds, min_support, min_confidence).where(~F.col("instance").rlike(_PLAIN_WORD))
     extra = (
         mentions.where("kind is null").drop("kind", "patterns").join(learned, "instance")
         .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("extra"))

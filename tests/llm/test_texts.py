@@ -60,11 +60,20 @@ def test_personal_data_odd_rows(spark):
 def test_context_reveals_identifiers_of_another_form(spark):
     known = [(k, f"please write to user{k}@mail.example today") for k in range(12)]
     unseen = [(50, "please write to user77(at)mail today"), (51, "a batch of part12345 came in")]
-    found = {r.doc_id: r for r in rows(personal_data.find_personal_data(frame(spark, known + unseen), min_digits=2))}
+    found = {r.doc_id: r for r in rows(personal_data.find_personal_data(frame(spark, known + unseen)))}
     assert found[50].spans == "email:16:30" and found[50].n_email == 0 and found[50].n_learned == 1
     assert found[51].spans == ""
 
 
+def test_context_reveals_names_and_spaced_numbers(spark):
+    known = [(k, f"please write to user{k}@mail.example today") for k in range(12)]
+    known += [(20 + k, f"or call me on +1 555 010 77{k:02} after noon") for k in range(12)]
+    unseen = [(50, "please write to jane(at)mail today"), (51, "or call me on 555 010 7788 after noon"), (52, "or call me on 020 7946 0958, please"),
+              (53, "please write to them today"), (54, "call me on (020) 7946 0958.")]
+    found = {r.doc_id: r.spans for r in rows(personal_data.find_personal_data(frame(spark, known + unseen)))}
+    assert [found[k] for k in range(50, 55)] == ["email:16:28", "phone:14:26", "phone:14:27", "", "phone:11:26"]
+
+
 # Decontamination
 
 def plain_overlap(text, items, width=10):
