@@ -18,11 +18,10 @@ import hashlib
 from collections.abc import Iterator
 from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.llm.tables import stored
+from citeloom.llm.tables import mapped_rows, stored
 
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
 COSTS = {KEEP: 0, REROLE: 2, DELETE: 3, INSERT: 2}
@@ -37,7 +36,6 @@ WELL_FORMED_PAIRS = ["su", "ua", "au"]
 # Signs: the role's initial, upper case if the text is cut short; others can't stay as they are.
 OTHER, OTHER_TRUNCATED, UNUSABLE = "-", "+", "x"
 
-_BLANK = r"[^\x20\x09-\x0D]"
 _PREFIX = 32
 
 Costs = tuple[int, ...]
@@ -114,22 +112,6 @@ def _role_after(edit: str, initial: str, state: str) -> str:
     return initial if edit == KEEP else next(role for role in FOLLOWS[state] if role in ROLES)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 2_000) -> Iterator[pa.RecordBatch]:
-    part: list[tuple] = []
-    for row in rows:
-        part.append(row)
-        if len(part) == size:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
-            part = []
-    if part:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
-
-
 def _ordered(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
     """The turns with what their order in a conversation goes by."""
     text = lambda name: F.coalesce(F.col(name), F.lit(" "))
@@ -183,17 +165,7 @@ def conversation_faults(turns: DataFrame) -> DataFrame:
         if signs is not None:
             yield current, "".join(signs), len(signs), (last_turn - first_turn + 1 - distinct if distinct else 0), *counts
 
-    return _streamed(signed, faults, schema)
-
-
-def _streamed(frame: DataFrame, work, schema: str) -> DataFrame:
-    """``work``, a function of a partition's rows in order, applied to every partition."""
-    empty = frame.sparkSession.createDataFrame([], schema).toArrow().schema
-
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(work(_rows(parts)), empty)
-
-    return frame.mapInArrow(batches, schema)
+    return mapped_rows(signed, faults, schema)
 
 
 def cheapest_edits(faults: DataFrame) -> DataFrame:
@@ -213,7 +185,7 @@ def cheapest_edits(faults: DataFrame) -> DataFrame:
         for row in rows:
             yield *row, *rests.plan(row[place])
 
-    return _streamed(turned, plan, schema)
+    return mapped_rows(turned, plan, schema)
 
 
 def apply_edits(turns: DataFrame, plans: DataFrame) -> DataFrame:
@@ -255,7 +227,7 @@ def apply_edits(turns: DataFrame, plans: DataFrame) -> DataFrame:
                 yield row(turn, role if edit == KEEP else ROLES[state], text, edit)
         yield from inserted()
 
-    return _streamed(rows, edited, schema)
+    return mapped_rows(rows, edited, schema)
 
 
 def repair_conversations(

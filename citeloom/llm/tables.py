@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +35,26 @@ def small_side(frame: DataFrame, max_rows: int = 500_000) -> DataFrame:
     Above that it comes back as it is, and the join shuffles.
     """
     return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else frame
+
+
+def mapped_rows(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, batch_rows: int = 1_000) -> DataFrame:
+    """``work``, a function of a partition's rows in their order, applied to every partition.
+
+    Rows stream through it, so a partition needn't fit in memory.
+    """
+    target = frame.sparkSession.createDataFrame([], schema).toArrow().schema
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), target)], schema=target)
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for row in work(row for part in parts for row in zip(*(column.to_pylist() for column in part.columns))):
+            rows.append(row)
+            if len(rows) == batch_rows:
+                yield batch(rows)
+                rows = []
+        if rows:
+            yield batch(rows)
+
+    return frame.mapInArrow(batches, schema)
