@@ -10,15 +10,18 @@ words are searched, lag by lag.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.llm.tables import mapped_rows
+
 Run = tuple[int, int, int]  # start, length, period
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-RESULT = "n_words bigint, starts array<bigint>, lengths array<bigint>, periods array<bigint>, collapsed string"
+RESULT = "n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
 
 
 def word_numbers(words: list[bytes]) -> np.ndarray:
@@ -144,19 +147,13 @@ def periodic_runs(docs: DataFrame, min_words: int = 12, id_col: str = "doc_id",
     for each input row, repeated and null ids included; other columns are ignored.
     """
 
-    @F.pandas_udf(RESULT)
-    def search(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
+    def search(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
             words = (text or "").encode().split()
             runs = find_runs(word_numbers(words), min_words) if len(words) >= min_words else []
             kept = [words[k] for k in np.flatnonzero(kept_words(len(words), runs))] if runs else words
-            rows.append((len(words), *([run[k] for run in runs] for k in range(3)), b" ".join(kept).decode()))
-        return pd.DataFrame(rows, columns=["n_words", "starts", "lengths", "periods", "collapsed"])
+            yield doc_id, len(words), runs, b" ".join(kept).decode()
 
-    found = docs.select(F.col(id_col).alias("doc_id"), search(F.col(text_col)).alias("found"))
-    runs = F.transform(
-        F.arrays_zip("found.starts", "found.lengths", "found.periods"),
-        lambda run: F.struct(run["starts"].alias("start"), run["lengths"].alias("length"), run["periods"].alias("period")),
-    )
-    return found.select("doc_id", "found.n_words", runs.alias("runs"), "found.collapsed")
+    read = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # Few rows at a time, as their texts may be long.
+    return mapped_rows(read, search, f"doc_id {read.schema['doc_id'].dataType.simpleString()}, {RESULT}", batch_rows=100)
