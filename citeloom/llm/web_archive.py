@@ -255,13 +255,16 @@ def find_captures(parts: list[IndexPart], requests: DataFrame, url_col: str = "u
 
 # Reading
 
-def read_records(captures: DataFrame, payload: bool = True, read_bytes: int = 8 << 20) -> DataFrame:
+def read_records(captures: DataFrame, payload: bool = True, read_bytes: int = 8 << 20, task_bytes: int = 64 << 20) -> DataFrame:
     """The records at the given places, read file by file in stretches of up to ``read_bytes``.
 
+    The places take little room, so the tasks are dealt by the bytes they will read.
+
     Without ``payload`` the records are read and checked all the same, but the texts
     stay behind.  Revisits have the size and digest of the payload they refer to.
     """
-    ordered = captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").select("file", "offset", "length")
+    tasks = -(-(captures.agg(F.sum("length")).first()[0] or 1) // task_bytes)
+    ordered = captures.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").select("file", "offset", "length")
 
     def records(stretch: list[tuple]) -> Iterator[tuple]:
         if stretch:
