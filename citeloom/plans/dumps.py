@@ -16,7 +16,7 @@ from citeloom.session import checkpoint_root
 from citeloom.sources import jsonl, read_paper_records, tagged
 from citeloom.sources.lines import read_text_lines
 from citeloom.sources.pairs import write_summary_line
-from citeloom.sources.table import KeyedTable
+from citeloom.sources.table import RECORD_ROWS, WHOLE_LOAD, read_batches, record_rows, write_batch
 
 
 def dump_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,14 +29,19 @@ def export_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_text_lines(spark, path).withColumnRenamed("text", "line")
 
 
+def _loaded(records: DataFrame, table_root: str) -> DataFrame:
+    """``id, references, year`` of the latest record of each id, written to the keyed
+    table at ``table_root`` in place of the last load."""
+    write_batch(record_rows(records), table_root, "id")
+    rows = read_batches(records.sparkSession, table_root, RECORD_ROWS)
+    return rows.where(F.col("batch") == WHOLE_LOAD).select("id", "references", "year")
+
+
 def load_tagged_dump(spark: SparkSession, path: str, table_root: str) -> DataFrame:
     """Load the tagged dump into the keyed table (string ids, the latest
-    block of an id wins) and return the committed table.  The previous
-    table stays in place until the new one is complete."""
-    records = tagged.read_tagged(dump_lines(spark, path))
-    table = KeyedTable(spark, table_root, "id")
-    table.replace(tagged.latest_blocks(records))
-    return table.read()
+    block of an id wins) and return what was loaded.  The last load stays in
+    place until this one is complete."""
+    return _loaded(tagged.read_tagged(dump_lines(spark, path)), table_root)
 
 
 def load_json_dump(spark: SparkSession, path: str, table_root: str, rejects_path: str | None = None) -> DataFrame:
@@ -45,9 +50,7 @@ def load_json_dump(spark: SparkSession, path: str, table_root: str, rejects_path
     ``rejects_path`` (default: beside the table)."""
     lines = export_lines(spark, path)
     jsonl.invalid_lines(lines).write.mode("errorifexists").parquet(rejects_path or f"{table_root}-rejects")
-    table = KeyedTable(spark, table_root, "id")
-    table.replace(jsonl.latest_records(jsonl.read_json(lines)))
-    return table.read()
+    return _loaded(jsonl.read_json(lines), table_root)
 
 
 def _pooled(records: DataFrame) -> DataFrame:

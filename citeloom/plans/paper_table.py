@@ -8,43 +8,43 @@ from pyspark.sql import functions as F
 from citeloom.operators.closure import CLOSED_SQL, closed_by_paper
 from citeloom.sources.pairs import write_summary_line
 from citeloom.sources.papers import reference_sets
-from citeloom.sources.table import KeyedTable, paper_table_rows
+from citeloom.sources.table import PAPER_ROWS, WHOLE_LOAD, paper_table_rows, read_batches, read_papers_table, write_batch
 
 TABLE_COLUMNS = ["paper_id", "references", "year"]
 
 
 def load_papers_table(spark: SparkSession, papers: DataFrame, root: str) -> DataFrame:
-    """Write the current version of every paper as the keyed table at
-    ``root`` (replacing any previous version atomically) and return it."""
-    table = KeyedTable(spark, root, "paper_id")
-    table.replace(paper_table_rows(papers))
-    return table.read().select(*TABLE_COLUMNS)
+    """Write the current version of every paper to the keyed table at ``root``,
+    in place of the last such load, and return what was loaded."""
+    write_batch(paper_table_rows(papers), root, "paper_id")
+    return read_batches(spark, root, PAPER_ROWS).where(F.col("batch") == WHOLE_LOAD).select(*TABLE_COLUMNS)
+
+
+def last_loaded(spark: SparkSession, root: str) -> int | None:
+    """The greatest ``load_seq`` that loads and batches, not streams, have put in the table."""
+    batches = read_batches(spark, root, PAPER_ROWS).where(F.col("batch").startswith(WHOLE_LOAD))
+    return batches.agg(F.max("load_seq")).first()[0]
 
 
 def incremental_load(spark: SparkSession, papers: DataFrame, root: str, batches: int = 4) -> DataFrame:
-    """Apply ``papers`` to the table at ``root`` in ``batches`` load-sequence
-    ranges, in rising order.  Each batch upserts by ``paper_id`` (a record
-    wins only with a greater ``load_seq``) and commits the range's upper
-    bound as the table's watermark, so a rerun after a stop skips the
-    batches already committed and repeats none.  Any batch split gives the
-    same final table."""
-    table = KeyedTable(spark, root, "paper_id")
-    bounds = papers.agg(F.min("load_seq").alias("lo"), F.max("load_seq").alias("hi")).first()
-    if bounds["lo"] is None:
-        if not table.exists():
-            table.replace(spark.createDataFrame([], "paper_id bigint, references array<bigint>, year int, load_seq bigint"))
-        return table.read().select(*TABLE_COLUMNS)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = max(1, -(-(hi - lo + 1) // batches))
-    # No bound may pass the greatest load_seq seen: what lies beyond is still to come.
-    edges = [min(hi, lo - 1 + step * i) for i in range(batches)] + [hi]
-    for start, end in zip(edges[:-1], edges[1:]):
-        done = table.watermark()
-        if start == end or (done is not None and end <= done):
-            continue
-        batch = paper_table_rows(papers.where((F.col("load_seq") > start) & (F.col("load_seq") <= end)))
-        table.upsert(batch, order="load_seq", watermark=end)
-    return table.read().select(*TABLE_COLUMNS)
+    """Apply what ``papers`` holds beyond the last load to the table at ``root``, in
+    ``batches`` ranges of ``load_seq``, in rising order.
+
+    A batch is there as a whole or not at all, and its greatest ``load_seq`` with it.
+    So a rerun after a stop starts with the first batch that is missing.  Any split
+    into batches gives the same final table.
+    """
+    done = last_loaded(spark, root)
+    waiting = papers if done is None else papers.where(F.col("load_seq") > done)
+    bounds = waiting.agg(F.min("load_seq").alias("low"), F.max("load_seq").alias("high")).first()
+    if bounds["low"] is not None:
+        low, high = int(bounds["low"]) - 1, int(bounds["high"])
+        step = max(1, -(-(high - low) // batches))
+        for start in range(low, high, step):
+            end = min(high, start + step)
+            batch = paper_table_rows(waiting.where((F.col("load_seq") > start) & (F.col("load_seq") <= end)))
+            write_batch(batch, root, "paper_id", f"{WHOLE_LOAD}-{end:020d}")
+    return read_papers_table(spark, root).select(*TABLE_COLUMNS)
 
 
 def closure_from_paper_table(
@@ -54,9 +54,7 @@ def closure_from_paper_table(
     have a row), ``total`` listed references (repeats counted) and ``prop``.
     Loads the table from ``papers`` first, writes ``Count: n, Total: m`` as a
     text line and prints the three figures."""
-    table = KeyedTable(spark, root, "paper_id")
-    table.replace(paper_table_rows(papers))
-    stored = table.read()
+    stored = load_papers_table(spark, papers, root)
     closed = closed_by_paper(reference_sets(stored), **plan).agg(
         F.coalesce(F.sum(F.size("closed_refs")), F.lit(0)).cast("bigint").alias("closed")
     )

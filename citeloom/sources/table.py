@@ -1,173 +1,80 @@
-"""The keyed paper table: one row per paper id, stored as Parquet.
+"""The keyed paper table: Parquet folders of upserted batches.
 
-A table is a folder with immutable data snapshots and a small commit log::
+Every load, batch or micro-batch is written by Spark to a folder of its own::
 
-    <root>/data/<version>-<token>/part-*.parquet   range-partitioned, sorted by key
-    <root>/_log/<version>.json                    {"data": ..., "progress": {...}}
+    <root>/batch=<name>/part-*.parquet     range-partitioned and sorted by key
 
-Writers put a complete new snapshot under ``data/``, write the log entry to a
-temporary file and rename that without overwriting, so an entry appears whole
-or not at all where renames are atomic (HDFS, local disks).  Readers follow the
-newest entry they can read, so a job that dies at any point leaves the old
-table in place.  The entry also records how far each writer has come, by the
-writer's name: a batch load counts load sequences, every stream its own
-micro-batches, and one never mistakes the other's progress for its own.
+Spark stages the files and puts the folder in place when all of them are written.
+So a batch is there as a whole or not at all, a batch that runs again takes the
+place of its first attempt, and no batch rewrites the rest of the table.  Readers
+take the latest row of each key.
 
-Snapshots are range-partitioned and sorted by the key, so Parquet row-group
-statistics let an id-range scan (``scan_id_range``) skip most files.
+Sorted files let an id-range scan (``scan_id_range``) skip most row groups.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.ids import empty_if_null
 from citeloom.sources.papers import CURRENT_PAPERS_SQL
 
-_VERSION_DIGITS = 20
+# Rows of typed papers, and of records from dump and export files.
+PAPER_ROWS = "paper_id bigint, references array<bigint>, year int, load_seq bigint"
+RECORD_ROWS = "id string, references array<string>, year int, position struct<file_name: string, line_no: bigint>"
 
+# The batch of a load that replaces the one before.
+WHOLE_LOAD = "load"
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+def write_batch(rows: DataFrame, root: str, key: str, batch: str = WHOLE_LOAD) -> None:
+    """Write ``rows`` as the batch of that name, in place of an earlier one.
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _hadoop_fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        out = []
-        line = reader.readLine()
-        while line is not None:
-            out.append(line)
-            line = reader.readLine()
-        return "\n".join(out)
-    finally:
-        stream.close()
-
-
-def _create_new(spark: SparkSession, path: str, content: str) -> bool:
-    """Put ``content`` at ``path`` in one step; False if the path is taken."""
-    folder, _, name = path.rpartition("/")
-    fs, written = _hadoop_fs(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
-    stream = fs.create(written, False)
-    try:
-        stream.write(bytearray(content.encode("utf-8")))
-    finally:
-        stream.close()
-    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    hadoop = jvm.org.apache.hadoop.fs
-    options = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)  # no option: never overwrite
-    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    The earlier one stays until the new files are complete.  Without rows nothing
+    changes.
+    """
+    (
+        rows.withColumn("batch", F.lit(batch)).repartitionByRange(key).sortWithinPartitions("batch", key)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(root)
+    )
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All rows of all batches with their ``batch``; none if nothing was written yet."""
+    schema = f"{schema}, batch string"
     try:
-        context.rename(fs.makeQualified(written), fs.makeQualified(hadoop.Path(path)), options)
-    except Exception as err:
-        fs.delete(written, False)
-        if "FileAlreadyExists" in str(err):
-            return False
-        raise
-    return True
-
-
-@dataclass(frozen=True)
-class Commit:
-    version: int
-    data: str
-    progress: dict[str, int]
-
-
-class KeyedTable:
-    """A versioned Parquet table keyed by one column (see module docs)."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-
-    # -- log -------------------------------------------------------------
-    def _versions(self) -> list[int]:
-        """Versions in the log, newest first."""
-        fs, hpath = _hadoop_fs(self.spark, f"{self.root}/_log")
-        if not fs.exists(hpath):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-        return sorted((int(name[:-5]) for name in names if name.endswith(".json") and name[:-5].isdigit()), reverse=True)
-
-    def commits(self) -> Iterator[Commit]:
-        """Commits from the newest back; entries that can't be read are skipped."""
-        for version in self._versions():
-            try:
-                entry = json.loads(_read_text(self.spark, f"{self.root}/_log/{version:0{_VERSION_DIGITS}d}.json"))
-            except json.JSONDecodeError:
-                continue
-            yield Commit(version, entry["data"], entry["progress"])
-
-    def latest_commit(self) -> Commit | None:
-        return next(self.commits(), None)
-
-    def exists(self) -> bool:
-        return self.latest_commit() is not None
-
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The table as of ``commit`` (snapshots are immutable)."""
-        return self.spark.read.parquet(f"{self.root}/data/{commit.data}")
-
-    def watermark(self, writer: str = "load") -> int | None:
-        """The last batch that ``writer`` has committed."""
-        commit = self.latest_commit()
-        return None if commit is None else commit.progress.get(writer)
-
-    # -- read / write ----------------------------------------------------
-    def read(self) -> DataFrame:
-        commit = self.latest_commit()
-        if commit is None:
-            raise FileNotFoundError(f"no committed table at {self.root}")
-        return self.spark.read.parquet(f"{self.root}/data/{commit.data}")
-
-    def replace(self, df: DataFrame, watermark: int | None = None, files: int | None = None, writer: str = "load") -> Commit:
-        """Write ``df`` (unique on the key) as the next snapshot and commit it.
-
-        Rows are range-partitioned and sorted by the key.  The old snapshot
-        stays readable until the commit, which fails if another writer
-        committed the same version first.
-        """
-        previous = self.latest_commit()
-        version = max(self._versions(), default=-1) + 1
-        progress = dict(previous.progress) if previous else {}
-        if watermark is not None:
-            progress[writer] = watermark
-        data = f"{version:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex[:12]}"
-        ordered = df.repartitionByRange(files, self.key) if files else df.repartitionByRange(self.key)
-        ordered.sortWithinPartitions(self.key).write.mode("errorifexists").parquet(f"{self.root}/data/{data}")
-        entry = json.dumps({"data": data, "progress": progress, "key": self.key})
-        if not _create_new(self.spark, f"{self.root}/_log/{version:0{_VERSION_DIGITS}d}.json", entry):
-            raise RuntimeError(f"concurrent commit of version {version} at {self.root}")
-        return Commit(version, data, progress)
-
-    def upsert(self, batch: DataFrame, order: str, watermark: int | None = None, writer: str = "load") -> Commit:
-        """Merge ``batch`` into the table by key: a row replaces the stored one
-        only when its ``order`` value is greater.  Applying the same batch
-        twice changes nothing, and batches commute."""
-        if self.exists():
-            merged = self.read().unionByName(batch.select(*self.read().columns))
-        else:
-            merged = batch
-        others = [c for c in merged.columns if c != self.key]
-        latest = (
-            merged.groupBy(self.key)
-            .agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
-            .select(self.key, *[F.col(f"_row.{c}").alias(c) for c in others])
-        )
-        return self.replace(latest, watermark=watermark, writer=writer)
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """The row with the greatest ``order`` of each key, without ``batch``."""
+    others = [c for c in rows.columns if c not in (key, "batch")]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*others), order).alias("_row"))
+    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
+def read_papers_table(spark: SparkSession, root: str) -> DataFrame:
+    """``PAPER_ROWS`` of the table of typed papers at ``root``, one per paper."""
+    return latest_rows(read_batches(spark, root, PAPER_ROWS), "paper_id", "load_seq")
+
+
+def read_records_table(spark: SparkSession, root: str) -> DataFrame:
+    """``RECORD_ROWS`` of the table of file records at ``root``, one per id."""
+    return latest_rows(read_batches(spark, root, RECORD_ROWS), "id", "position")
+
+
+def record_rows(records: DataFrame) -> DataFrame:
+    """``RECORD_ROWS`` from the latest record of each id (later ``file_name``, then
+    line), given records with ids as text and either kind of line number."""
+    line = "first_line_no" if "first_line_no" in records.columns else "line_no"
+    position = F.struct("file_name", F.col(line).alias("line_no")).alias("position")
+    return latest_rows(records.select("id", "references", "year", position), "id", "position")
 
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str | None = None) -> DataFrame:

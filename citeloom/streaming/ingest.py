@@ -1,13 +1,11 @@
 """Streaming ingest into the keyed paper table.
 
 Each stream runs with a checkpoint location, so a stopped query restarts
-where it left off.  Micro-batches are merged with ``foreachBatch``: the
-batch is reduced to its latest record per id and upserted into the keyed
-table (a record wins only with a greater order value), and the table commit
-records the micro-batch id.  A micro-batch replayed after a failure between
-the table commit and the stream commit is recognised by that id and
-skipped, which gives exactly-once results; the upsert itself is also
-idempotent and order-independent, so late rows are applied, never dropped.
+where it left off.  ``foreachBatch`` reduces a micro-batch to its latest record per
+id and writes it as one batch of the table, named by the stream and the
+micro-batch.  One that is run again after a failure replaces itself, so nothing
+is lost or doubled.  Readers take the record with the greatest order value, so
+late rows count, wherever they arrive.
 
 Dump and export files are picked up with the ``binaryFile`` source reduced
 to file paths (the file bytes are not read by the stream); each micro-batch
@@ -17,16 +15,15 @@ paths per micro-batch is bounded by ``max_files_per_trigger``.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citeloom.functions.ids import empty_if_null
 from citeloom.sources import jsonl, tagged
 from citeloom.sources.lines import read_text_lines
-from citeloom.sources.table import KeyedTable, paper_table_rows
+from citeloom.sources.table import paper_table_rows, record_rows, write_batch
 
 PAPERS_SCHEMA = (
     "paper_id bigint, load_seq bigint, loaded_at timestamp, year int, title string, "
@@ -40,10 +37,9 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
     return writer.start()
 
 
-def _already_applied(table: KeyedTable, batch_id: int, checkpoint: str) -> bool:
-    """Whether the stream with this checkpoint has committed the micro-batch."""
-    done = table.watermark(checkpoint)
-    return done is not None and batch_id <= done
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """What a stream, known by its checkpoint, calls the table batch of a micro-batch."""
+    return f"stream-{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
 
 
 def paper_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,12 +60,9 @@ def ingest_papers(
 ) -> StreamingQuery:
     """Stream paper records into the keyed table at ``table_root``
     (``paper_id, references, year, load_seq``), latest ``load_seq`` winning."""
-    table = KeyedTable(spark, table_root, "paper_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(table, batch_id, checkpoint):
-            return
-        table.upsert(paper_table_rows(batch), order="load_seq", watermark=batch_id, writer=checkpoint)
+        write_batch(paper_table_rows(batch), table_root, "paper_id", batch_name(checkpoint, batch_id))
 
     return _run(paper_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -103,17 +96,13 @@ def ingest_dump_files(
 ) -> StreamingQuery:
     """Stream tagged dump files into the keyed table (string ids); the latest
     block of an id (later file name, then later line) wins."""
-    table = KeyedTable(spark, table_root, "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(table, batch_id, checkpoint):
-            return
         paths = _new_paths(batch)
         if not paths:
             return
         records = tagged.read_tagged(read_text_lines(spark, paths, base_path=source))
-        rows = records.select("id", "references", "year", F.struct("file_name", "first_line_no").alias("_order"))
-        table.upsert(_latest_by_order(rows), order="_order", watermark=batch_id, writer=checkpoint)
+        write_batch(record_rows(records), table_root, "id", batch_name(checkpoint, batch_id))
 
     return _run(file_stream(spark, source, max_files_per_trigger, pattern), handle, checkpoint, available_now)
 
@@ -130,11 +119,8 @@ def ingest_json_files(
 ) -> StreamingQuery:
     """Stream JSON-lines export files into the keyed table (string ids);
     invalid lines are appended to ``rejects_root``, one folder per batch."""
-    table = KeyedTable(spark, table_root, "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(table, batch_id, checkpoint):
-            return
         paths = _new_paths(batch)
         if not paths:
             return
@@ -142,26 +128,6 @@ def ingest_json_files(
         jsonl.invalid_lines(lines).write.mode("overwrite").parquet(
             f"{rejects_root}/batch={batch_id}"
         )
-        records = jsonl.read_json(lines)
-        rows = records.select("id", "references", "year", F.struct("file_name", "line_no").alias("_order"))
-        table.upsert(_latest_by_order(rows), order="_order", watermark=batch_id, writer=checkpoint)
+        write_batch(record_rows(jsonl.read_json(lines)), table_root, "id", batch_name(checkpoint, batch_id))
 
     return _run(file_stream(spark, source, max_files_per_trigger, pattern), handle, checkpoint, available_now)
-
-
-def _latest_by_order(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("id")
-        .agg(F.max_by(F.struct("references", "year", "_order"), "_order").alias("_r"))
-        .select(
-            "id",
-            F.col("_r.references").alias("references"),
-            F.col("_r.year").alias("year"),
-            F.col("_r._order").alias("_order"),
-        )
-    )
-
-
-def table_rows(spark: SparkSession, table_root: str, key: str, columns: list[str]) -> DataFrame:
-    """The committed rows of a table written by these streams."""
-    return KeyedTable(spark, table_root, key).read().select(*columns)

@@ -1,21 +1,16 @@
 """Reports kept up to date while paper records stream in.
 
-Both reports share the ingest pattern of ``citeloom.streaming.ingest``:
-``foreachBatch`` over a checkpointed stream, with every commit tagged by the
-micro-batch id so a replayed batch is recognised and skipped.
-
-* Citation counts are maintained incrementally: a batch's new records are
-  compared with the stored versions of the same papers, each replaced
-  record withdraws one citation per distinct reference it listed and the
-  new record adds one per distinct reference it lists.  The counts table is
-  updated before the paper table, each commit guarded by its own
-  watermark, so a failure between the two neither loses nor doubles
-  deltas.
-* The closure summary is maintained by difference: a replaced record can
-  change the closed citations of the paper itself and of every paper
-  citing it, so exactly those papers are recomputed, on the table versions
-  before and after the micro-batch, and the change is added to the previous
-  summary row.
+Both reports run in ``foreachBatch`` over a checkpointed stream and compare the
+paper table before a micro-batch with the table after it.  The table keeps every
+micro-batch apart, so both states can be read at any time, and a micro-batch that
+runs again after a failure writes the same figures over its first attempt.
+
+* Citation counts: each replaced record withdraws one citation per distinct
+  reference it listed and the new record adds one per distinct reference it
+  lists.  Only the counts that change are written.
+* Closure summary: a replaced record can change the closed citations of the paper
+  itself and of every paper citing it.  Exactly those papers are recomputed, before
+  and after, and the change is added to the previous summary row.
 """
 
 from __future__ import annotations
@@ -24,31 +19,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citeloom.operators.closure import closure_triplets_between
-from citeloom.streaming.ingest import _already_applied, _run, paper_stream
+from citeloom.operators.closure import closure_counts, closure_triplets_between
+from citeloom.streaming.ingest import _run, batch_name, paper_stream
 from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
-from citeloom.sources.table import KeyedTable, paper_table_rows
+from citeloom.sources.table import PAPER_ROWS, latest_rows, paper_table_rows, read_batches, write_batch
 
 
-def _citation_deltas(new_rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+COUNT_ROWS = "paper_id bigint, citers bigint, changed_in bigint"
+
+
+def _before(rows: DataFrame, batch: str) -> DataFrame:
+    """Table rows without those of the batch that is being written."""
+    return rows.where(F.col("batch") != batch)
+
+
+def _citation_deltas(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """``paper_id, delta``: +1 per distinct reference of each winning new
     record, -1 per distinct reference of the record it replaces."""
-    if stored is None:
-        changed = new_rows.select("paper_id", "references", F.lit(None).cast("array<bigint>").alias("_old_refs"))
-    else:
-        old = stored.select("paper_id", F.col("references").alias("_old_refs"), F.col("load_seq").alias("_old_seq"))
-        changed = (
-            new_rows.join(old, "paper_id", "left")
-            .where(F.col("_old_seq").isNull() | (F.col("load_seq") > F.col("_old_seq")))
-            .select("paper_id", "references", "_old_refs")
-        )
-    added = changed.select(F.explode(F.array_distinct(F.array_compact("references"))).alias("cited"), F.lit(1).alias("delta"))
-    removed = changed.where(F.col("_old_refs").isNotNull()).select(
-        F.explode(F.array_distinct(F.array_compact("_old_refs"))).alias("cited"), F.lit(-1).alias("delta")
+    old = stored.select("paper_id", F.col("references").alias("_old_refs"), F.col("load_seq").alias("_old_seq"))
+    changed = (
+        new_rows.join(old, "paper_id", "left")
+        .where(F.col("_old_seq").isNull() | (F.col("load_seq") > F.col("_old_seq")))
+        .select("paper_id", "references", "_old_refs")
     )
+    cited = lambda name: F.explode(F.array_distinct(F.array_compact(name))).alias("cited")
+    added = changed.select(cited("references"), F.lit(1).alias("delta"))
+    removed = changed.where(F.col("_old_refs").isNotNull()).select(cited("_old_refs"), F.lit(-1).alias("delta"))
     return added.unionByName(removed).groupBy(F.col("cited").alias("paper_id")).agg(F.sum("delta").alias("delta"))
 
 
+def citation_counts(spark: SparkSession, counts_root: str) -> DataFrame:
+    """``paper_id, citers`` of every paper that is cited, as of the last micro-batch."""
+    counts = latest_rows(read_batches(spark, counts_root, COUNT_ROWS), "paper_id", "changed_in")
+    return counts.where("citers > 0").select("paper_id", "citers")
+
+
 def track_citation_counts(
     spark: SparkSession,
     source: str,
@@ -58,28 +63,19 @@ def track_citation_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``paper_id, citers`` (distinct current citing papers per cited id)
-    at ``counts_root`` while records stream into the table at ``table_root``."""
-    table = KeyedTable(spark, table_root, "paper_id")
-    counts = KeyedTable(spark, counts_root, "paper_id")
+    """Keep the number of distinct current citing papers per cited id at
+    ``counts_root`` while records stream into the table at ``table_root``; read it
+    with ``citation_counts``.  Both start empty."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = paper_table_rows(batch)
-        if not _already_applied(counts, batch_id, checkpoint):
-            stored = table.read() if table.exists() else None
-            deltas = _citation_deltas(rows, stored)
-            if counts.exists():
-                merged = counts.read().select("paper_id", F.col("citers").alias("delta")).unionByName(deltas)
-            else:
-                merged = deltas
-            updated = (
-                merged.groupBy("paper_id")
-                .agg(F.sum("delta").cast("bigint").alias("citers"))
-                .where(F.col("citers") > 0)
-            )
-            counts.replace(updated, watermark=batch_id, writer=checkpoint)
-        if not _already_applied(table, batch_id, checkpoint):
-            table.upsert(rows, order="load_seq", watermark=batch_id, writer=checkpoint)
+        name, rows = batch_name(checkpoint, batch_id), paper_table_rows(batch)
+        stored = latest_rows(_before(read_batches(spark, table_root, PAPER_ROWS), name), "paper_id", "load_seq")
+        known = latest_rows(_before(read_batches(spark, counts_root, COUNT_ROWS), name), "paper_id", "changed_in")
+        changed = _citation_deltas(rows, stored).where("delta <> 0").join(known, "paper_id", "left").select(
+            "paper_id", (F.coalesce("citers", F.lit(0)) + F.col("delta")).alias("citers"), F.lit(batch_id).cast("bigint").alias("changed_in")
+        )
+        write_batch(changed, counts_root, "paper_id", name)
+        write_batch(rows, table_root, "paper_id", name)
 
     return _run(paper_stream(spark, source, max_files_per_trigger), handle, checkpoint, available_now)
 
@@ -98,34 +94,21 @@ def track_closure_summary(
 
     Only papers whose closure can change are recomputed: the papers in the
     micro-batch and the papers citing them.  Their closed and distinct
-    citation counts are computed on the table version before the batch and
-    on the version after it, and the difference is added to the previous
-    summary.  Both versions stay readable (snapshots are immutable), so a
-    replayed batch gives the same figures.
+    citation counts are computed on the table before the batch and on the
+    table after it, and the difference is added to the previous summary.
     """
-    table = KeyedTable(spark, table_root, "paper_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = paper_table_rows(batch)
-        if not _already_applied(table, batch_id, checkpoint):
-            table.upsert(rows, order="load_seq", watermark=batch_id, writer=checkpoint)
-        # The batch's commit is the oldest that has its progress; it is at or near the top of the log.
-        after = earlier = None
-        for commit in table.commits():
-            if commit.progress.get(checkpoint, -1) < batch_id:
-                earlier = commit
-                break
-            after = commit
+        name, rows = batch_name(checkpoint, batch_id), paper_table_rows(batch)
+        write_batch(rows, table_root, "paper_id", name)
+        table = read_batches(spark, table_root, PAPER_ROWS)
         ids = rows.select("paper_id")
-        new_counts = _affected_counts(table.read_commit(after), ids)
-        if earlier:
-            old_counts = _affected_counts(table.read_commit(earlier), ids)
-            previous = _summary_before(spark, summary_root, batch_id)
+        new_row = _affected_counts(latest_rows(table, "paper_id", "load_seq"), ids).first()
+        old_row = _affected_counts(latest_rows(_before(table, name), "paper_id", "load_seq"), ids).first()
+        if batch_id == 0:  # the table may have been loaded before the stream began
+            previous = closure_counts(reference_sets(latest_rows(_before(table, name), "paper_id", "load_seq"))).first()
         else:
-            old_counts = None
-            previous = (0, 0)
-        new_row = new_counts.first()
-        old_row = old_counts.first() if old_counts is not None else (0, 0)
+            previous = _summary_before(spark, summary_root, batch_id)
         closed = previous[0] + new_row[0] - old_row[0]
         total = previous[1] + new_row[1] - old_row[1]
         result = spark.createDataFrame(

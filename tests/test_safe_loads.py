@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from citeloom.operators.cocitation import top_co_cited_pairs
 from citeloom.operators.components import citation_cycles
 from citeloom.operators.ranking import citation_pagerank
-from citeloom.plans.paper_table import incremental_load, load_papers_table
+from citeloom.plans.paper_table import incremental_load, last_loaded, load_papers_table
 from citeloom.sources import jsonl
 from citeloom.sources.lines import read_text_lines
-from citeloom.sources.table import KeyedTable
+from citeloom.sources.table import read_papers_table
 from citeloom.sources.tagged import read_tagged
 from citeloom.streaming.ingest import PAPERS_SCHEMA, ingest_papers
 
@@ -33,7 +33,7 @@ def ids(df):
 def test_a_record_just_above_the_last_load_is_not_skipped(spark, tmp_dir):
     root = f"{tmp_dir}/t"
     incremental_load(spark, papers(spark, (1, 1), (2, 2)), root, batches=4)
-    assert KeyedTable(spark, root, "paper_id").watermark() == 2
+    assert last_loaded(spark, root) == 2
     assert ids(incremental_load(spark, papers(spark, (1, 1), (2, 2), (3, 3)), root, batches=4)) == [1, 2, 3]
 
 
@@ -47,15 +47,7 @@ def test_a_loaded_table_takes_updates_and_streams(spark, tmp_dir):
     arriving.write.parquet(f"{tmp_dir}/in")
     for run in ("first", "second"):  # another checkpoint starts its own count of batches
         ingest_papers(spark, f"{tmp_dir}/in", root, f"{tmp_dir}/{run}").awaitTermination()
-        assert ids(KeyedTable(spark, root, "paper_id").read()) == [1, 2, 3, 99]
-
-
-def test_an_empty_log_entry_is_skipped(spark, tmp_dir):
-    table = KeyedTable(spark, f"{tmp_dir}/t", "paper_id")
-    table.replace(papers(spark, (1, 1)))
-    open(f"{tmp_dir}/t/_log/{1:020d}.json", "w").close()
-    assert ids(table.read()) == [1]
-    assert table.replace(papers(spark, (2, 2))).version == 2 and ids(table.read()) == [2]
+        assert ids(read_papers_table(spark, root)) == [1, 2, 3, 99]
 
 
 def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_dir):

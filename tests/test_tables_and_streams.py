@@ -2,12 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import papers_frame
-from citeloom.plans.paper_table import incremental_load
+from citeloom.plans import paper_table
+from citeloom.plans.paper_table import incremental_load, load_papers_table
 from citeloom.sources.papers import current_papers
-from citeloom.sources.table import KeyedTable, pack_references, scan_id_range, unpack_references
+from citeloom.sources.table import (
+    PAPER_ROWS, pack_references, paper_table_rows, read_batches, read_papers_table, scan_id_range, unpack_references, write_batch,
+)
 from citeloom.streaming import ingest, live
 
 
@@ -28,14 +32,25 @@ def as_dict(df):
     return {r.paper_id: (list(r.references or []), r.year) for r in df.collect()}
 
 
-def test_replace_is_atomic_and_versioned(spark, tmp_dir):
-    table = KeyedTable(spark, os.path.join(tmp_dir, "t"), "paper_id")
-    assert not table.exists()
-    table.replace(current_papers(versions(spark)))
-    first = table.latest_commit()
-    table.replace(current_papers(versions(spark)).where(F.col("paper_id") < 3))
-    assert table.latest_commit().version == first.version + 1
-    assert sorted(as_dict(table.read())) == [1, 2]
+def batches_of(spark, root):
+    return {r.batch for r in read_batches(spark, root, PAPER_ROWS).select("batch").distinct().collect()}
+
+
+def test_a_load_replaces_the_one_before(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "t")
+    assert read_papers_table(spark, root).count() == 0
+    assert as_dict(load_papers_table(spark, versions(spark), root)) == expected_table()
+    assert sorted(as_dict(load_papers_table(spark, versions(spark).where("paper_id < 3"), root))) == [1, 2]
+    assert sorted(as_dict(read_papers_table(spark, root))) == [1, 2]
+
+
+def test_a_load_that_fails_leaves_the_table_as_it_was(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "t")
+    load_papers_table(spark, versions(spark), root)
+    broken = versions(spark).withColumn("year", F.when(F.col("paper_id") == 4, F.raise_error(F.lit("stopped for the test"))).otherwise(F.col("year")))
+    with pytest.raises(Exception, match="stopped for the test"):
+        load_papers_table(spark, broken.withColumn("year", F.col("year").cast("int")), root)
+    assert as_dict(read_papers_table(spark, root)) == expected_table()
 
 
 def test_incremental_load_any_split_and_resume(spark, tmp_dir):
@@ -43,20 +58,21 @@ def test_incremental_load_any_split_and_resume(spark, tmp_dir):
     for batches in (1, 2, 7):
         root = os.path.join(tmp_dir, f"b{batches}")
         assert as_dict(incremental_load(spark, papers, root, batches=batches)) == expected_table()
-    # A rerun over the same table skips committed batches and changes nothing.
+    # A rerun over the same table finds nothing to load and changes nothing.
     root = os.path.join(tmp_dir, "b2")
-    before = KeyedTable(spark, root, "paper_id").latest_commit().version
+    before = batches_of(spark, root)
     assert as_dict(incremental_load(spark, papers, root, batches=2)) == expected_table()
-    assert KeyedTable(spark, root, "paper_id").latest_commit().version == before
+    assert batches_of(spark, root) == before and len(before) == 2
 
 
-def test_upsert_twice_changes_nothing(spark, tmp_dir):
-    table = KeyedTable(spark, os.path.join(tmp_dir, "t"), "paper_id")
-    batch = versions(spark).select("paper_id", "references", "year", "load_seq")
-    table.upsert(batch.where("load_seq <= 5"), order="load_seq")
-    once = as_dict(table.read())
-    table.upsert(batch.where("load_seq <= 5"), order="load_seq")
-    assert as_dict(table.read()) == once
+def test_a_batch_written_twice_changes_nothing(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "t")
+    load_papers_table(spark, versions(spark), root)
+    batch = paper_table_rows(versions(spark).where("load_seq <= 5"))
+    for _ in range(2):  # older records than the table has
+        write_batch(batch, root, "paper_id", "late")
+        assert as_dict(read_papers_table(spark, root)) == expected_table()
+        assert batches_of(spark, root) == {"load", "late"}
 
 
 def test_scan_pack_unpack(spark):
@@ -76,8 +92,7 @@ def test_paper_stream_restart_gives_same_table(spark, tmp_dir):
     for _ in range(2):
         query = ingest.ingest_papers(spark, source, table, check, max_files_per_trigger=1)
         query.awaitTermination()
-    got = ingest.table_rows(spark, table, "paper_id", ["paper_id", "references", "year"])
-    assert as_dict(got) == expected_table()
+    assert as_dict(read_papers_table(spark, table)) == expected_table()
 
 
 def test_streamed_citation_counts_follow_corrections(spark, tmp_dir):
@@ -88,7 +103,7 @@ def test_streamed_citation_counts_follow_corrections(spark, tmp_dir):
         spark, source, os.path.join(tmp_dir, "table"), counts, os.path.join(tmp_dir, "check"), max_files_per_trigger=1
     )
     query.awaitTermination()
-    got = {r.paper_id: r.citers for r in KeyedTable(spark, counts, "paper_id").read().collect()}
+    got = {r.paper_id: r.citers for r in live.citation_counts(spark, counts).collect()}
     assert got == {5: 1, 6: 1, 1: 1, 4: 1}
 
 
@@ -143,22 +158,36 @@ def test_incremental_load_resumes_after_a_stop(spark, tmp_dir, monkeypatch):
     papers = versions(spark)
     root = os.path.join(tmp_dir, "resume")
     applied = []
-    original = KeyedTable.upsert
 
-    def failing_upsert(self, batch, order, watermark=None):
+    def stopping(rows, root, key, batch):
         if len(applied) == 2:
+            applied.append("stop")
             raise RuntimeError("stopped for the test")
-        applied.append(watermark)
-        return original(self, batch, order, watermark)
+        applied.append(batch)
+        write_batch(rows, root, key, batch)
 
-    monkeypatch.setattr(KeyedTable, "upsert", failing_upsert)
-    try:
+    monkeypatch.setattr(paper_table, "write_batch", stopping)
+    with pytest.raises(RuntimeError):
         incremental_load(spark, papers, root, batches=4)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(KeyedTable, "upsert", original)
-    assert KeyedTable(spark, root, "paper_id").watermark() == applied[-1]
-    assert as_dict(incremental_load(spark, papers, root, batches=4)) == expected_table()
-    # Four batches in all: two before the stop, two after; none repeated.
-    watermarks = [c.progress["load"] for c in KeyedTable(spark, root, "paper_id").commits()][::-1]
-    assert len(watermarks) == 4 and watermarks == sorted(set(watermarks))
+    assert paper_table.last_loaded(spark, root) == 3
+    assert as_dict(incremental_load(spark, papers, root, batches=2)) == expected_table()
+    # Two batches before the stop, two after; none repeated.
+    applied.remove("stop")
+    assert len(applied) == len(set(applied)) == 4 and applied == sorted(applied) and batches_of(spark, root) == set(applied)
+
+
+def test_a_replayed_micro_batch_changes_no_count(spark, tmp_dir):
+    """A stop after the tables were written, before the stream noted it, runs the micro-batch again."""
+    source, check = os.path.join(tmp_dir, "source"), os.path.join(tmp_dir, "check")
+    versions(spark).repartitionByRange(3, "load_seq").write.parquet(source)
+    places = [os.path.join(tmp_dir, name) for name in ("table", "counts", "summary-table", "summary")]
+    for run in range(2):
+        live.track_citation_counts(spark, source, *places[:2], f"{check}-1", max_files_per_trigger=1).awaitTermination()
+        live.track_closure_summary(spark, source, *places[2:], f"{check}-2", max_files_per_trigger=1).awaitTermination()
+        got = {r.paper_id: r.citers for r in live.citation_counts(spark, places[1]).collect()}
+        assert got == {5: 1, 6: 1, 1: 1, 4: 1}
+        assert tuple(live.latest_summary(spark, places[3]).first())[:2] == (1, 4)
+        if run == 0:
+            for k in "12":
+                for name in ("2", ".2.crc"):
+                    os.remove(f"{check}-{k}/commits/{name}")
