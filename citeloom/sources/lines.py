@@ -33,14 +33,15 @@ def read_text_lines(spark: SparkSession, path: str | list[str], base_path: str |
     """Read text files into ``file_name, line_no, text``.
 
     ``line_no`` is the 1-based physical line number within the file; the
-    text keeps no line terminator (``\\n``, ``\\r\\n`` and ``\\r`` all end a
-    line).  ``file_name`` is the ``file_name`` partition column when the
+    text keeps no ``\\n``, which alone ends a line; the ``\\r`` of CRLF files is left
+    to the parsers.  ``file_name`` is the ``file_name`` partition column when the
     files are laid out as ``file_name=<name>/part-*`` folders (the parts of
     one name are read in part order as one file), else the file's path below the
     deepest folder that holds all files, which is the base name in a flat folder.
     ``base_path`` is the layout's root when ``path`` lists individual files.
     """
-    reader = spark.read.option("basePath", base_path) if base_path else spark.read
+    reader = spark.read.option("lineSep", "\n")
+    reader = reader.option("basePath", base_path) if base_path else reader
     raw = reader.text(path)
     has_name_column = "file_name" in raw.columns
     if has_name_column:

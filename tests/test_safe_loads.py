@@ -86,6 +86,26 @@ def test_only_one_whole_object_is_valid(spark):
         (1, '{"id":"x"} trailing'), (2, '{"id":"x"}{"id":"y"}'), (3, '{"id":"x"},{"id":"y"}'), (4, "  "), (6, "[1]")]
 
 
+def test_objects_may_repeat_a_name(spark, tmp_dir):
+    texts = ['{"id":"x","t":1,"t":2}', '{"id":"a","id":"b","more":{"k":1,"k":2}}', '{"id":"x"},"line":{"id":"y"}', '{"id":"x"},"n":1', "\r", '{"id":"c"}\r']
+    stored = lines(spark, *texts)
+    with open(f"{tmp_dir}/a.jsonl", "w", newline="") as file:
+        file.write("\n".join(texts))
+    read = read_text_lines(spark, f"{tmp_dir}/a.jsonl").withColumnRenamed("text", "line")
+    for df in (stored, read):
+        assert [r.id for r in jsonl.read_json(df).orderBy("line_no").collect()] == ["x", "b", "c"]
+        assert jsonl.invalid_lines(df).count() == 2
+
+
+def test_a_lone_carriage_return_ends_no_line(spark, tmp_dir):
+    text = "#index1\r\n#%2\r#%3\r\n\r\n#index4\n"
+    with open(f"{tmp_dir}/a.txt", "w", newline="") as file:
+        file.write(text)
+    stored = spark.createDataFrame([("a.txt", k, line) for k, line in enumerate(text.split("\n")[:-1], 1)], "file_name string, line_no bigint, text string")
+    for df in (stored, read_text_lines(spark, f"{tmp_dir}/a.txt")):
+        assert sorted((r.id, list(r.references)) for r in read_tagged(df).collect()) == [("1", ["2\r#%3"]), ("4", [])]
+
+
 @pytest.mark.parametrize("line", [
     '{"id": 7}', f'{{"id": "{UUID}", "references": [null]}}', f'{{"id": "{UUID}", "references": [3]}}', '{"id": "x"}', '{"id": null}'])
 def test_strict_uuid_mode_fails_on_any_other_value(spark, line):
