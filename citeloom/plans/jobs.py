@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators import closure, cocitation, components, edges, profile, ranking, sketches, two_hop
+from citeloom.operators import closure, cocitation, components, edges, history, impact, profile, ranking, related, sketches, two_hop
 from citeloom.operators.layout import cluster_edges as write_clustered_edges
 from citeloom.plans.paper_table import closure_from_paper_table as closure_from_table
 from citeloom.plans.paper_table import load_papers_table as load_table
@@ -252,6 +252,16 @@ def citation_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return cocitation.citation_support(reference_sets(current(spark, data_dir)))
 
 
+def related_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each paper, the ten papers that share most references with it."""
+    return related.related_papers(current(spark, data_dir, materialize=True))
+
+
+def suggested_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each paper, the ten works that most of its references cite and it doesn't."""
+    return related.suggested_references(current(spark, data_dir))
+
+
 # -- profiles and rankings ------------------------------------------------------------
 
 def top_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,6 +294,21 @@ def citation_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.citation_quality_summary(current(spark, data_dir))
 
 
+def author_h_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers, citations received and h-index of every author."""
+    return impact.author_h_index(current_papers(papers_table(spark, data_dir), extra=("authors",)))
+
+
+def venue_impact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-year impact factor of every venue in every year."""
+    return impact.venue_impact_by_year(current_papers(papers_table(spark, data_dir), extra=("venue",)))
+
+
+def citation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each citation was first listed and when a later record dropped it."""
+    return history.citation_history(papers_table(spark, data_dir))
+
+
 def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every paper and cited id."""
     return ranking.citation_pagerank(current(spark, data_dir, materialize=True))

@@ -39,3 +39,17 @@ def read_paper_records(
         latest = latest_per_id(read_papers(spark, path)).withColumnRenamed("paper_id", "id")
         return latest.select("id", empty_if_null("references", "bigint").alias("references"), *[c for c in latest.columns if c == "year"])
     raise ValueError(f"unsupported format/id type: {fmt}/{id_type}")
+
+
+def read_latest_papers(spark: SparkSession, path: str, fmt: str = "tagged", id_type: str = "string", strict: bool = False) -> DataFrame:
+    """``id, references, year`` of each id's latest record, with ids as text whatever
+    their type, so that sources of every form fit one table."""
+    from citeloom.sources import jsonl, tagged
+
+    records = read_paper_records(spark, path, fmt, id_type, strict)
+    if fmt == "tagged":
+        records = tagged.latest_blocks(records)
+    elif fmt == "json":
+        records = jsonl.latest_records(records)
+    year = "year" if "year" in records.columns else "cast(null as int) year"
+    return records.selectExpr("cast(id as string) id", "cast(references as array<string>) references", year)

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from citeloom.operators import closure, cocitation, components, edges, profile, sketches, two_hop
+from citeloom.operators import closure, cocitation, components, edges, history, impact, profile, related, sketches, two_hop
 from citeloom.plans import exports, jobs, paper_table
 from citeloom.sources import jsonl, papers, table, tagged
 from citeloom.streaming import live
@@ -34,6 +34,11 @@ CASES = {
     "top_co_cited_pairs": (jobs.top_co_cited_pairs, cocitation.TOP_CO_CITED_PAIRS_SQL),
     "co_citation_by_year": (jobs.co_citation_by_year, cocitation.CO_CITATION_BY_YEAR_SQL),
     "citation_support": (jobs.citation_support, cocitation.CITATION_SUPPORT_SQL),
+    "related_papers": (jobs.related_papers, related.RELATED_PAPERS_SQL),
+    "suggested_references": (jobs.suggested_references, related.SUGGESTED_REFERENCES_SQL),
+    "author_h_index": (jobs.author_h_index, impact.AUTHOR_H_INDEX_SQL),
+    "venue_impact_by_year": (jobs.venue_impact_by_year, impact.VENUE_IMPACT_BY_YEAR_SQL),
+    "citation_history": (jobs.citation_history, history.CITATION_HISTORY_SQL),
     "top_cited_papers": (jobs.top_cited_papers, profile.TOP_CITED_PAPERS_SQL),
     "in_degree_distribution": (jobs.in_degree_distribution, profile.IN_DEGREE_DISTRIBUTION_SQL),
     "out_degree_distribution": (jobs.out_degree_distribution, profile.OUT_DEGREE_DISTRIBUTION_SQL),
@@ -75,6 +80,7 @@ ODD_CASES = [
     "version_conflicts", "citation_quality_summary", "cited_by", "incremental_load_upsert",
     "read_tagged", "validate_tagged_dump", "read_json", "validate_json_lines",
     "closed_citations", "two_hop_pairs", "load_papers_table", "read_json_uuid", "citation_support",
+    "related_papers", "suggested_references", "author_h_index", "venue_impact_by_year", "citation_history",
 ]
 
 
