@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.closure import CLOSURE_SUMMARY_SQL, closure_triplets_between, paper_closure
 from citeloom.operators.edges import citation_edges, distinct_edges
-from citeloom.operators.two_hop import two_hop_paths
+from citeloom.operators.skew import DEFAULT_BYTES_PER_SPLIT, salted_join
 from citeloom.sources.papers import reference_sets
 
 HLL_RSD = 0.005
@@ -30,12 +30,19 @@ def approx_distinct_cited(current: DataFrame) -> DataFrame:
     return citation_edges(current).agg(F.approx_count_distinct("dst", rsd=HLL_RSD).cast("double").alias("cited"))
 
 
-def approx_two_hop_pair_count(current: DataFrame, **plan) -> DataFrame:
+def approx_two_hop_pair_count(current: DataFrame, lg_size: int = 15, bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT) -> DataFrame:
     """One row: ``pairs``, the estimated number of distinct two-hop pairs.
-    The paths are streamed into per-task sketches; no pair is shuffled."""
-    return two_hop_paths(current, **plan).agg(
-        F.approx_count_distinct(F.struct("src", "dst"), rsd=HLL_RSD).cast("double").alias("pairs")
-    )
+
+    No path is expanded.  Every paper's references become a sketch for counting
+    distinct ids, each citation passes the cited paper's sketch on, and the sketches
+    that reach a paper are merged.  Up to some thousand ids a sketch counts almost
+    exactly; beyond, its standard error is 1.04 / sqrt(2 ** ``lg_size``), 0.6 %.
+    """
+    edges = distinct_edges(current)
+    lists = edges.groupBy(F.col("src").alias("via")).agg(F.hll_sketch_agg("dst", lg_size).alias("sketch"))
+    passed = salted_join(edges.withColumnRenamed("dst", "via"), lists, "via", salt_by=["src"], bytes_per_split=bytes_per_split)
+    reached = passed.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return reached.agg(F.coalesce(F.sum(F.hll_sketch_estimate("sketch")), F.lit(0)).cast("double").alias("pairs"))
 
 
 def approx_heavy_cited(current: DataFrame, phi: float = 0.001) -> DataFrame:

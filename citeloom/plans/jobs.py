@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators import closure, cocitation, components, edges, history, impact, profile, ranking, related, sketches, two_hop
+from citeloom.operators import closure, cocitation, communities, components, edges, history, impact, profile, ranking, related, sketches, two_hop
 from citeloom.operators.layout import cluster_edges as write_clustered_edges
 from citeloom.plans.paper_table import closure_from_paper_table as closure_from_table
 from citeloom.plans.paper_table import load_papers_table as load_table
@@ -29,7 +29,7 @@ from citeloom.sources import jsonl, tagged
 from citeloom.sources.lines import read_blocks as cut_blocks
 from citeloom.sources.papers import current_papers, latest_per_id as latest_records, read_papers, reference_sets
 from citeloom.sources.papers import version_conflicts as conflicting_versions
-from citeloom.sources.table import pack_references as pack, scan_id_range as scan_range
+from citeloom.sources.table import pack_references as pack, scan_id_range as scan_range, write_bucketed
 
 
 def papers_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +139,12 @@ def two_hop_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_hop_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-hop bag without middle paper, from a merge join on the cited id."""
-    return two_hop.two_hop_merge(current(spark, data_dir))
+    """The two-hop bag without middle paper, from citations merged with a paper table
+    that is stored in buckets of the cited id."""
+    path = scratch_path(spark, "papers-by-id")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    return two_hop.two_hop_merge(write_bucketed(current(spark, data_dir), name, "paper_id", buckets, path))
 
 
 def two_hop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +308,11 @@ def venue_impact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.venue_impact_by_year(current_papers(papers_table(spark, data_dir), extra=("venue",)))
 
 
+def research_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers grouped into communities that cite each other far more than the rest."""
+    return communities.research_communities(current(spark, data_dir, materialize=True))
+
+
 def citation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each citation was first listed and when a later record dropped it."""
     return history.citation_history(papers_table(spark, data_dir))

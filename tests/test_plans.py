@@ -33,3 +33,23 @@ def test_closure_reads_only_the_needed_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = physical_plan(jobs.current(spark, folder).select("paper_id", "references"))
     assert "abstract" not in plan and "title" not in plan
+
+
+def test_two_hop_merge_reads_the_stored_table_without_a_shuffle(spark, data_root):
+    from citeloom.plans import jobs
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.two_hop_merge(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    lines = plan.splitlines()
+    joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line and "Inner" in line]
+    # The first merge is that of the citations with the table; its second child is the table.
+    start = joins[0]
+    indent = lines[start].index("+-") + 3 if "+-" in lines[start] else lines[start].index(":-") + 3
+    sides = [i for i in range(start + 1, len(lines)) if lines[i][indent:indent + 2] == "+-"]
+    end = next((i for i in range(sides[0] + 1, len(lines)) if lines[i][indent:indent + 1] != " "), len(lines))
+    table_side = lines[sides[0]:end]
+    assert any("Bucketed: true" in line for line in table_side) and not any("Exchange" in line for line in table_side)
