@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm.tables import table
+from citeloom.llm.tables import sampled_texts, table
 
 UNDETERMINED = "und"
 FAMILIES = {  # ISO 639-1 codes; a language that isn't listed is a family of its own
@@ -27,7 +27,7 @@ FAMILIES = {  # ISO 639-1 codes; a language that isn't listed is a family of its
     "indo-aryan": ("hi", "ur", "bn", "mr", "ne", "pa", "gu"),
     "semitic": ("ar", "he"),
 }
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and a few numbers, such as fractions
 
 
 def family_of(lang: str) -> str:
@@ -95,7 +95,7 @@ class LanguageModel:
         self.languages = {f: OneVersusOne(x[families == f], langs[families == f]) for f in self.families.classes}
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not _LETTER.search(text):
+        if not text or not any(m[0].isalpha() for m in _LETTER.finditer(text)):
             return UNDETERMINED, 0.0
         x = features(text, self.size)
         family, sure = self.families.predict(x)
@@ -106,21 +106,19 @@ class LanguageModel:
 def train(labelled: DataFrame, size: int = 4096, sample: int = 500) -> LanguageModel | None:
     """Fits the model to (text, lang) rows; None if there are none with a letter.
 
-    Training takes about ``sample`` rows of each language, chosen by a hash of
-    the text; the vectors of that sample, not texts, come to one machine.
+    Training takes up to ``sample`` different texts of each language, chosen by a
+    hash; the vectors of that sample, not texts, come to one machine.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return None
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit("language")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = sampled_texts(labelled, "lang", "text", sample)
 
     @F.pandas_udf("binary")
     def vector(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: features(text, size).tobytes())
 
     rows = chosen.select("lang", vector("text").alias("x")).toPandas().sort_values(["lang", "x"])
+    if rows.empty:
+        return None
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), size)
     return LanguageModel(x, rows["lang"].to_numpy())
 

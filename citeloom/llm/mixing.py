@@ -29,8 +29,8 @@ def word_count(text: Column) -> Column:
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: float, most_copies: int) -> DataFrame:
     """(source, source_size, target) from (source, source_size).
 
-    Sources in code-point order, null last, take the ``weights`` in turn and
-    share ``total_share`` of all words.  A target stops at ``most_copies`` times
+    Sources in code-point order, null last, take the ``weights`` in turn, those
+    without words too, and share ``total_share`` of all words.  A target stops at ``most_copies`` times
     its source; the excess goes to the others by weight.  Filling by weight
     saturates sources in the order of size per weight, so one running sum over
     that order finds the final level.  There is one row per source.
@@ -116,7 +116,7 @@ def mix_sources(
     )
     sizes = stored(read.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "mixing-counts")
     targets = stored(
-        source_targets(read.groupBy("source").agg(F.sum("size").alias("source_size")).where("source_size > 0"), weights, total_share, most_copies),
+        source_targets(read.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, most_copies).where("source_size > 0"),
         "mixing-targets",
     )
     tilts = balance(sizes, targets, most_copies)

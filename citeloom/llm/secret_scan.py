@@ -69,15 +69,16 @@ def _measured(found: DataFrame) -> DataFrame:
     })
 
 
-def train(findings: DataFrame, trees: int = 40, depth: int = 6, buckets: int = 256) -> PipelineModel:
+def train(findings: DataFrame, trees: int = 40, depth: int = 6, buckets: int = 256) -> PipelineModel | None:
     """Fits the forest to labelled candidates: the columns of ``candidates`` and ``label`` (1: a secret).
 
-    Rows without label are left out.  Both labels weigh the same.
+    Rows without label are left out.  Both labels weigh the same.  Without findings of
+    both kinds nothing can be learned, and there is no forest.
     """
     known = _measured(findings.where(F.col("label").isin(0, 1))).withColumn("label", F.col("label").cast("double"))
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if len(counts) < 2:
-        raise ValueError("labelled findings must hold secrets and false finds")
+        return None
     known = known.withColumn("weight", F.when(F.col("label") == 1, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0]) * sum(counts.values()))
     return Pipeline(stages=[
         FeatureHasher(inputCols=list(_WORDS), outputCol="words_hashed", numFeatures=buckets),
@@ -91,12 +92,14 @@ def find_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5, *
 
     Returns ``doc_id``, ``word``, ``length``, ``sha256`` of the string (the secret
     itself isn't passed on), ``probability`` and ``is_secret``.  ``findings`` are
-    labelled candidates.  Null and empty texts hold none, a missing path or
+    labelled candidates; unless they hold secrets and false finds, no candidate is
+    taken for a secret and all have probability 0.  Null and empty texts hold none, a missing path or
     neighbour counts as an empty word, repeated rows are each reported, and other
     columns are ignored.
     """
-    scored = train(findings).transform(_measured(candidates(docs, **columns)))
-    chance: Column = vector_to_array("probability")[1]
+    forest, found = train(findings), candidates(docs, **columns)
+    scored = forest.transform(_measured(found)) if forest else found
+    chance: Column = vector_to_array("probability")[1] if forest else F.lit(0.0)
     return scored.select(
         "doc_id", "word", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("sha256"), chance.alias("probability"),
     ).withColumn("is_secret", F.col("probability") >= threshold)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.session import scratch_path
@@ -37,6 +37,18 @@ def small_side(frame: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else frame
 
 
+def sampled_texts(labelled: DataFrame, label_col: str, text_col: str, most: int) -> DataFrame:
+    """Up to ``most`` different texts of each label, chosen by their hashes.
+
+    Repeated texts count once, however many copies there are.  Only hashes are
+    shuffled, and of each label every task passes on no more than ``most``.
+    """
+    rows = labelled.select(label_col, text_col).withColumn("_hash", F.xxhash64(text_col, F.lit("sample")))
+    order = Window.partitionBy(label_col).orderBy("_hash")
+    chosen = rows.select(label_col, "_hash").distinct().withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    return rows.join(F.broadcast(chosen.drop("_rank")), [label_col, "_hash"]).dropDuplicates([label_col, "_hash"]).select(label_col, text_col)
+
+
 def mapped_rows(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, batch_rows: int = 1_000) -> DataFrame:
     """``work``, a function of a partition's rows in their order, applied to every partition.
 

@@ -15,10 +15,10 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeloom.llm.tables import table
+from citeloom.llm.tables import sampled_texts, stored, table
 
 _WORD = re.compile(r"[^\W_]+")
 _GRAMS = (4, 5)
@@ -250,20 +250,28 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def fit(labelled: DataFrame, width: int = 48, step: int = 32, sample: int = 1500) -> Scorer | None:
-    """Trains on about ``sample`` (text, toxic) rows of each label, chosen by a hash of the text.
+    """Trains on up to ``sample`` different texts of each label among (text, toxic) rows.
 
     Returns None unless both labels occur.
     """
     labelled = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    if len(counts) < 2:
+    rows = sorted(map(tuple, sampled_texts(labelled, "toxic", "text", sample).select("text", "toxic").collect()))
+    if len({label for _, label in rows}) < 2:
         return None
-    share = F.when(F.col("toxic") == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, sample / counts[0]))
-    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit("toxicity")), F.lit(1_000_000)) < share * 1_000_000)
-    rows = sorted(map(tuple, chosen.select("text", "toxic").collect()))
     return train([text for text, _ in rows], np.array([label for _, label in rows]), width, step)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 3000) -> DataFrame:
+    """(text, toxic) of up to ``most`` documents of each label.
+
+    They are chosen among the ``labels`` (doc_id, toxic), so that a short list of ids
+    goes to the texts and no text is shuffled.
+    """
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = labels.where(F.col("toxic").isin(0, 1)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return stored(docs.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").select("text", "toxic"), "labelled-texts")
+
+
 def toxicity(docs: DataFrame, scorer: Scorer | None, text_col: str = "text") -> Column:
     """Score column from 0 to 1; 0 for null, for texts without words, and if nothing was learned."""
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
@@ -279,6 +287,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents that aren't held out."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     labels = table(spark, data_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    scorer = fit(docs.join(labels, "doc_id").select("text", "toxic"))
+    scorer = fit(labelled_texts(docs, labels))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(docs, scorer).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -154,13 +154,12 @@ def plain_targets(sizes):
 def test_mix_meets_its_targets(spark):
     random = np.random.default_rng(7)
     docs = [(k, "w \t" * int(random.lognormal(4, 1)), (None, "a", "b", "c", "é")[min(int(random.integers(0, 9)), 4)], 0) for k in range(3000)]
-    docs += [(5000, None, "a", 0), (5001, "", "z", 0), (None, "x y", "a", 0), (7, docs[7][1], docs[7][2], 0)]
+    docs += [(5000, None, "a", 0), (5001, "", "aa", 0), (5002, None, "", 0), (None, "x y", "a", 0), (7, docs[7][1], docs[7][2], 0)]
     df = spark.createDataFrame(docs, DOCS)
     found = mixing.mix_sources(df).collect()
     sizes, taken, source = defaultdict(int), Counter(), {}
     for _, text, s, _ in docs:
         sizes[s] += len((text or "").split())
-    del sizes["z"]
     targets = plain_targets(sizes)
     assert sorted({round(r.target, 3) for r in found}) == sorted({round(t, 3) for t in targets.values()} | {0})
     for r in found:

@@ -55,5 +55,6 @@ def test_false_finds_are_told_from_secrets(spark):
     fresh = [r for r in found if r.doc_id < 900]
     assert len(fresh) == 80 and sum(r.is_secret == bool(r.doc_id % 2) for r in fresh) >= 76
     assert [(r.doc_id, r.length) for r in found if r.doc_id >= 900] == [(902, 80_000)]
-    with pytest.raises(ValueError):
-        secret_scan.train(labelled.where("label = 1"))
+    assert secret_scan.train(labelled.where("label = 1")) is None
+    unknown = secret_scan.find_secrets(docs, labelled.where("label = 1")).collect()
+    assert len(unknown) == 200 and not any(r.is_secret for r in unknown)

@@ -2,12 +2,14 @@
 
 import hashlib
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from citeloom.llm import decontamination, language, personal_data, toxicity
+from citeloom.llm.tables import sampled_texts
 
 DOCS = "doc_id bigint, text string, found string, n int"  # the last two clash with names used inside
 
@@ -177,3 +179,44 @@ def test_windows_cover_every_word():
     for n in range(1, 60):
         at = toxicity.windows(n, 12, 8)
         assert set(at[at >= 0]) == set(range(n)) and at.shape[1] == 12
+
+
+# Samples to learn from.
+
+def test_copies_of_one_text_count_once_in_a_sample(spark):
+    copies = spark.range(30_000).selectExpr("'the same text' text", "'en' lang")
+    others = spark.range(900).selectExpr("concat('text ', id) text", "if(id < 700, 'en', 'de') lang")
+    chosen = sampled_texts(copies.union(others), "lang", "text", 500).collect()
+    assert len(chosen) == len({r.text for r in chosen}) == 700 and sum(r.lang == "de" for r in chosen) == 200
+
+
+def test_only_chosen_ids_go_to_the_labelled_texts(spark):
+    docs = spark.range(5000).selectExpr("id doc_id", "concat('text ', id) text")
+    labels = spark.range(4000).selectExpr("id doc_id", "int(id % 4 = 0) toxic").union(spark.createDataFrame([(9999, 1), (1, None)], "doc_id bigint, toxic int"))
+    rows = toxicity.labelled_texts(docs, labels, most=300).collect()
+    assert 598 <= len(rows) <= 600 and all(r.toxic == (int(r.text.split()[1]) % 4 == 0) for r in rows)
+
+
+def test_whole_queries_on_texts(spark, tmp_dir):
+    """Held-out rows, digests and thresholds of the registered queries, and empty tables."""
+    phrases = {"en": "the cat and the dog walk through this old town", "de": "der Hund und die Katze gehen durch die alte Stadt"}
+    texts = [(k, f"{phrases['en' if k % 2 else 'de']} {'vile rotten fool ' * 3 if k % 3 == 0 else 'kind friendly people'} {k}", "en" if k % 2 else "de") for k in range(300)]
+    texts += [(1000, None, "en"), (1001, "\u00bd \u00b2 \u2460 12", "de")]
+    for name, rows in (("some", texts), ("none", [])):
+        folder = f"{tmp_dir}/{name}"
+        spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(k, int(k % 3 == 0)) for k, *_ in rows if k < 1000], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([("b", texts[5][1]), ("a", " ".join(texts[5][1].split()[:8])), ("c", None)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+        langs = {r.doc_id: r for r in language.document_languages(spark, folder).collect()}
+        scores = {r.doc_id: r for r in toxicity.document_toxicity(spark, folder).collect()}
+        hits = {r.doc_id: r for r in decontamination.benchmark_overlap(spark, folder).collect()}
+        assert len(langs) == len(scores) == len(hits) == len(rows)
+    langs = {r.doc_id: r for r in language.document_languages(spark, f"{tmp_dir}/some").collect()}
+    scores = {r.doc_id: r for r in toxicity.document_toxicity(spark, f"{tmp_dir}/some").collect()}
+    hits = {r.doc_id: r for r in decontamination.benchmark_overlap(spark, f"{tmp_dir}/some").collect()}
+    for k, _, lang in texts:
+        crc = zlib.crc32(str(k).encode())
+        assert langs[k].held_out == (crc % 4 == 2) and scores[k].held_out == (crc % 3 == 1)
+        assert langs[k].lang_pred == (lang if k < 1000 else "und")
+        assert scores[k].predicted == (scores[k].score >= 0.7) == (k % 3 == 0)
+    assert hits[5].items_sha256 == hashlib.sha256(b"a,b").hexdigest() and hits[5].contaminated and not hits[1000].contaminated
