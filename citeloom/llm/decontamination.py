@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm.tables import stored, table
+from citeloom.llm.tables import stored, table, whole_rows
 
 # In UTF-8 every byte of a non-ASCII character is 0x80 or more, so words can be
 # cut from bytes; bytes.lower() changes A-Z alone.
@@ -97,7 +97,7 @@ def _scan(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, width: int = 10, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text", block_chars: int = 16_000_000,
+    item_col: str = "item_id", item_text_col: str = "text", block_chars: int = 2_000_000,
 ) -> DataFrame:
     """All columns of ``docs`` in ``row``, with what its text shares with the benchmark.
 
@@ -109,8 +109,7 @@ def find_contamination(
     no words and no hits; repeated rows and null ids are kept; an empty benchmark
     hits nothing; an item without id marks words but isn't listed.
     """
-    columns = [F.col(c) for c in docs.columns]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
+    rows = whole_rows(docs, text=F.col(text_col))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
@@ -166,8 +165,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, remove: str = "d
     found = find_contamination(docs, benchmark, text_col=text_col, **options)
     if remove == "documents":
         return found.where(F.size("hits") == 0).select("row.*")
-    return found.select("row.*", F.pandas_udf(_cut, "string")("text", "hits").alias("_cut_text")).select(
-        *[F.col("_cut_text").alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    return found.select("row", F.pandas_udf(_cut, "string")("text", "hits").alias("cut")).select(
+        *[(F.col("cut") if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
     )
 
 

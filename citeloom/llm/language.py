@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm.tables import sampled_texts, table
+from citeloom.llm.tables import sampled_texts, table, whole_rows
 
 UNDETERMINED = "und"
 FAMILIES = {  # ISO 639-1 codes; a language that isn't listed is a family of its own
@@ -154,10 +154,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, lang, ...) without rows whose text has no language.
 
-    Languages are learned from the table's own labels.
+    Languages are learned from the table's own labels.  Rows with a null text go, rows
+    with a null id or label are judged like any other, and so is each repeated row.
     """
     model = train(docs.where(~held_out()).select("text", "lang"))
     if model is None:  # without labels nothing is learned, and nothing rejected
         return docs
-    found = docs.withColumn("_found", identify(docs, model))
-    return found.where(F.col("_found.lang_pred") != UNDETERMINED).select(*docs.columns)
+    return whole_rows(docs, found=identify(docs, model)).where(F.col("found.lang_pred") != UNDETERMINED).select("row.*")

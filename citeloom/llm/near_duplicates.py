@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from citeloom.llm.groups import bucket_links
-from citeloom.llm.tables import small_side, stored, table
+from citeloom.llm.tables import small_side, stored, table, whole_rows
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _WORD_CACHE = 300_000
@@ -163,7 +163,8 @@ def near_duplicates(
     the bands and again in the pruning.  A text without words links to nothing
     and is kept; so is a row without id unless its group has one with an id.
     Rows that repeat an id are judged each by its own text, which ``text_hash``
-    tells apart.  Other columns are ignored.
+    tells apart; ``group`` is the same for all rows of a group, and null for texts
+    without words.  Other columns are ignored.
     """
     similarity = percent / 100
     rows = band_rows(similarity, length, miss)
@@ -234,28 +235,32 @@ def near_duplicates(
     smallest = sketches.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     ids = ids.drop("doc_id").join(smallest.withColumnRenamed("class", "node"), "node")
     components = ids.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    of_class = stored(ids.join(components, "root").select(F.col("node").alias("class"), "component_id"), "near-duplicate-groups")
+    of_class = stored(ids.join(components, "root").select(F.col("node").alias("class"), "component_id", F.col("root").alias("group")), "near-duplicate-groups")
     return sketches.join(of_class, "class", "left").select(
         "doc_id", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        "text_hash",
+        "text_hash", "group",
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that repeat both id and text one stays as well.
+    A null id comes last, and among rows of one id the text's hash decides.  Of rows
+    that repeat both id and text one stays.  Texts without words all stay.
     """
-    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    counted = stored(
-        found.groupBy("doc_id", "text_hash").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
-        .where("not kept or (n > 1 and doc_id is not null)").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("kept").alias("_kept")),
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where(F.col("group").isNotNull())
+    rows = found.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    first = rows.groupBy("group").agg(F.min(place).alias("first"), F.sum("n").alias("size")).where("size > 1")
+    decided = rows.join(small_side(stored(first.select("group", "first"), "near-duplicate-firsts")), "group")
+    decided = stored(
+        decided.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), place.eqNullSafe(F.col("first")).alias("_kept")),
         "near-duplicate-decisions",
     )
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
-    marked = docs.join(small_side(counted), same, "left")
-    repeated = marked.where("_kept").dropDuplicates(["_id", "_hash"])
-    return marked.where("_kept is null").unionByName(repeated).select(*[F.col(c) for c in docs.columns])
+    marked = whole_rows(docs, id=F.col(id_col), hash=F.xxhash64(text_col))
+    marked = marked.join(small_side(decided), F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")), "left")
+    repeated = marked.where("_kept").dropDuplicates(["id", "hash"])
+    return marked.where("_kept is null").unionByName(repeated).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.session import scratch_path
@@ -37,6 +37,11 @@ def small_side(frame: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(frame) if frame.limit(max_rows + 1).count() <= max_rows else frame
 
 
+def whole_rows(frame: DataFrame, **beside: Column) -> DataFrame:
+    """Every row of ``frame`` as one struct ``row``, so that no column's name can clash with those ``beside`` it."""
+    return frame.select(F.struct(*[F.col(f"`{c}`") for c in frame.columns]).alias("row"), *[column.alias(name) for name, column in beside.items()])
+
+
 def sampled_texts(labelled: DataFrame, label_col: str, text_col: str, most: int) -> DataFrame:
     """Up to ``most`` different texts of each label, chosen by their hashes.
 
