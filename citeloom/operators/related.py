@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.edges import distinct_edges
@@ -28,6 +28,21 @@ def _subsets(mask: str):
     return F.explode(F.filter(F.sequence(F.lit(1), F.col(mask)), lambda s: s.bitwiseAND(F.col(mask)) == s))
 
 
+def most_cited(lists: DataFrame, hubs: int) -> Column:
+    """The ids that most ``refs`` lists hold, at most ``hubs`` of them, as an array."""
+    if not 0 <= hubs <= MOST_HUBS:
+        raise ValueError(f"hubs must lie between 0 and {MOST_HUBS}")
+    cited = lists.select(F.explode("refs").alias("cited")).groupBy("cited").count().where("count > 1")
+    top = cited.orderBy(F.desc("count"), "cited").limit(hubs).collect()
+    return F.array(*[F.lit(row["cited"]) for row in top]).cast("array<bigint>")
+
+
+def hub_bits(refs: str, hub_ids: Column) -> Column:
+    """Which hubs a list holds, one bit for each."""
+    bit = lambda ref: F.call_function("shiftleft", F.lit(1), F.array_position(hub_ids, ref).cast("int") - 1)
+    return F.aggregate(F.array_intersect(refs, hub_ids), F.lit(0), lambda bits, ref: bits.bitwiseOR(bit(ref)))
+
+
 def related_papers(current: DataFrame, k: int = 10, hubs: int = MOST_HUBS, bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT) -> DataFrame:
     """``paper_id, related, shared, rank``: for each paper the ``k`` papers that share
     most references with it, then those with the smallest id.
@@ -40,16 +55,9 @@ def related_papers(current: DataFrame, k: int = 10, hubs: int = MOST_HUBS, bytes
     can be among the first ``k`` of another one, and there are few such sets.  The
     result is exact for any number of hubs up to ``MOST_HUBS``.
     """
-    if not 0 <= hubs <= MOST_HUBS:
-        raise ValueError(f"hubs must lie between 0 and {MOST_HUBS}")
     refs = reference_sets(current)
-    edges = refs.select("paper_id", F.explode("refs").alias("cited"))
-    top = edges.groupBy("cited").count().where("count > 1").orderBy(F.desc("count"), "cited").limit(hubs)
-    hub_ids = F.array(*[F.lit(row["cited"]) for row in top.collect()]).cast("array<bigint>")
-    bits = F.aggregate(
-        F.array_intersect("refs", hub_ids), F.lit(0), lambda mask, ref: mask.bitwiseOR(F.call_function("shiftleft", F.lit(1), F.array_position(hub_ids, ref).cast("int") - 1))
-    )
-    papers = refs.select("paper_id", F.array_except("refs", hub_ids).alias("refs"), bits.alias("mask"))
+    hub_ids = most_cited(refs, hubs)
+    papers = refs.select("paper_id", F.array_except("refs", hub_ids).alias("refs"), hub_bits("refs", hub_ids).alias("mask"))
 
     # Pairs that share another reference, each once.
     one = papers.select(F.explode("refs").alias("cited"), F.col("paper_id").alias("p"), F.col("mask").alias("p_mask"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators import closure, cocitation, communities, components, edges, history, impact, profile, ranking, related, sketches, two_hop
+from citeloom.operators import closure, cocitation, communities, components, disruption, edges, history, impact, profile, ranking, related, sketches, two_hop
 from citeloom.operators.layout import cluster_edges as write_clustered_edges
 from citeloom.plans.paper_table import closure_from_paper_table as closure_from_table
 from citeloom.plans.paper_table import load_papers_table as load_table
@@ -308,6 +308,11 @@ def venue_impact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.venue_impact_by_year(current_papers(papers_table(spark, data_dir), extra=("venue",)))
 
 
+def disruption_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether later work cites each paper instead of its references, or together with them."""
+    return disruption.disruption_index(current(spark, data_dir, materialize=True))
+
+
 def research_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers grouped into communities that cite each other far more than the rest."""
     return communities.research_communities(current(spark, data_dir, materialize=True))

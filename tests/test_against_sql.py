@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from citeloom.operators import closure, cocitation, components, edges, history, impact, profile, related, sketches, two_hop
+from citeloom.operators import closure, cocitation, components, disruption, edges, history, impact, profile, related, sketches, two_hop
 from citeloom.plans import exports, jobs, paper_table
 from citeloom.sources import jsonl, papers, table, tagged
 from citeloom.streaming import live
@@ -38,6 +38,7 @@ CASES = {
     "suggested_references": (jobs.suggested_references, related.SUGGESTED_REFERENCES_SQL),
     "author_h_index": (jobs.author_h_index, impact.AUTHOR_H_INDEX_SQL),
     "venue_impact_by_year": (jobs.venue_impact_by_year, impact.VENUE_IMPACT_BY_YEAR_SQL),
+    "disruption_index": (jobs.disruption_index, disruption.DISRUPTION_INDEX_SQL),
     "citation_history": (jobs.citation_history, history.CITATION_HISTORY_SQL),
     "top_cited_papers": (jobs.top_cited_papers, profile.TOP_CITED_PAPERS_SQL),
     "in_degree_distribution": (jobs.in_degree_distribution, profile.IN_DEGREE_DISTRIBUTION_SQL),
@@ -80,7 +81,7 @@ ODD_CASES = [
     "version_conflicts", "citation_quality_summary", "cited_by", "incremental_load_upsert",
     "read_tagged", "validate_tagged_dump", "read_json", "validate_json_lines",
     "closed_citations", "two_hop_pairs", "load_papers_table", "read_json_uuid", "citation_support",
-    "related_papers", "suggested_references", "author_h_index", "venue_impact_by_year", "citation_history",
+    "related_papers", "suggested_references", "author_h_index", "venue_impact_by_year", "citation_history", "disruption_index",
 ]
 
 

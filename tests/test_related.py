@@ -6,6 +6,7 @@ import random
 import pytest
 
 from citeloom.__main__ import main
+from citeloom.operators.disruption import disruption_index
 from citeloom.operators.history import citation_history, citations_at
 from citeloom.operators.related import related_papers, suggested_references
 from citeloom.sources.papers import current_papers
@@ -49,6 +50,23 @@ def test_suggestions(spark):
     assert {tuple(r) for r in suggested_references(frame(spark, graph)).collect()} == expected
 
 
+@pytest.mark.parametrize("hubs", [0, 4])
+def test_disruption_for_any_number_of_hubs(spark, hubs):
+    graph = made_up_graph(9)
+    years = {p: (None if p % 11 == 0 else 2000 + p * 7 % 9) for p in graph}
+    expected = {}
+    for f in graph:
+        if years[f] is None:
+            continue
+        later = [set(graph[p]) for p in graph if years[p] is not None and years[p] > years[f]]
+        refs = set(graph[f]) - {f}
+        focal, both = sum(f in r and not r & refs for r in later), sum(f in r and bool(r & refs) for r in later)
+        only = sum(f not in r and bool(r & refs) for r in later)
+        expected[f] = (focal, both, only, (focal - both) / (focal + both + only) if focal + both + only else None)
+    current = spark.createDataFrame([(p, refs, years[p]) for p, refs in graph.items()], "paper_id bigint, references array<bigint>, year int")
+    assert {r.paper_id: tuple(r)[1:] for r in disruption_index(current, hubs=hubs, bytes_per_split=100).collect()} == expected
+
+
 def test_any_past_graph_can_be_rebuilt(spark):
     choose = random.Random(2)
     rows = [(choose.randrange(1, 6), seq, 2000, choose.choice([None, [], [7, None, 7]]) or [choose.randrange(9) for _ in range(4)]) for seq in range(1, 40)]
