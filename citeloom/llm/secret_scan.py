@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.session import scratch_path
+
 # Words that placeholders, identifiers and names are made of.
 DICTIONARY = (
     "example", "sample", "test", "dummy", "fake", "demo", "default", "change", "your", "here", "insert", "replace", "value",
@@ -80,11 +82,16 @@ def train(findings: DataFrame, trees: int = 40, depth: int = 6, buckets: int = 2
     if len(counts) < 2:
         return None
     known = known.withColumn("weight", F.when(F.col("label") == 1, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0]) * sum(counts.values()))
-    return Pipeline(stages=[
+    forest = Pipeline(stages=[
         FeatureHasher(inputCols=list(_WORDS), outputCol="words_hashed", numFeatures=buckets),
         VectorAssembler(inputCols=[*_MEASURES, "words_hashed"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, weightCol="weight", featureSubsetStrategy="0.3"),
     ]).fit(known)
+    # A fresh model holds its training session, which executors can't be sent once a
+    # metric was observed in it.  A stored model doesn't.
+    path = scratch_path(findings.sparkSession, "secret-forest")
+    forest.write().save(path)
+    return PipelineModel.load(path)
 
 
 def find_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5, **columns) -> DataFrame:

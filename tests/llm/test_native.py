@@ -2,7 +2,8 @@
 
 import json
 
-import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from citeloom.llm import secret_scan, tool_calls
 
@@ -46,6 +47,10 @@ def made_up_key(k):
 
 
 def test_false_finds_are_told_from_secrets(spark):
+    # A session in which a metric was observed can't be sent to executors.
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
     texts = [(k, f'set token = "{made_up_key(k)}" now' if k % 2 else f"see commit id {made_up_key(k)} for more", "src/app.py") for k in range(200)]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string, source string")
     known = secret_scan.candidates(docs.where("doc_id < 120"))
