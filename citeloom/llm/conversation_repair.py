@@ -243,7 +243,8 @@ def repair_conversations(
     edits those that come first in the alphabet are made.
 
     Null roles and texts count as one blank.  Turns come by number, null first, and
-    within one number by role, then text.  A null ``conv_id`` is a conversation like
+    within one number by role, then text (by a digest where the first 32 characters
+    agree).  A null ``conv_id`` is a conversation like
     any other.  Without rows both results are empty.  Other columns are ignored.
     """
     ordered = _ordered(turns, conv_col, turn_col, role_col, text_col)

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from citeloom.llm import fuzzy_lines, mixing, near_duplicates, nearest
 from citeloom.llm.groups import linked_groups
