@@ -9,7 +9,6 @@ from citeloom.__main__ import main
 from citeloom.operators.disruption import disruption_index
 from citeloom.operators.history import citation_history, citations_at
 from citeloom.operators.related import related_papers, suggested_references
-from citeloom.sources.papers import current_papers
 
 
 def made_up_graph(seed):
