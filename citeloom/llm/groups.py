@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.llm.tables import small_side, stored
+from citeloom.llm.tables import discard, small_side, stored
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -51,10 +51,21 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return groups
 
 
+def shared_members(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (bucket, node) in buckets of more than one row, with the bucket's ``size``, stored.
+
+    Most items are alone in their buckets.
+    """
+    sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
+    members = stored(members.join(small_side(sizes), "bucket"), "bucket-members")
+    discard(sizes)
+    return members
+
+
 def bucket_links(members: DataFrame, possible, verify, describe=None, star_rounds: int = 2) -> DataFrame:
     """Groups of the verified links between items that share a bucket, as (node, root).
 
-    ``members`` (bucket, node) lists every item in every bucket it falls in.
+    ``members`` comes from ``shared_members`` and is removed once it is read.
     ``describe`` may add a column ``about`` to (node, central), the items that are
     not alone; ``possible`` is a cheap condition on two items' ``node`` and
     ``about`` that every link meets, and ``verify`` takes distinct pairs (a, b) and
@@ -67,16 +78,12 @@ def bucket_links(members: DataFrame, possible, verify, describe=None, star_round
     full.  Pairs within a group can't change it, so the groups are those of all
     links.  Items without links are left out.
     """
-    # Most items are alone in their buckets; only shared buckets are kept.
-    hashed = F.xxhash64("node")
-    shared = members.groupBy("bucket").agg(F.min(hashed).alias("low"), F.max(hashed).alias("high"), F.count("*").alias("size"))
-    shared = stored(shared.where("low <> high").select("bucket", "size"), "shared-buckets")
-    members = stored(members.join(small_side(shared), "bucket"), "bucket-members")
     nodes = members.groupBy("node").agg(F.sum("size").alias("central"))
-    nodes = describe(nodes) if describe else nodes.withColumn("about", F.lit(0))
-    members = stored(members.select("bucket", "node").join(stored(nodes, "bucket-nodes"), "node"), "bucket-members")
-    links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    groups = None
+    nodes = stored(describe(nodes) if describe else nodes.withColumn("about", F.lit(0)), "bucket-nodes")
+    described = stored(members.select("bucket", "node").join(nodes, "node"), "bucket-members")
+    discard(members, nodes)
+    members = last = described
+    links = groups = None
     for star in range(star_rounds + 1):
         if groups is None:
             current = members.withColumn("root", F.col("node"))
@@ -88,6 +95,8 @@ def bucket_links(members: DataFrame, possible, verify, describe=None, star_round
         if buckets.isEmpty():
             break
         current = stored(current.join(buckets, "bucket"), "bucket-members")
+        discard(last, buckets)
+        last = current
         if star < star_rounds:
             pairs = current.where((F.col("root") != F.col("hub.root")) & possible(F.struct("node", "about"), F.col("hub")))
             pairs = pairs.select(F.col("node").alias("x"), F.col("hub.node").alias("y"))
@@ -97,6 +106,7 @@ def bucket_links(members: DataFrame, possible, verify, describe=None, star_round
             x, y = F.col("x"), F.col("y")
             pairs = side("x").join(side("y"), "bucket").where((x["root"] < y["root"]) & possible(x, y)).select("x.node", "y.node").toDF("x", "y")
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        links = links.unionByName(stored(verify(pairs), "links"))
+        found = stored(verify(pairs), "links")
+        links = links.unionByName(found) if links is not None else found
         groups = linked_groups(links)
-    return groups if groups is not None else linked_groups(links)
+    return groups if groups is not None else linked_groups(members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from citeloom.llm.groups import bucket_links
+from citeloom.llm.groups import bucket_links, shared_members
 from citeloom.llm.tables import small_side, stored, table, whole_rows
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -228,7 +228,7 @@ def near_duplicates(
         survivors = with_both(pairs, classes, "class", "signature").where(likely("signature_a", "signature_b")).select("a", "b")
         return with_both(stored(survivors, "likely-pairs"), folder["sets"], "node", "set").where(similar("set_a", "set_b")).select("a", "b")
 
-    groups = bucket_links(members, possible, verify, describe)
+    groups = bucket_links(shared_members(members), possible, verify, describe)
     ids = classes.select(F.col("class").alias("node"), "source.doc_id").join(groups, "node", "left")
     ids = ids.withColumn("root", F.coalesce("root", "node"))
     # A null id sorts first in a struct but is skipped by min().

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,17 +17,35 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written once as Parquet in the shared scratch folder and read back.
 
     Cuts the lineage: later reads neither repeat the work nor depend on the
-    executors that did it.  The files stay until the folder named by
-    ``spark.checkpoint.dir`` is cleaned up.
+    executors that did it.  The files stay until ``discard`` removes them or the
+    folder named by ``spark.checkpoint.dir`` is cleaned up.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, name)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    found = spark.read.schema(frame.schema).parquet(path)
+    _folders[found] = path
+    return found
+
+
+def discard(*frames: DataFrame) -> None:
+    """Removes the files of tables returned by ``stored`` that nothing reads any more.
+
+    Other frames, and those removed before, are left alone.
+    """
+    for frame in frames:
+        path = _folders.pop(frame, None)
+        if path:
+            context = frame.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_side(frame: DataFrame, max_rows: int = 500_000) -> DataFrame:
