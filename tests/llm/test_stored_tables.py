@@ -1,6 +1,9 @@
 """Intermediate tables kept as files."""
 
 import os
+import re
+
+from pyspark.sql import functions as F
 
 from citeloom.llm.tables import discard, stored
 from citeloom.session import strip_scheme
@@ -15,3 +18,14 @@ def test_only_stored_tables_are_removed(spark, tmp_dir):
     discard(mine)
     assert not os.path.exists(folder)
     assert other.count() == 7 and spark.read.parquet(given).count() == 3
+
+
+def test_storing_leaves_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_\d+", blocks.getAllFiles().mkString(" ")))
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, kept = shuffles(), spark.conf.get(setting)
+    assert stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").count() == 7
+    # The count above is a query of its own, which leaves one shuffle.
+    assert len(shuffles() - before) <= 1
+    assert spark.conf.get(setting) == kept
