@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citeloom.llm import fuzzy_lines, mixing, near_duplicates, nearest
-from citeloom.llm.groups import linked_groups
+from citeloom.llm.groups import linked_groups, pairs_apart
 
 DOCS = "doc_id bigint, text string, source string, kept int"
 
@@ -126,6 +127,24 @@ def test_lines_with_few_edits_are_found_at_every_length(spark):
         assert not [line for line in missed if len(line) < 60] and len(missed) <= 0.03 * len(lines), share
 
 
+def test_letter_counts_never_rule_out_a_near_line(spark):
+    random = np.random.default_rng(9)
+    line = lambda n: "".join(random.choice(list(" etaoinsrhldcuqzé"), n))
+    pairs = [(x, edited(random, x, edits)) for edits in (1, 3, 9) for x in (line(60) for _ in range(20))] + [(line(60), line(60)) for _ in range(20)]
+    x, y = F.col("x"), F.col("y")
+    least = fuzzy_lines.most_changed(fuzzy_lines.letter_counts(x), fuzzy_lines.letter_counts(y))
+    found = spark.createDataFrame(pairs, "x string, y string").select(least.alias("least"), F.levenshtein("x", "y").alias("edits")).collect()
+    assert all(r.least <= r.edits for r in found) and any(r.least > 6 for r in found[-20:])
+
+
+def test_pairs_of_small_buckets(spark):
+    rows = [(1, 1, 0), (1, 2, 0), (1, 3, 9), (2, 2, 0), (2, 1, 0), (2, 4, 0), (3, 5, 0), (3, 6, 0)]
+    members = spark.createDataFrame(rows, "bucket bigint, node bigint, about int")
+    groups = spark.createDataFrame([(5, 5), (6, 5), (4, 4)], "node bigint, root bigint")
+    found = pairs_apart(members, groups, lambda a, b: a["about"] == b["about"]).collect()
+    assert sorted(map(tuple, found)) == [(1, 2), (1, 4), (2, 4)]
+
+
 def test_short_lines_and_lines_without_blanks(spark):
     docs = spark.createDataFrame([
         (1, "Home\n版权所有\n未经许可不得转载本网站的任何内容\n}\n1", "a", 0), (2, "home!\n版权所有。\n未经许可不得转载本网站的所有内容\n}\n1\nnew", "a", 0),
