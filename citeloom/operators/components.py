@@ -14,9 +14,9 @@ salting would add a counting job and a broadcast to every round).  The edge
 set is checkpointed every round.
 
 Strongly connected components (papers on citation cycles) first peel off
-nodes that cannot lie on a cycle, then label the rest by forward and
-backward minimum-id propagation restricted to the surviving subgraph
-(see ``citation_cycles``).
+nodes that cannot lie on a cycle, then label the rest forwards and search
+each label's part of the graph backwards (see ``citation_cycles``).  The
+edges are stored in buckets, so that the rounds shuffle labels only.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from citeloom.operators.edges import distinct_edges
 from citeloom.sources.papers import CURRENT_PAPERS_SQL
 from citeloom.operators.ranking import graph_nodes
 from citeloom.session import checkpoint_root
+from citeloom.sources.table import laid_out
 
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
@@ -77,12 +78,12 @@ def weakly_connected_components(current: DataFrame, max_rounds: int = 200) -> Da
 
 def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
     """Smallest label that reaches each node along ``edges`` (``u → v``),
-    starting from ``labels`` (``node, label``), until nothing changes.
+    starting from ``labels`` (``node, label``; null: none yet), until nothing changes.
 
     Only nodes whose label dropped in the previous round push it on, so a
-    round's join covers the moving frontier rather than every edge's source
-    label."""
-    labels = labels.select("node", "label", F.lit(True).alias("_moved")).checkpoint()
+    round shuffles the moving frontier's labels.  ``edges`` laid out by ``u``
+    stay where they are."""
+    labels = labels.select("node", "label", F.col("label").isNotNull().alias("_moved")).checkpoint()
     for _ in range(max_rounds):
         frontier = labels.where(F.col("_moved")).select(F.col("node").alias("u"), "label")
         pushed = (
@@ -90,14 +91,11 @@ def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> Data
             .groupBy(F.col("v").alias("node"))
             .agg(F.min("label").alias("_pushed"))
         )
+        dropped = F.col("_pushed").isNotNull() & (F.col("label").isNull() | (F.col("_pushed") < F.col("label")))
         labels = (
             labels.select("node", "label")
             .join(pushed, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("_pushed", "label")).alias("label"),
-                F.coalesce(F.col("_pushed") < F.col("label"), F.lit(False)).alias("_moved"),
-            )
+            .select("node", F.least("label", "_pushed").alias("label"), dropped.alias("_moved"))
             .checkpoint()
         )
         if labels.where(F.col("_moved")).limit(1).count() == 0:
@@ -105,64 +103,67 @@ def _propagate_min(edges: DataFrame, labels: DataFrame, max_rounds: int) -> Data
     raise RuntimeError("label propagation did not converge")
 
 
+def _trimmed(edges: DataFrame, max_rounds: int, least_gone: float = 0.1) -> tuple[DataFrame, int]:
+    """``edges`` laid out by ``u`` without those at nodes that lack an incoming or
+    outgoing edge, and their number.
+
+    Such nodes lie on no cycle.  Leaving them out bares others; it is repeated while
+    it removes at least the share ``least_gone`` of the edges."""
+    edges = laid_out(edges, "u", "cycle-edges")
+    size = edges.count()
+    for _ in range(max_rounds):
+        live = edges.select(F.col("u").alias("node")).distinct().join(edges.select(F.col("v").alias("node")).distinct(), "node")
+        kept = edges.join(live.select(F.col("node").alias("u")), "u", "left_semi").join(
+            live.select(F.col("node").alias("v")), "v", "left_semi"
+        )
+        edges = laid_out(kept.select("u", "v"), "u", "cycle-edges")
+        before, size = size, edges.count()
+        if before - size <= least_gone * before:
+            break
+    return edges, size
+
+
 def citation_cycles(current: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """``paper_id, component, size`` for ids in a strongly connected component
     of at least two ids (self-citations ignored); ``component`` is the
     component's smallest id.
 
-    Every round labels each remaining node with the smallest id that reaches
-    it (forward) and the smallest id it reaches (backward), both restricted
-    to edges whose ends share the current forward label; a node whose two
-    labels agree belongs to the component rooted at that id.  Found
-    components are removed and the rest is labelled again.  Nodes without an
-    incoming or outgoing edge are removed first, as they lie on no cycle.
+    Each round labels the remaining nodes with the smallest id that reaches
+    them.  Nodes of one component get the same label, so edges between
+    different labels are dropped.  The nodes from which the label's own node
+    can be reached in turn are its component; that search starts at the
+    labels' own nodes and passes every edge once.  Found components are
+    removed and the rest is labelled again, by the greatest id in every other
+    round, so that chains of rising ids fall apart as fast as those of
+    falling ones.
     """
     checkpoint_root(current.sparkSession)
     edges = (
         distinct_edges(current).where(F.col("src") != F.col("dst")).select(F.col("src").alias("u"), F.col("dst").alias("v"))
     )
-    # Keep only edges between nodes that have both an incoming and an outgoing edge.
-    edges = edges.checkpoint()
-    size = edges.count()
-    for _ in range(max_rounds):
-        live = edges.select(F.col("u").alias("node")).intersect(edges.select(F.col("v").alias("node")))
-        kept = (
-            edges.join(live.select(F.col("node").alias("u")), "u", "left_semi")
-            .join(live.select(F.col("node").alias("v")), "v", "left_semi")
-            .select("u", "v")
-            .checkpoint()
-        )
-        kept_size = kept.count()
-        edges = kept
-        if kept_size == size:
-            break
-        size = kept_size
     found = []
-    for _ in range(max_rounds):
-        nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
-        if nodes.limit(1).count() == 0:
+    for turn in range(max_rounds):
+        # Inverted bits put the greatest id first.
+        number = F.bitwise_not("node") if turn % 2 else F.col("node")
+        edges, size = _trimmed(edges, max_rounds)
+        if size == 0:
             break
-        start = nodes.select("node", F.col("node").alias("label"))
-        forward = _propagate_min(edges, start, max_rounds)
+        nodes = edges.select(F.col("u").alias("node")).distinct().unionByName(edges.select(F.col("v").alias("node")).distinct()).distinct()
+        forward = _propagate_min(edges, nodes.select("node", number.alias("label")), max_rounds)
         within = (
             edges.join(forward.select(F.col("node").alias("u"), F.col("label").alias("_lu")), "u")
             .join(forward.select(F.col("node").alias("v"), F.col("label").alias("_lv")), "v")
             .where(F.col("_lu") == F.col("_lv"))
-            .select("u", "v")
         )
-        backward = _propagate_min(
-            within.select(F.col("v").alias("u"), F.col("u").alias("v")), start, max_rounds
-        )
-        both = forward.join(backward.select("node", F.col("label").alias("_back")), "node").where(
-            F.col("label") == F.col("_back")
-        )
-        component = both.select("node", F.col("label").alias("component")).checkpoint()
-        found.append(component)
+        turned = laid_out(within.select(F.col("v").alias("u"), F.col("u").alias("v")), "u", "cycle-edges")
+        roots = forward.select("node", F.when(F.col("label") == number, F.col("label")).alias("label"))
+        component = _propagate_min(turned, roots, max_rounds).where(F.col("label").isNotNull())
+        found.append(component.select("node", F.lit(turn).alias("turn"), "label"))
         done = component.select(F.col("node").alias("u"))
         edges = (
-            edges.join(done, "u", "left_anti")
+            turned.join(done, "u", "left_anti")
             .join(done.select(F.col("u").alias("v")), "v", "left_anti")
-            .checkpoint()
+            .select(F.col("v").alias("u"), F.col("u").alias("v"))
         )
     else:
         raise RuntimeError(f"components are still incomplete after {max_rounds} rounds")
@@ -171,12 +172,8 @@ def citation_cycles(current: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     members = found[0]
     for more in found[1:]:
         members = members.unionByName(more)
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return (
-        members.join(sizes, "component")
-        .where(F.col("size") >= 2)
-        .select(F.col("node").alias("paper_id"), "component", "size")
-    )
+    sizes = members.groupBy("turn", "label").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
+    return members.join(sizes, ["turn", "label"]).select(F.col("node").alias("paper_id"), "component", "size")
 
 
 # DuckDB SQL over a ``papers`` view, by recursive reachability (exact, for

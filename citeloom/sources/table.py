@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.ids import empty_if_null
+from citeloom.session import scratch_path
 from citeloom.sources.papers import CURRENT_PAPERS_SQL
 
 # Rows of typed papers, and of records from dump and export files.
@@ -89,6 +90,17 @@ def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str |
     return df.sparkSession.table(name)
 
 
+def laid_out(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` stored once in buckets of ``key`` in the shared scratch folder.
+
+    Jobs of many rounds join it on ``key`` in each of them: only the other side is
+    shuffled, into as many partitions as the session's shuffles have."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, name)
+    return write_bucketed(df.repartition(buckets, key), path.rsplit("/", 1)[1].replace("-", "_"), key, buckets, path)
+
+
 def paper_table_rows(papers: DataFrame) -> DataFrame:
     """``paper_id, references, year, load_seq`` of each paper's latest record, as
     every writer of the paper table stores them."""

@@ -92,3 +92,11 @@ def test_sampled_closure_stays_within_its_error(spark):
         assert row.closed == pytest.approx(3000, rel=0.2) and row.total == 9000
         rates.add(row.closed)
     assert len(rates) > 1  # they are estimates, not full counts
+
+
+def test_cycles_along_rising_ids(spark):
+    # Two rings whose ids rise along the citations, joined by a chain.
+    graph = {p: [p + 1] for p in range(1, 12)} | {4: [1, 5], 12: [9]}
+    current = current_papers(papers_frame(spark, graph))
+    got = {tuple(r) for r in comp.citation_cycles(current, max_rounds=15).collect()}
+    assert got == {(p, 1, 4) for p in range(1, 5)} | {(p, 9, 4) for p in range(9, 13)}

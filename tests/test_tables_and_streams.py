@@ -10,6 +10,7 @@ from citeloom.plans import paper_table
 from citeloom.plans.paper_table import incremental_load, load_papers_table
 from citeloom.sources.papers import current_papers
 from citeloom.sources.table import (
+    laid_out,
     PAPER_ROWS, pack_references, paper_table_rows, read_batches, read_papers_table, scan_id_range, unpack_references, write_batch,
 )
 from citeloom.streaming import ingest, live
@@ -191,3 +192,11 @@ def test_a_replayed_micro_batch_changes_no_count(spark, tmp_dir):
             for k in "12":
                 for name in ("2", ".2.crc"):
                     os.remove(f"{check}-{k}/commits/{name}")
+
+
+def test_rounds_shuffle_only_the_other_side_of_a_laid_out_table(spark):
+    edges = laid_out(spark.range(500).select((F.col("id") % 50).alias("u"), F.col("id").alias("v")), "u", "some-edges")
+    labels = spark.range(40).select(F.col("id").alias("u"), (F.col("id") + 1).alias("label"))
+    joined = edges.join(labels.hint("merge"), "u")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert joined.agg(F.count("*"), F.sum("label")).first() == (400, 10 * sum(range(1, 41)))
