@@ -7,7 +7,8 @@ and joins the one that adds most to the measure.  Then each group becomes a sing
 of a smaller graph, and the sweeps start again there, until merging gains nothing.
 
 Half of the nodes, drawn anew by a hash, move in a sweep, so that neighbours don't keep
-changing places.  Tables are checkpointed after every step.
+changing places.  Links are stored in buckets of one end, so that a sweep shuffles what
+nodes learn about their neighbours and not the links themselves.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.edges import distinct_edges
 from citeloom.session import checkpoint_root
+from citeloom.sources.table import laid_out
 
 
 def modularity(links: DataFrame, groups: DataFrame) -> float:
@@ -31,36 +33,42 @@ def modularity(links: DataFrame, groups: DataFrame) -> float:
 
 def _sweep(links: DataFrame, nodes: DataFrame, total: int, turn: int) -> DataFrame:
     """``nodes`` (node, degree, label) after half of them moved to their best neighbouring
-    group; ``moved`` tells which did."""
+    group; ``moved`` tells which did.
+
+    Only links of the nodes whose turn it is are shuffled, and only once: ``links`` lie
+    by ``dst``, where they get the group of that end and its size.
+    """
+    its_turn = lambda node: F.pmod(F.xxhash64(node, F.lit(turn)), F.lit(2)) == 0
     sizes = nodes.groupBy("label").agg(F.sum("degree").alias("size"))
-    labels = nodes.select(F.col("node").alias("dst"), "label")
-    near = links.where("src <> dst").join(labels, "dst").select(F.col("src").alias("node"), "degree", "label", "weight", F.lit(False).alias("own"))
-    stay = nodes.select("node", "degree", "label", F.lit(0).cast("bigint").alias("weight"), F.lit(True).alias("own"))
-    options = near.unionByName(stay).groupBy("node", "label").agg(
-        F.first("degree").alias("degree"), F.sum("weight").alias("links"), F.max("own").alias("own")
+    sized = nodes.select("node", "degree", "label").join(sizes, "label")
+    partners = sized.select(F.col("node").alias("dst"), "label", "size")
+    near = links.where((F.col("src") != F.col("dst")) & its_turn("src")).join(partners, "dst").select(
+        F.col("src").alias("node"), "degree", "label", "size", "weight", F.lit(False).alias("own")
+    )
+    stay = sized.where(its_turn("node")).select("node", "degree", "label", "size", F.lit(0).cast("bigint").alias("weight"), F.lit(True).alias("own"))
+    options = near.unionByName(stay).repartition("node").groupBy("node", "label").agg(
+        F.first("degree").alias("degree"), F.first("size").alias("size"), F.sum("weight").alias("links"), F.max("own").alias("own")
     )
     others = F.col("size") - F.when(F.col("own"), F.col("degree")).otherwise(0)
     # Whole numbers below 2 ** 53 stay exact, so equal options tie: stay, else the smaller label.
     gain = F.col("links") * F.lit(float(total)) - F.col("degree").cast("double") * others
-    best = options.join(sizes, "label").groupBy("node").agg(
-        F.first("degree").alias("degree"), F.max_by("label", F.struct(gain, "own", -F.col("label"))).alias("best"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")
+    best = options.groupBy("node").agg(F.max_by("label", F.struct(gain, "own", -F.col("label"))).alias("best"))
+    return nodes.select("node", "degree", "label").join(best, "node", "left").select(
+        "node", "degree", F.coalesce("best", "label").alias("label"), F.coalesce(F.col("best") != F.col("label"), F.lit(False)).alias("moved")
     )
-    moves = (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0) & (F.col("best") != F.col("old"))
-    return best.select("node", "degree", F.when(moves, F.col("best")).otherwise(F.col("old")).alias("label"), moves.alias("moved"))
 
 
 def communities(links: DataFrame, sweeps: int = 6, least_moved: float = 0.01, least_gain: float = 1e-4, max_levels: int = 20) -> DataFrame:
     """``node, label`` for all nodes of ``links`` (src, dst, weight), listed in both directions."""
     checkpoint_root(links.sparkSession)
-    links = links.checkpoint()
-    total = links.agg(F.sum("weight")).first()[0]
-    groups, reached = links.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct().checkpoint(), -1.0
+    graph = laid_out(links, "src", "community-links")
+    total = graph.agg(F.sum("weight")).first()[0]
+    groups, reached = graph.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct().checkpoint(), -1.0
     if not total:
         return groups
-    graph = links
     for _ in range(max_levels):
         nodes = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node")).checkpoint()
-        weighed = graph.join(nodes.select(F.col("node").alias("src"), "degree"), "src").checkpoint()
+        weighed = laid_out(graph.join(nodes.select(F.col("node").alias("src"), "degree"), "src"), "dst", "community-links")
         for turn in range(sweeps):
             nodes = _sweep(weighed, nodes, total, turn).checkpoint()
             moved, count = nodes.agg(F.count_if("moved"), F.count("*")).first()
@@ -68,15 +76,16 @@ def communities(links: DataFrame, sweeps: int = 6, least_moved: float = 0.01, le
                 break
         step = nodes.select(F.col("node").alias("label"), F.col("label").alias("next"))
         merged = groups.join(step, "label").select("node", F.col("next").alias("label")).checkpoint()
-        now = modularity(links, merged)
+        label = lambda side: step.select(F.col("label").alias(side), F.col("next").alias(f"{side}_next"))
+        joined = weighed.join(label("dst"), "dst").join(label("src"), "src")
+        graph = laid_out(
+            joined.groupBy(F.col("src_next").alias("src"), F.col("dst_next").alias("dst")).agg(F.sum("weight").alias("weight")), "src", "community-links"
+        )
+        # The graph of the groups has the same measure as the groups in the first one.
+        now = modularity(graph, graph.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct())
         if now < reached + least_gain:
             break
         groups, reached = merged, now
-        label = lambda side: step.select(F.col("label").alias(side), F.col("next").alias(f"{side}_next"))
-        graph = (
-            graph.join(label("src"), "src").join(label("dst"), "dst")
-            .groupBy(F.col("src_next").alias("src"), F.col("dst_next").alias("dst")).agg(F.sum("weight").alias("weight")).checkpoint()
-        )
     return groups
 
 

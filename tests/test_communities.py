@@ -1,11 +1,13 @@
 """Research communities, on graphs made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from citeloom.operators.communities import citation_links, modularity, research_communities
+from citeloom.operators.communities import _sweep, citation_links, modularity, research_communities
+from citeloom.sources.table import laid_out
 
 
 def frame(spark, graph):
@@ -41,3 +43,20 @@ def test_planted_communities_are_found(spark):
 def test_no_links(spark):
     assert [tuple(r) for r in research_communities(frame(spark, {1: [], 2: [7]})).orderBy("paper_id").collect()] == [(1, 1, 1), (2, 2, 1)]
     assert research_communities(frame(spark, {1: []}).limit(0)).count() == 0
+
+
+def test_a_sweep_leaves_links_where_they_are(spark):
+    pairs = [(a, b) for group in (range(4), range(4, 8)) for a in group for b in group if a != b]
+    links = laid_out(spark.createDataFrame([(a, b, 1, 3) for a, b in pairs], "src bigint, dst bigint, weight bigint, degree bigint"), "dst", "some-links")
+    nodes = spark.range(8).select(F.col("id").alias("node"), F.lit(3).cast("bigint").alias("degree"), F.col("id").alias("label")).checkpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        swept = _sweep(links, nodes, len(pairs), 0)
+        plan = swept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange hashpartitioning(dst" in plan  # the groups of the nodes go to the links
+    assert "Bucketed: true" in plan
+    assert not re.search(r"Exchange hashpartitioning\(node#\w+, label", plan)  # one shuffle by node serves both groupings
+    assert all(row.label // 4 == row.node // 4 for row in swept.collect())
