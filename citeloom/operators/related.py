@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.edges import distinct_edges
 from citeloom.operators.skew import DEFAULT_BYTES_PER_SPLIT, salted_join
-from citeloom.operators.two_hop import two_hop_paths
+from citeloom.operators.two_hop import two_hop_lists, two_hop_path_count
 from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
 
 MOST_HUBS = 10
@@ -87,16 +86,19 @@ def related_papers(current: DataFrame, k: int = 10, hubs: int = MOST_HUBS, bytes
     return _first(found, k, *best).select("paper_id", "related", "shared", "rank")
 
 
-def suggested_references(current: DataFrame, k: int = 10, **plan) -> DataFrame:
+def suggested_references(current: DataFrame, k: int = 10, paths_per_task: int = 1_000_000, **plan) -> DataFrame:
     """``paper_id, suggestion, support, rank``: for each paper the ``k`` works that most
     of its references cite and that it doesn't cite itself.
 
-    Direct citations are counted together with the two-step paths, so leaving them out
-    takes no further join.
+    A paper's own list is counted together with those of its references, so leaving out
+    what it cites takes no further join.  The lists meet by citing paper before they are
+    taken apart, in so many tasks that each counts some ``paths_per_task`` two-step paths.
     """
-    paths = two_hop_paths(current, **plan).where("src <> dst").select("src", "dst", F.lit(1).alias("steps"), F.lit(0).alias("direct"))
-    direct = distinct_edges(current).select("src", "dst", F.lit(0).alias("steps"), F.lit(1).alias("direct"))
-    counted = paths.unionByName(direct).groupBy("src", "dst").agg(F.sum("steps").alias("support"), F.max("direct").alias("direct"))
+    tasks = 1 + two_hop_path_count(current) // paths_per_task
+    further = two_hop_lists(current, **plan).select("src", "next", F.lit(0).alias("direct"))
+    own = reference_sets(current).select(F.col("paper_id").alias("src"), F.col("refs").alias("next"), F.lit(1).alias("direct"))
+    cited = further.unionByName(own).repartition(tasks, "src").select("src", F.explode("next").alias("dst"), "direct")
+    counted = cited.where("src <> dst").groupBy("src", "dst").agg(F.count("*").alias("support"), F.max("direct").alias("direct"))
     new = counted.where("direct = 0").select(F.col("src").alias("paper_id"), F.col("dst").alias("suggestion"), "support")
     return _first(new, k, "paper_id", F.desc("support"), "suggestion")
 

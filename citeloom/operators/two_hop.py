@@ -17,18 +17,27 @@ from citeloom.operators.skew import DEFAULT_BYTES_PER_SPLIT, hot_keys, salted_jo
 from citeloom.sources.papers import CURRENT_PAPERS_SQL, reference_sets
 
 
-def two_hop_paths(
-    current: DataFrame,
-    bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT,
-) -> DataFrame:
+def two_hop_lists(current: DataFrame, bytes_per_split: int = DEFAULT_BYTES_PER_SPLIT) -> DataFrame:
+    """``src, via, next`` for every distinct citation ``(src, via)`` of a paper ``via``
+    with a row: ``next`` is its list of distinct references."""
+    refs = reference_sets(current)
+    first = refs.select(F.col("paper_id").alias("src"), F.explode("refs").alias("via"))
+    second = refs.select(F.col("paper_id").alias("via"), F.col("refs").alias("next"))
+    return salted_join(first, second, "via", salt_by=["src"], bytes_per_split=bytes_per_split).select("src", "via", "next")
+
+
+def two_hop_paths(current: DataFrame, **plan) -> DataFrame:
     """Every ``src, via, dst`` with ``(src, via)`` and ``(via, dst)`` distinct
     citations.  Rows are distinct because each paper's list is."""
+    return two_hop_lists(current, **plan).select("src", "via", F.explode("next").alias("dst"))
+
+
+def two_hop_path_count(current: DataFrame) -> int:
+    """The number of rows of ``two_hop_paths``, from degrees alone."""
     refs = reference_sets(current)
-    first = refs.select(F.col("paper_id").alias("src"), F.explode("refs").alias("via"))
-    second = refs.select(F.col("paper_id").alias("via"), F.col("refs").alias("_next"))
-    return salted_join(
-        first, second, "via", salt_by=["src"], bytes_per_split=bytes_per_split
-    ).select("src", "via", F.explode("_next").alias("dst"))
+    cited = refs.select(F.explode("refs").alias("paper_id")).groupBy("paper_id").agg(F.count("*").alias("citers"))
+    paths = cited.join(refs.select("paper_id", F.size("refs").alias("listed")), "paper_id")
+    return paths.agg(F.coalesce(F.sum(F.col("citers") * F.col("listed")), F.lit(0))).first()[0]
 
 
 def two_hop_grouped(

@@ -86,3 +86,11 @@ def test_report_from_the_command_line(spark, tmp_dir, capsys):
     assert capsys.readouterr().out == "Count: 1, Total: 4\n"
     assert spark.read.text(f"{tmp_dir}/out/papers-summary").first().value == "Count: 1, Total: 4"
     assert {r.id for r in spark.read.parquet(f"{tmp_dir}/out/papers-papers").collect()} == {"1", "2"}
+
+
+def test_suggestions_are_counted_in_more_tasks_the_more_paths_there_are(spark):
+    graph = made_up_graph(6)
+    paths = sum(len(set(graph.get(via, ()))) for refs in graph.values() for via in set(refs))
+    few, many = suggested_references(frame(spark, graph)), suggested_references(frame(spark, graph), paths_per_task=paths // 20)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (1, 1 + paths // (paths // 20))
+    assert sorted(many.collect()) == sorted(few.collect())
