@@ -1,13 +1,12 @@
 """Link analysis over the citation graph.
 
-PageRank by power iteration on DataFrames: each paper's row holds its rank and
-its distinct references, so a step sends every reference its share without a
-join, sums the shares per cited id (partial aggregation pre-sums a hub's
-incoming mass in each task) and joins one row per id back.  Rank mass
-of papers without outgoing edges is spread evenly.  The ranks are
-checkpointed to the shared checkpoint folder every few steps, which cuts
-the lineage and lets a lost executor's work be recomputed from the last
-checkpoint instead of from the first step.
+PageRank on DataFrames: each paper's row holds its distinct references, the rank
+that it has passed on to them and the rank that still waits.  A step passes on what
+waits where it matters most, so papers whose rank has settled send nothing.  The
+shares are summed per cited id (partial aggregation pre-sums a hub's incoming mass
+in each task) and joined to the rows, one per id.  The rows are checkpointed to the
+shared checkpoint folder every few steps, which cuts the lineage and lets a lost
+executor's work be recomputed from the last checkpoint instead of from the first step.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from citeloom.operators.edges import distinct_edges
 from citeloom.session import checkpoint_root
 from citeloom.sources.papers import reference_sets
 
+# A paper waits with its rank until it has this share of the largest one that waits, relative to its own.
+LEAST_SENT = 0.2
+
 
 def graph_nodes(current: DataFrame) -> DataFrame:
     """``paper_id``: every current paper and every id its references name."""
@@ -26,6 +28,23 @@ def graph_nodes(current: DataFrame) -> DataFrame:
     return current.select("paper_id").unionByName(cited).where(F.col("paper_id").isNotNull()).distinct()
 
 
+def _checkpointed(cached: DataFrame) -> DataFrame:
+    """A checkpoint of cached rows that are still known to be partitioned as they were.
+
+    An adaptive plan doesn't tell how its rows are laid out, so the next join would
+    shuffle them, reference lists and all.
+    """
+    spark, setting = cached.sparkSession, "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        kept = cached.select("*").checkpoint()
+    finally:
+        spark.conf.set(setting, before)
+    cached.unpersist()
+    return kept
+
+
 def citation_pagerank(
     current: DataFrame,
     damping: float = 0.85,
@@ -35,56 +54,47 @@ def citation_pagerank(
 ) -> DataFrame:
     """``paper_id, rank``: the PageRank of every node (ranks sum to 1).
 
-    Edges are the distinct citations without self-citations.  Iterates until
-    the largest relative change of any rank is below ``tolerance`` (the
-    remaining error is then at most ``damping/(1-damping)`` times that).
+    Edges are the distinct citations without self-citations.  Iterates until no paper
+    has more than the share ``tolerance`` of its rank left to pass on.
+
+    Every node starts with the same rank and gets ``damping`` times what its citers
+    pass on.  Nodes without references would spread theirs evenly, which only
+    multiplies all ranks by one number; so they keep it, and ranks are scaled at the end.
+    For the same reason every node may give up the same amount of waiting rank in each
+    step, which brings the rest close to zero sooner.
     """
     spark = current.sparkSession
     checkpoint_root(spark)
     cited = reference_sets(current).select("paper_id", F.array_except("refs", F.array("paper_id")).alias("refs"))
-    nodes = (
+    rows = (
         graph_nodes(current)
         .join(cited, "paper_id", "left")
-        .select("paper_id", F.coalesce("refs", F.array().cast("array<bigint>")).alias("refs"))
+        .select("paper_id", F.coalesce("refs", F.array().cast("array<bigint>")).alias("refs"), F.lit(0.0).alias("passed"), F.lit(1.0).alias("waiting"))
         .checkpoint()
     )
-    sink = F.size("refs") == 0
-    counts = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(sink, 1)).alias("sinks")).first()
-    n = counts["n"]
-    if n == 0:
+    if rows.isEmpty():
         return spark.createDataFrame([], "paper_id bigint, rank double")
-    base = (1.0 - damping) / n
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    dangling = counts["sinks"] / n
-    held = None
+    left = lambda: F.abs(F.col("waiting") / (F.col("passed") + F.col("waiting")))
+    largest, surplus, held = 1.0, 0.0, None
     for step in range(1, max_iterations + 1):
-        contributions = (
-            ranks.where(~sink).select("refs", (F.col("rank") / F.size("refs")).alias("_part"))
-            .select(F.explode("refs").alias("paper_id"), "_part")
+        rows = rows.withColumn("waiting", F.col("waiting") - F.lit(surplus))
+        sent = F.when(left() > max(tolerance / 2, LEAST_SENT * largest), F.col("waiting")).otherwise(0.0)
+        received = (
+            rows.select("refs", sent.alias("_sent")).where((F.col("_sent") != 0) & (F.size("refs") > 0))
+            .select(F.explode("refs").alias("paper_id"), (F.lit(damping) * F.col("_sent") / F.size("refs")).alias("_part"))
             .groupBy("paper_id")
             .agg(F.sum("_part").alias("_in"))
         )
-        updated = (
-            ranks.withColumnRenamed("rank", "_old")
-            .join(contributions, "paper_id", "left")
-            .select(
-                "paper_id",
-                "refs",
-                "_old",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            )
-        )
-        updated = updated.checkpoint() if step % checkpoint_every == 0 else updated.cache()
-        # One pass gives both the convergence measure and the next step's dangling mass.
-        stats = updated.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
-            F.coalesce(F.sum(F.when(sink, F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).first()
+        updated = rows.join(received, "paper_id", "left").select(
+            "paper_id", "refs", (F.col("passed") + sent).alias("passed"), (F.col("waiting") - sent + F.coalesce("_in", F.lit(0.0))).alias("waiting")
+        ).cache()
+        stats = updated.agg(F.max(left()).alias("largest"), F.avg("waiting").alias("surplus"), F.sum(F.col("passed") + F.col("waiting")).alias("total")).first()
         if held is not None:
             held.unpersist()
-        held = updated if updated.is_cached else None
-        ranks = updated.select("paper_id", "refs", "rank")
-        dangling = stats["dangling"]
-        if stats["change"] is None or stats["change"] < tolerance:
-            return ranks.select("paper_id", "rank")
+        held = updated
+        if step % checkpoint_every == 0:
+            held, updated = None, _checkpointed(updated)
+        rows, largest, surplus = updated, stats["largest"], stats["surplus"]
+        if largest < tolerance:
+            return rows.select("paper_id", ((F.col("passed") + F.col("waiting")) / F.lit(stats["total"])).alias("rank"))
     raise RuntimeError(f"ranks have not converged in {max_iterations} iterations")
