@@ -63,6 +63,28 @@ def test_pagerank(spark):
         assert got[node] == pytest.approx(rank, rel=1e-4)
 
 
+def test_pagerank_steps_repeat_no_earlier_step(spark):
+    current = current_papers(papers_frame(spark, random_graph(8, papers=30))).checkpoint()
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def stages_run(steps):
+        group = f"ranks-{steps}"
+        context.setJobGroup(group, group)
+        with pytest.raises(RuntimeError, match="not converged"):
+            ranking.citation_pagerank(current, max_iterations=steps)
+        stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        return sum(1 for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks)
+
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        two, three, four = stages_run(2), stages_run(3), stages_run(4)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert four - three == three - two <= 3
+
+
 def test_sketches_within_their_bounds(spark):
     rng = random.Random(11)
     graph = {p: [rng.choice([1, 1, 1, 2, 3]) if rng.random() < 0.3 else rng.randint(1, 500) for _ in range(rng.randint(0, 6))] for p in range(1, 400)}
